@@ -93,6 +93,44 @@ def _scorer(ids: np.ndarray, mat: np.ndarray, k: int):
     return score
 
 
+class MovieBlocks:
+    """Candidate movie vectors cut into broadcast blocks of at most ``max_block`` movies.
+
+    Build it once and reuse it for many batches of users (a stream, say).
+    """
+
+    def __init__(self, movies: DataFrame, rank: int, max_block: int = DEFAULT_MAX_BLOCK):
+        spark = movies.sparkSession
+        self.rank = rank
+        n_movies = movies.count()
+        self.n_blocks = max(1, math.ceil(n_movies / max_block))
+        cand = movies.select(F.col("movie_id").cast("int"), "features")
+        if self.n_blocks > 1:
+            cand = cand.withColumn("block", F.pmod(F.hash("movie_id"), F.lit(self.n_blocks)))
+        self.blocks = []
+        for b in range(self.n_blocks):
+            block = cand if self.n_blocks == 1 else cand.where(F.col("block") == b)
+            pdf = block.select("movie_id", "features").toPandas().sort_values("movie_id", kind="stable")
+            ids = pdf["movie_id"].to_numpy(dtype="int64")
+            mat = (np.stack([np.asarray(f, dtype=float)[:rank] for f in pdf["features"]])
+                   if len(pdf) else np.zeros((0, rank)))
+            self.blocks.append((ids, spark.sparkContext.broadcast(mat)))
+
+    def top_k(self, users: DataFrame, k: int = 50) -> DataFrame:
+        """`user_id, rank, movie_id, prediction` for users `(user_id, features, rated)`."""
+        user_rows = users.select(F.col("user_id").cast("int"), "features",
+                                 F.coalesce(F.col("rated"), F.array().cast("array<int>")).alias("rated"))
+        parts = [user_rows.mapInPandas(_scorer(ids, mat, k), RECS_SCHEMA) for ids, mat in self.blocks]
+        if len(parts) == 1:
+            return parts[0]
+        merged = parts[0]
+        for p in parts[1:]:
+            merged = merged.unionByName(p)
+        ranked = rank_top(merged.drop("rank"), k, [F.desc("prediction"), F.asc("movie_id")],
+                          by=["user_id"])
+        return ranked.select("user_id", "rank", "movie_id", "prediction")
+
+
 def top_k_unrated(users: DataFrame, movies: DataFrame, k: int = 50, rank: int = 8,
                   max_block: int = DEFAULT_MAX_BLOCK) -> DataFrame:
     """`user_id, rank, movie_id, prediction`: each user's k best movies not yet rated.
@@ -101,32 +139,7 @@ def top_k_unrated(users: DataFrame, movies: DataFrame, k: int = 50, rank: int =
     movie ids to exclude (bounded by the number of distinct movies).
     ``movies``: `movie_id, features`, one row per candidate movie.
     """
-    spark = users.sparkSession
-    n_movies = movies.count()
-    n_blocks = max(1, math.ceil(n_movies / max_block))
-    cand = movies.select(F.col("movie_id").cast("int"), "features")
-    if n_blocks > 1:
-        cand = cand.withColumn("block", F.pmod(F.hash("movie_id"), F.lit(n_blocks)))
-    user_rows = users.select(F.col("user_id").cast("int"), "features",
-                             F.coalesce(F.col("rated"), F.array().cast("array<int>")).alias("rated"))
-    parts = []
-    for b in range(n_blocks):
-        block = cand if n_blocks == 1 else cand.where(F.col("block") == b)
-        pdf = block.select("movie_id", "features").toPandas()
-        pdf = pdf.sort_values("movie_id", kind="stable")
-        ids = pdf["movie_id"].to_numpy(dtype="int64")
-        mat = (np.stack([np.asarray(f, dtype=float)[:rank] for f in pdf["features"]])
-               if len(pdf) else np.zeros((0, rank)))
-        shared = spark.sparkContext.broadcast(mat)
-        parts.append(user_rows.mapInPandas(_scorer(ids, shared, k), RECS_SCHEMA))
-    if n_blocks == 1:
-        return parts[0]
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    ranked = rank_top(merged.drop("rank"), k, [F.desc("prediction"), F.asc("movie_id")],
-                      by=["user_id"])
-    return ranked.select("user_id", "rank", "movie_id", "prediction")
+    return MovieBlocks(movies, rank, max_block).top_k(users, k)
 
 
 def rated_sets(ratings: DataFrame) -> DataFrame:
