@@ -2,7 +2,7 @@
 
 import pytest
 
-from recspark.plans import answers, catalog, ratings, text
+from recspark.plans import answers, catalog, ratings, saved_model, tables, text
 from tests.helpers import assert_same, data_dir
 
 EXACT = [
@@ -43,6 +43,15 @@ EXACT = [
     (text.line_count_ab, text.LINE_COUNT_AB_SQL),
     (text.filter_lines_containing, text.FILTER_LINES_CONTAINING_SQL),
     (text.per_file_line_counts, text.PER_FILE_LINE_COUNTS_SQL),
+    (saved_model.predict_ratings_fixed, saved_model.PREDICT_RATINGS_FIXED_SQL),
+    (saved_model.split_rmse_fixed, saved_model.SPLIT_RMSE_FIXED_SQL),
+    (saved_model.validation_rmse_reference_join, saved_model.VALIDATION_RMSE_REFERENCE_JOIN_SQL),
+    (saved_model.new_user_predictions_fixed, saved_model.NEW_USER_PREDICTIONS_FIXED_SQL),
+    (saved_model.recommend_fixed, saved_model.RECOMMEND_FIXED_SQL),
+    (saved_model.recommend_all_users_fixed, saved_model.RECOMMEND_ALL_USERS_FIXED_SQL),
+    (tables.ingest_ratings_table, tables.INGEST_RATINGS_TABLE_SQL),
+    (tables.upsert_movie_catalog, catalog.MOVIE_CATALOG_SQL),
+    (tables.merge_latest_ratings, tables.MERGE_LATEST_RATINGS_SQL),
 ]
 
 
@@ -51,3 +60,11 @@ EXACT = [
 def test_job_matches_reference_sql(spark, job, sql, scale):
     base = data_dir(scale)
     assert_same(job(spark, base), base, sql)
+
+
+def test_needle_list_counts_each_distinct_needle(spark):
+    base = data_dir("odd")
+    got = {r.needle: r.n_lines for r in
+           text.count_lines_containing(spark, base, ["a", "", "ab", "a", "A"]).collect()}
+    lines = [r.line for r in text.text_lines(spark, base).select("line").collect()]
+    assert got == {n: sum(n in x for x in lines) for n in ["a", "", "ab", "A"]}
