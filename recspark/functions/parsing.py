@@ -16,10 +16,11 @@ LINE_BLANKS = " \t\r"
 # Characters stripped around a typed-in score: space and tab.
 ENTRY_BLANKS = " \t"
 
-# Optional sign and ASCII digits (range is checked by the cast).
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# Optional sign and ASCII digits (range is checked by the cast).  Anchored
+# with \z, since $ would also match before a final line terminator.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Optional sign, digits, optional fraction of one or more digits.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _as_col(c: Column | str) -> Column:

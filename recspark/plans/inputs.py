@@ -18,11 +18,12 @@ from recspark.operators.splits import split_ratings
 from recspark.sources import answers as answer_source
 from recspark.sources.catalog import parse_movie_lines
 from recspark.sources.ratings import classify_rating_lines, parse_rating_lines
-from recspark.sources.tables import read_table
+from recspark.sources.tables import read_table, spread
 
 
 def rating_lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "rating_lines")
+    """Raw rating lines, spread over the cluster's cores for parsing."""
+    return spread(read_table(spark, base, "rating_lines"))
 
 
 def movie_lines(spark: SparkSession, base: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recspark.functions.parsing import field, split_fields, strict_int, strip
+from recspark.functions.rows import rows_where
 
 
 def classify_movie_lines(lines: DataFrame) -> DataFrame:
@@ -29,9 +30,9 @@ def classify_movie_lines(lines: DataFrame) -> DataFrame:
 
 def parse_movie_lines(lines: DataFrame) -> DataFrame:
     """Valid catalogue rows `movie_id, title`; repeated lines stay repeated."""
-    return classify_movie_lines(lines).where("valid").select("movie_id", "title")
+    return rows_where(classify_movie_lines(lines), F.col("valid"), ["movie_id", "title"])
 
 
 def bad_movie_lines(lines: DataFrame) -> DataFrame:
     """Catalogue lines that fail to parse, copied exactly."""
-    return classify_movie_lines(lines).where(~F.col("valid")).select("line")
+    return rows_where(classify_movie_lines(lines), ~F.col("valid"), ["line"])

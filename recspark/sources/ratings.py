@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recspark.functions.parsing import field, split_fields, strict_decimal, strict_int, strict_long, strip
+from recspark.functions.rows import rows_where
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts"]
 
@@ -42,14 +43,13 @@ def classify_rating_lines(lines: DataFrame) -> DataFrame:
 def parse_rating_lines(lines: DataFrame, keep: tuple[str, ...] = ("file",)) -> DataFrame:
     """Valid rating rows `user_id, movie_id, rating, ts` plus the ``keep`` columns present."""
     extra = [c for c in keep if c in lines.columns]
-    return (classify_rating_lines(lines).where("valid")
-            .select(*RATING_COLUMNS, *extra))
+    return rows_where(classify_rating_lines(lines), F.col("valid"), [*RATING_COLUMNS, *extra])
 
 
 def bad_rating_lines(lines: DataFrame) -> DataFrame:
     """The lines that fail to parse, copied exactly, with their other columns."""
     extra = [c for c in lines.columns if c != "line"]
-    return classify_rating_lines(lines).where(~F.col("valid")).select("line", *extra)
+    return rows_where(classify_rating_lines(lines), ~F.col("valid"), ["line", *extra])
 
 
 def parse_counts(classified: DataFrame) -> DataFrame:

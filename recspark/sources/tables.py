@@ -8,3 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read ``<base>/<name>.parquet``; filters and projections reach the scan."""
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    A file written as a single row group is read by one task; parsing it
+    then runs on one core.  Large inputs already scan as many partitions as
+    they have row groups, and are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
