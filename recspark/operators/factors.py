@@ -8,6 +8,7 @@ double, so scoring stays in generated code and never leaves the JVM.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,9 @@ from pyspark.sql import types as T
 from recspark.functions.vectors import dot
 from recspark.session import ensure_checkpoint_dir
 
+# Training rows per ALS block when the block count is derived from the data.
+ROWS_PER_BLOCK = 250_000
+
 # Hyperparameters of the two model presets: rank, iterations, regularisation.
 PRESETS = {
     "default": {"rank": 8, "max_iter": 20, "reg": 0.5},
@@ -64,12 +68,27 @@ def predict(model: FactorModel, rows: DataFrame) -> DataFrame:
             .select(*rows.columns, "prediction"))
 
 
-def evaluate(model: FactorModel, rows: DataFrame, baseline: float | None = None) -> DataFrame:
+def join_actuals(rows: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Inner join of actual ratings with predictions on (user_id, movie_id).
+
+    Repeated pairs on both sides multiply, as a pair join does; predict()
+    avoids this join by carrying the rating through scoring.
+    """
+    return rows.join(predictions.select("user_id", "movie_id", "prediction"),
+                     ["user_id", "movie_id"], "inner")
+
+
+def evaluate(model: FactorModel, rows: DataFrame, baseline: float | None = None,
+             duplicates: str = "once") -> DataFrame:
     """One row `rmse, n_scored, n_dropped` (and `baseline_rmse` if a constant is given).
 
     Each row counts once; rows whose user or movie has no vector are
-    dropped and counted.  RMSE is NULL when nothing is scored.
+    dropped and counted.  RMSE is NULL when nothing is scored.  With
+    ``duplicates="join"`` the error is counted as a pair join counts it
+    (`rmse, n_joined`, see rmse_pairs_joined).
     """
+    if duplicates == "join":
+        return rmse_pairs_joined(predict(model, rows))
     joined = (rows.join(model.user_vectors(), "user_id", "left")
               .join(model.movie_vectors(), "movie_id", "left"))
     scored = F.col("user_features").isNotNull() & F.col("movie_features").isNotNull()
@@ -114,15 +133,19 @@ def train_als(train: DataFrame, rank: int = 8, max_iter: int = 20, reg: float =
 
     Repeated (user, movie) rows are separate observations.  Factors are
     exchanged block-to-block by the library, so ``blocks`` should grow with
-    the data; by default it follows the cluster's default parallelism.
-    Iterations are checkpointed to the shared checkpoint folder so a lost
-    executor never replays the whole factorisation.
+    the data: by default one block per ROWS_PER_BLOCK training rows, up to
+    the cluster's default parallelism (pass ``train`` persisted, since it
+    is counted first).  Iterations are checkpointed to the shared
+    checkpoint folder so a lost executor never replays the whole
+    factorisation.
     """
     from pyspark.ml.recommendation import ALS
 
     spark = train.sparkSession
     ensure_checkpoint_dir(spark)
-    blocks = blocks or max(1, spark.sparkContext.defaultParallelism)
+    if not blocks:
+        n_rows = train.count()
+        blocks = max(1, min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_BLOCK)))
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed,
               userCol="user_id", itemCol="movie_id", ratingCol="rating",
               implicitPrefs=False, nonnegative=False, coldStartStrategy="drop",

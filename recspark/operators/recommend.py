@@ -166,6 +166,11 @@ def candidate_pairs(users: DataFrame, catalog: DataFrame) -> DataFrame:
     return pairs.select("user_id", F.col("cand_id").alias("movie_id"))
 
 
+def exclude_rated(pairs: DataFrame, rated: DataFrame) -> DataFrame:
+    """Pairs the user has not rated: an anti join on (user_id, movie_id)."""
+    return pairs.join(rated.select("user_id", "movie_id").distinct(), ["user_id", "movie_id"], "left_anti")
+
+
 def score_pairs(pairs: DataFrame, users: DataFrame, movies: DataFrame, rank: int) -> DataFrame:
     """Add `prediction` (dot product in double) to pairs with both vectors."""
     u = users.select("user_id", F.col("features").alias("uf"))

@@ -142,6 +142,8 @@ _RCP = with_ctes(VALID_RATINGS_CTE, CATALOG_CTE, OFFER_CTE)
 
 PARSE_RATING_LINES_SQL = _R + " SELECT user_id, movie_id, rating, ts, file FROM ratings"
 BAD_RATING_LINES_SQL = _R + " SELECT line, file FROM rating_checked WHERE NOT valid"
+RATING_PARSE_COUNTS_SQL = _R + """ SELECT count(*) AS n_lines, count(*) FILTER (WHERE valid) AS n_valid,
+    count(*) FILTER (WHERE NOT valid) AS n_bad FROM rating_checked"""
 RATING_STATS_SQL = _R + """ SELECT count(*) AS n_ratings, count(DISTINCT user_id) AS n_users,
     count(DISTINCT movie_id) AS n_movies FROM ratings"""
 MOVIE_VOTES_SQL = _R + " SELECT movie_id, count(*) AS n_votes FROM ratings GROUP BY movie_id"

@@ -14,39 +14,63 @@ from pyspark.sql import functions as F
 from recspark.operators import factors, recommend
 from recspark.operators.catalog import attach_titles
 from recspark.operators.splits import add_personal
+from recspark.operators.onboarding import onboarding_movies
 from recspark.plans import inputs
-from recspark.plans.answers import new_user_rated
+from recspark.sources.answers import personal_ratings
 
 log = logging.getLogger(__name__)
 
 
+class Prepared:
+    """Parsed ratings, personal ratings and training rows, each computed once.
+
+    The labelled ratings and the training rows are persisted because every
+    trained job reads them several times (offer, training, evaluation).
+    """
+
+    def __init__(self, spark: SparkSession, base: str):
+        self.labelled = inputs.labelled(spark, base).persist()
+        self.catalog = inputs.catalog(spark, base)
+        offered = onboarding_movies(self.labelled, self.catalog)
+        self.personal = personal_ratings(inputs.answers(spark, base), offered)
+        self.train = (add_personal(self.labelled, self.personal, "all")
+                      .where(F.col("split") == "train")
+                      .select("user_id", "movie_id", "rating").persist())
+
+    def heldout(self, split: str) -> DataFrame:
+        return self.labelled.where(F.col("split") == split)
+
+
 def training_rows(spark: SparkSession, base: str) -> DataFrame:
-    rows = add_personal(inputs.labelled(spark, base), inputs.personal(spark, base), "all")
-    return rows.where(F.col("split") == "train").select("user_id", "movie_id", "rating")
+    """'train' rows of the labelled ratings plus every personal rating."""
+    return Prepared(spark, base).train
+
+
+def fit(prep: Prepared, preset: str = "default", blocks: int | None = None) -> factors.FactorModel:
+    p = factors.PRESETS[preset]
+    return factors.train_als(prep.train, p["rank"], p["max_iter"], p["reg"], seed=42, blocks=blocks)
 
 
 def train_preset(spark: SparkSession, base: str, preset: str = "default",
                  blocks: int | None = None) -> tuple[factors.FactorModel, DataFrame]:
     """Train one preset; returns the model and its (persisted) training rows."""
-    rows = training_rows(spark, base).persist()
-    p = factors.PRESETS[preset]
-    model = factors.train_als(rows, p["rank"], p["max_iter"], p["reg"], seed=42, blocks=blocks)
-    return model, rows
+    prep = Prepared(spark, base)
+    return fit(prep, preset, blocks), prep.train
 
 
 def train_als_default(spark: SparkSession, base: str) -> DataFrame:
-    return train_preset(spark, base, "default")[0].sides()
+    return fit(Prepared(spark, base), "default").sides()
 
 
 def train_als_alternate(spark: SparkSession, base: str) -> DataFrame:
-    return train_preset(spark, base, "alternate")[0].sides()
+    return fit(Prepared(spark, base), "alternate").sides()
 
 
 def _heldout(spark: SparkSession, base: str, split: str, preset: str = "default") -> DataFrame:
-    model, rows = train_preset(spark, base, preset)
-    mean = factors.mean_rating(rows)
-    held = inputs.labelled(spark, base).where(F.col("split") == split)
-    return factors.evaluate(model, held, baseline=mean).select(
+    prep = Prepared(spark, base)
+    model = fit(prep, preset)
+    mean = factors.mean_rating(prep.train)
+    return factors.evaluate(model, prep.heldout(split), baseline=mean).select(
         "rmse", "baseline_rmse", "n_scored", "n_dropped")
 
 
@@ -64,31 +88,30 @@ def _catalog_vectors(catalog: DataFrame, model: factors.FactorModel) -> DataFram
 
 def recommend_new_users_trained(spark: SparkSession, base: str, k: int = 50,
                                 preset: str = "default") -> DataFrame:
-    model, _ = train_preset(spark, base, preset)
-    catalog = inputs.catalog(spark, base)
-    users = new_user_rated(spark, base).join(model.user_vectors("features"), "user_id")
-    recs = recommend.top_k_unrated(users, _catalog_vectors(catalog, model), k, model.rank)
-    return attach_titles(recs, catalog).select("user_id", "rank", "movie_id", "title", "prediction")
+    prep = Prepared(spark, base)
+    model = fit(prep, preset)
+    users = (prep.personal.groupBy("user_id").agg(F.collect_set("movie_id").alias("rated"))
+             .join(model.user_vectors("features"), "user_id"))
+    recs = recommend.top_k_unrated(users, _catalog_vectors(prep.catalog, model), k, model.rank)
+    return attach_titles(recs, prep.catalog).select("user_id", "rank", "movie_id", "title", "prediction")
 
 
 def recommend_all_users_trained(spark: SparkSession, base: str, k: int = 50) -> DataFrame:
-    model, _ = train_preset(spark, base, "default")
-    users = recommend.rated_sets(inputs.ratings(spark, base)).join(
-        model.user_vectors("features"), "user_id")
-    return recommend.top_k_unrated(users, _catalog_vectors(inputs.catalog(spark, base), model),
-                                   k, model.rank)
+    prep = Prepared(spark, base)
+    model = fit(prep, "default")
+    users = recommend.rated_sets(prep.labelled).join(model.user_vectors("features"), "user_id")
+    return recommend.top_k_unrated(users, _catalog_vectors(prep.catalog, model), k, model.rank)
 
 
 def compare_presets(spark: SparkSession, base: str) -> DataFrame:
     """Both presets trained on the same rows, with validation and test RMSE; one is chosen."""
-    rows = training_rows(spark, base).persist()
-    held = inputs.labelled(spark, base).where(F.col("split") != "train").persist()
+    prep = Prepared(spark, base)
     results = []
     for name in ("default", "alternate"):
         p = factors.PRESETS[name]
-        model = factors.train_als(rows, p["rank"], p["max_iter"], p["reg"], seed=42)
-        val = factors.evaluate(model, held.where(F.col("split") == "validation")).first()
-        test = factors.evaluate(model, held.where(F.col("split") == "test")).first()
+        model = fit(prep, name)
+        val = factors.evaluate(model, prep.heldout("validation")).first()
+        test = factors.evaluate(model, prep.heldout("test")).first()
         results.append((name, p["rank"], p["max_iter"], float(p["reg"]), val["rmse"], test["rmse"],
                         val["n_scored"]))
     best = min(range(len(results)),

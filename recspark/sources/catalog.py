@@ -28,9 +28,13 @@ def classify_movie_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("valid", F.coalesce(valid, F.lit(False)))
 
 
-def parse_movie_lines(lines: DataFrame) -> DataFrame:
-    """Valid catalogue rows `movie_id, title`; repeated lines stay repeated."""
-    return rows_where(classify_movie_lines(lines), F.col("valid"), ["movie_id", "title"])
+def parse_movie_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Valid catalogue rows `movie_id, title`; repeated lines stay repeated.
+
+    ``on_error="fail"`` stops the job at the first bad line instead.
+    """
+    message = F.concat(F.lit("bad catalogue line: "), F.col("line")) if on_error == "fail" else None
+    return rows_where(classify_movie_lines(lines), F.col("valid"), ["movie_id", "title"], message)
 
 
 def bad_movie_lines(lines: DataFrame) -> DataFrame:

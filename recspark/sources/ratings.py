@@ -40,10 +40,16 @@ def classify_rating_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("valid", F.coalesce(valid, F.lit(False)))
 
 
-def parse_rating_lines(lines: DataFrame, keep: tuple[str, ...] = ("file",)) -> DataFrame:
-    """Valid rating rows `user_id, movie_id, rating, ts` plus the ``keep`` columns present."""
+def parse_rating_lines(lines: DataFrame, keep: tuple[str, ...] = ("file",),
+                       on_error: str = "drop") -> DataFrame:
+    """Valid rating rows `user_id, movie_id, rating, ts` plus the ``keep`` columns present.
+
+    ``on_error="drop"`` skips bad lines (see bad_rating_lines for them);
+    ``on_error="fail"`` stops the job at the first bad line.
+    """
     extra = [c for c in keep if c in lines.columns]
-    return rows_where(classify_rating_lines(lines), F.col("valid"), [*RATING_COLUMNS, *extra])
+    message = F.concat(F.lit("bad rating line: "), F.col("line")) if on_error == "fail" else None
+    return rows_where(classify_rating_lines(lines), F.col("valid"), [*RATING_COLUMNS, *extra], message)
 
 
 def bad_rating_lines(lines: DataFrame) -> DataFrame:

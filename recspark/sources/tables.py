@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -11,13 +12,14 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+    """Hash-spread a scan that yields fewer partitions than the cluster has cores.
 
     A file written as a single row group is read by one task; parsing it
     then runs on one core.  Large inputs already scan as many partitions as
-    they have row groups, and are returned unchanged.
+    they have row groups, and are returned unchanged.  Hashing all columns
+    is deterministic on retry and, unlike round-robin, needs no sort.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, F.xxhash64(*df.columns))
     return df

@@ -8,6 +8,7 @@ from tests.helpers import assert_same, data_dir
 EXACT = [
     (ratings.parse_rating_lines, ratings.PARSE_RATING_LINES_SQL),
     (ratings.bad_rating_lines, ratings.BAD_RATING_LINES_SQL),
+    (ratings.rating_parse_counts, ratings.RATING_PARSE_COUNTS_SQL),
     (ratings.rating_stats, ratings.RATING_STATS_SQL),
     (ratings.movie_votes, ratings.MOVIE_VOTES_SQL),
     (ratings.top_voted, ratings.TOP_VOTED_SQL),

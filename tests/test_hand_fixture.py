@@ -84,3 +84,16 @@ def test_recommend_for_the_new_user(fixture):
         (3, 3.0, '"Gamma" Rising (1997)'), (4, 2.5, "Delta (1998)")]
     pairs = recommend.candidate_pairs(users.select("user_id", "rated"), catalog)
     assert sorted(r.movie_id for r in pairs.collect()) == [3, 4, 5, 6]
+
+
+def test_join_modes_of_evaluate(fixture):
+    ratings, _, personal, model = fixture
+    rows = add_personal(split_ratings(ratings), personal, "all").where(F.col("split") == "validation")
+    joined = factors.evaluate(model, rows, duplicates="join").first()
+    assert joined.n_joined == 7 and joined.rmse == pytest.approx(math.sqrt(3.0))
+    preds = factors.predict(model, rows).select("user_id", "movie_id", "prediction")
+    pairs = factors.join_actuals(rows, preds)
+    assert pairs.count() == 7
+    rated = ratings.select("user_id", "movie_id")
+    left = recommend.exclude_rated(rows.select("user_id", "movie_id"), rated)
+    assert left.count() == 2

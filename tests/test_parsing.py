@@ -95,3 +95,18 @@ def test_read_lines_keeps_carriage_returns_and_decodes_latin1(spark):
     assert rows[0].file.endswith("movies.dat")
     titles = {r.movie_id: r.title for r in parse_movie_lines(read_lines(spark, folder, "ISO-8859-1")).collect()}
     assert titles == {1: "Café (1999)", 2: "Plain (2000)"}
+
+
+def test_strict_mode_stops_at_a_bad_line(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    df = spark.createDataFrame([("1::2::3::4", "f"), ("1::2::3", "f")], "line string, file string")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        parse_rating_lines(df, on_error="fail").count()
+    ok = spark.createDataFrame([("1::2::3::4", "f")], "line string, file string")
+    assert parse_rating_lines(ok, on_error="fail").count() == 1
+    movies = spark.createDataFrame([("1::A",), ("x::B",)], "line string")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        parse_movie_lines(movies, on_error="fail").collect()
