@@ -13,14 +13,10 @@ and rewritten per batch.
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from recspark.functions.times import SECONDS_PER_DAY, utc_day
 from recspark.operators.catalog import attach_titles
@@ -76,37 +72,42 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
 # ------------------------------------------------------------ dedup ingest
 
 DEDUP_KEY = ["user_id", "movie_id", "rating", "ts"]
-DEDUP_SCHEMA = "user_id int, movie_id int, rating double, ts bigint, first_file string"
-
-
-def _first_delivery(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit a rating the first time it is seen, with the least file of that batch."""
-    first = min(pdf["file"].min() for pdf in pdfs)
-    if state.exists:
-        return
-    state.update((first,))
-    user_id, movie_id, rating, ts = key
-    yield pd.DataFrame({"user_id": [user_id], "movie_id": [movie_id], "rating": [rating],
-                        "ts": [ts], "first_file": [first]})
 
 
 def start_dedup(lines: DataFrame, out: str, checkpoint: str,
                 available_now: bool = True) -> StreamingQuery:
     """Append each distinct parsed rating once, however late its repeat arrives.
 
-    The set of ratings already seen lives in the streaming state store
-    (keyed by the rating itself), so no time limit applies and the output
-    is a plain append to a file sink.
+    A streaming aggregation keeps, per rating, the least file it was seen
+    in (state store, no time limit) and reports the ratings touched by each
+    batch.  Files arrive in name order, so a touched rating is new exactly
+    when its least file lies past the greatest file already emitted; that
+    mark is recorded per batch in `progress/batch_id=N`, and new ratings
+    go to `ratings/batch_id=N`.  A replayed batch rewrites both folders.
     """
-    firsts = (_valid(lines).groupBy(*DEDUP_KEY)
-              .applyInPandasWithState(_first_delivery, DEDUP_SCHEMA, "first_file string",
-                                      "append", GroupStateTimeout.NoTimeout))
-    writer = firsts.writeStream.format("parquet").option("path", f"{out}/ratings").outputMode("append")
+    firsts = _valid(lines).groupBy(*DEDUP_KEY).agg(F.min("file").alias("first_file"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        touched = batch.persist()
+        progress = _read(spark, f"{out}/progress")
+        mark = None
+        if progress is not None:
+            mark = progress.where(F.col("batch_id") < batch_id).agg(F.max("last_file")).first()[0]
+        new = touched if mark is None else touched.where(F.col("first_file") > F.lit(mark))
+        new.write.mode("overwrite").parquet(f"{out}/ratings/batch_id={batch_id}")
+        top = touched.agg(F.max("first_file")).first()[0]
+        last = max([v for v in (mark, top) if v is not None], default=None)
+        (spark.createDataFrame([(last,)], "last_file string").write.mode("overwrite")
+         .parquet(f"{out}/progress/batch_id={batch_id}"))
+        touched.unpersist()
+
+    writer = firsts.writeStream.outputMode("update").foreachBatch(write)
     return _start(writer, checkpoint, available_now)
 
 
 def read_deduplicated(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/ratings")
+    return spark.read.parquet(f"{out}/ratings").select(*DEDUP_KEY, "first_file")
 
 
 # ----------------------------------------------------- vote counts, top 50
