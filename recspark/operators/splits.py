@@ -56,32 +56,36 @@ def split_sizes(splits: DataFrame) -> DataFrame:
 
 
 def cold_start_counts(labelled: DataFrame) -> DataFrame:
-    """Per hold-out split: rows, rows of users or movies absent from train, and new users."""
-    train = labelled.where(F.col("split") == "train")
-    train_users = train.select("user_id").distinct().withColumn("known_user", F.lit(True))
-    train_movies = train.select("movie_id").distinct().withColumn("known_movie", F.lit(True))
-    held = (labelled.where(F.col("split") != "train")
-            .join(train_users, "user_id", "left")
-            .join(train_movies, "movie_id", "left"))
-    new_user = F.col("known_user").isNull()
-    new_movie = F.col("known_movie").isNull()
-    aggs = []
-    for s in ("validation", "test"):
-        in_split = F.col("split") == s
-        aggs += [
-            F.count_if(in_split).alias(f"{s}_rows"),
-            F.count_if(in_split & new_user).alias(f"{s}_new_user_rows"),
-            F.count_if(in_split & new_movie).alias(f"{s}_new_movie_rows"),
-            F.count_distinct(F.when(in_split & new_user, F.col("user_id"))).alias(f"{s}_new_users"),
-        ]
-    counts = held.agg(*aggs)
-    return counts.select(F.explode(F.array(*[
+    """Per hold-out split: rows, rows of users or movies absent from train, and new users.
+
+    Computed as per-user and per-movie row counts by split instead of joins
+    against the training users and movies: each key's rows collapse in a
+    map-side partial aggregate, so a user or movie holding a large share of
+    the rows never lands whole in one task.
+    """
+    holdouts = ("validation", "test")
+
+    def per_key(key: str) -> DataFrame:
+        return labelled.groupBy(key).agg(*[
+            F.count_if(F.col("split") == s).alias(s) for s in ("train", *holdouts)])
+
+    unseen = F.col("train") == 0
+    users = per_key("user_id").agg(*(
+        [F.sum(s).alias(f"{s}_rows") for s in holdouts]
+        + [F.sum(F.when(unseen, F.col(s))).alias(f"{s}_new_user_rows") for s in holdouts]
+        + [F.count_if(unseen & (F.col(s) > 0)).alias(f"{s}_new_users") for s in holdouts]))
+    movies = per_key("movie_id").agg(*[F.sum(F.when(unseen, F.col(s))).alias(f"{s}_new_movie_rows")
+                                       for s in holdouts])
+    # Two one-row results side by side, without a join: union, then fold.
+    parts = users.unionByName(movies, allowMissingColumns=True)
+    folded = parts.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c) for c in parts.columns])
+    return folded.select(F.explode(F.array(*[
         F.struct(F.lit(s).alias("split"),
                  F.col(f"{s}_rows").alias("n_rows"),
                  F.col(f"{s}_new_user_rows").alias("n_new_user_rows"),
                  F.col(f"{s}_new_movie_rows").alias("n_new_movie_rows"),
                  F.col(f"{s}_new_users").alias("n_new_users"))
-        for s in ("validation", "test")
+        for s in holdouts
     ])).alias("r")).select("r.*")
 
 

@@ -23,7 +23,7 @@ from recspark.sources.tables import read_table, spread
 
 def rating_lines(spark: SparkSession, base: str) -> DataFrame:
     """Raw rating lines, spread over the cluster's cores for parsing."""
-    return spread(read_table(spark, base, "rating_lines"))
+    return spread(read_table(spark, base, "rating_lines"), "line")
 
 
 def movie_lines(spark: SparkSession, base: str) -> DataFrame:

@@ -11,15 +11,16 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, key: str) -> DataFrame:
     """Hash-spread a scan that yields fewer partitions than the cluster has cores.
 
     A file written as a single row group is read by one task; parsing it
     then runs on one core.  Large inputs already scan as many partitions as
-    they have row groups, and are returned unchanged.  Hashing all columns
-    is deterministic on retry and, unlike round-robin, needs no sort.
+    they have row groups, and are returned unchanged.  Hashing ``key`` is
+    deterministic on retry and, unlike round-robin, needs no sort; other
+    columns stay prunable when a job does not use them.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, F.xxhash64(*df.columns))
+        return df.repartition(cores, F.xxhash64(key))
     return df
