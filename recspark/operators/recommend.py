@@ -177,3 +177,20 @@ def score_pairs(pairs: DataFrame, users: DataFrame, movies: DataFrame, rank: int
     m = movies.select("movie_id", F.col("features").alias("mf"))
     return (pairs.join(u, "user_id").join(m, "movie_id")
             .select("user_id", "movie_id", dot("uf", "mf", rank).alias("prediction")))
+
+
+def recommend(model, users: DataFrame, catalog: DataFrame, rated: DataFrame, k: int = 50) -> DataFrame:
+    """Each user's ``k`` best unrated catalogue movies with title and score.
+
+    ``users``: `user_id` of the users to serve; ``rated``: `(user_id,
+    movie_id)` rows whose movies each user must not be offered; ``model``:
+    a FactorModel.  Users or movies without vectors are skipped.
+    """
+    wanted = users.select(F.col("user_id").cast("int")).distinct()
+    sets = rated_sets(rated.join(wanted, "user_id", "left_semi"))
+    rows = (wanted.join(sets, "user_id", "left")
+            .join(model.user_vectors("features"), "user_id"))
+    movies = model.movie_vectors("features").join(catalog.select("movie_id"), "movie_id")
+    recs = top_k_unrated(rows, movies, k, model.rank)
+    return (recs.join(catalog.select("movie_id", "title"), "movie_id", "left")
+            .select("user_id", "rank", "movie_id", "title", "prediction"))

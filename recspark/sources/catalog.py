@@ -15,9 +15,9 @@ from recspark.functions.parsing import field, split_fields, strict_int, strip
 from recspark.functions.rows import rows_where
 
 
-def classify_movie_lines(lines: DataFrame) -> DataFrame:
+def classify_movie_lines(lines: DataFrame, sep: str = "::") -> DataFrame:
     """Add parsed `movie_id, title` and a `valid` flag to every catalogue line."""
-    parts = split_fields("line")
+    parts = split_fields("line", sep)
     title = strip(field(parts, 1))
     parsed = lines.select(
         "*",
@@ -28,13 +28,20 @@ def classify_movie_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("valid", F.coalesce(valid, F.lit(False)))
 
 
-def parse_movie_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+def parse_movie_lines(lines: DataFrame, on_error: str = "drop", sep: str = "::") -> DataFrame:
     """Valid catalogue rows `movie_id, title`; repeated lines stay repeated.
 
     ``on_error="fail"`` stops the job at the first bad line instead.
     """
     message = F.concat(F.lit("bad catalogue line: "), F.col("line")) if on_error == "fail" else None
-    return rows_where(classify_movie_lines(lines), F.col("valid"), ["movie_id", "title"], message)
+    return rows_where(classify_movie_lines(lines, sep), F.col("valid"), ["movie_id", "title"], message)
+
+
+def read_items(spark, path: str, sep: str = "::", on_error: str = "fail",
+               encoding: str = "UTF-8") -> DataFrame:
+    """Catalogue files under ``path`` as `movie_id, title` rows (repeats kept)."""
+    from recspark.sources.lines import read_lines
+    return parse_movie_lines(read_lines(spark, path, encoding), on_error=on_error, sep=sep)
 
 
 def bad_movie_lines(lines: DataFrame) -> DataFrame:

@@ -22,12 +22,12 @@ from recspark.functions.rows import rows_where
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts"]
 
 
-def classify_rating_lines(lines: DataFrame) -> DataFrame:
+def classify_rating_lines(lines: DataFrame, sep: str = "::") -> DataFrame:
     """Add parsed `user_id, movie_id, rating, ts` and a `valid` flag to every line.
 
     Extra input columns (such as `file`) are carried along unchanged.
     """
-    parts = split_fields("line")
+    parts = split_fields("line", sep)
     parsed = lines.select(
         "*",
         strict_int(strip(field(parts, 0))).alias("user_id"),
@@ -41,7 +41,7 @@ def classify_rating_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_rating_lines(lines: DataFrame, keep: tuple[str, ...] = ("file",),
-                       on_error: str = "drop") -> DataFrame:
+                       on_error: str = "drop", sep: str = "::") -> DataFrame:
     """Valid rating rows `user_id, movie_id, rating, ts` plus the ``keep`` columns present.
 
     ``on_error="drop"`` skips bad lines (see bad_rating_lines for them);
@@ -49,7 +49,18 @@ def parse_rating_lines(lines: DataFrame, keep: tuple[str, ...] = ("file",),
     """
     extra = [c for c in keep if c in lines.columns]
     message = F.concat(F.lit("bad rating line: "), F.col("line")) if on_error == "fail" else None
-    return rows_where(classify_rating_lines(lines), F.col("valid"), [*RATING_COLUMNS, *extra], message)
+    return rows_where(classify_rating_lines(lines, sep), F.col("valid"), [*RATING_COLUMNS, *extra], message)
+
+
+def read_ratings(spark, path: str, sep: str = "::", on_error: str = "fail",
+                 encoding: str = "UTF-8") -> DataFrame:
+    """Rating files under ``path`` as typed rows `user_id, movie_id, rating, ts, file`.
+
+    ``on_error="fail"`` stops at the first bad line; ``"drop"`` skips it.
+    """
+    from recspark.sources.lines import read_lines
+    return parse_rating_lines(read_lines(spark, path, encoding, with_file=True),
+                              on_error=on_error, sep=sep)
 
 
 def bad_rating_lines(lines: DataFrame) -> DataFrame:

@@ -97,3 +97,9 @@ def test_join_modes_of_evaluate(fixture):
     rated = ratings.select("user_id", "movie_id")
     left = recommend.exclude_rated(rows.select("user_id", "movie_id"), rated)
     assert left.count() == 2
+
+
+def test_one_call_recommend(fixture):
+    _, catalog, personal, model = fixture
+    recs = recommend.recommend(model, personal.select("user_id"), catalog, personal).orderBy("rank").collect()
+    assert [(r.user_id, r.rank, r.movie_id, r.prediction) for r in recs] == [(0, 1, 3, 3.0), (0, 2, 4, 2.5)]

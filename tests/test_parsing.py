@@ -6,9 +6,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from recspark.sources.answers import bad_answers, personal_ratings
-from recspark.sources.catalog import bad_movie_lines, parse_movie_lines
+from recspark.sources.catalog import bad_movie_lines, parse_movie_lines, read_items
 from recspark.sources.lines import read_lines
-from recspark.sources.ratings import bad_rating_lines, parse_counts, classify_rating_lines, parse_rating_lines
+from recspark.sources.ratings import bad_rating_lines, classify_rating_lines, parse_counts, parse_rating_lines, read_ratings
 
 MOVIES = [
     "1::Alpha (1995)::Comedy",
@@ -110,3 +110,16 @@ def test_strict_mode_stops_at_a_bad_line(spark):
     movies = spark.createDataFrame([("1::A",), ("x::B",)], "line string")
     with pytest.raises((PySparkException, Py4JJavaError)):
         parse_movie_lines(movies, on_error="fail").collect()
+
+
+def test_path_readers(spark):
+    folder = tempfile.mkdtemp(prefix="recspark-files-")
+    with open(os.path.join(folder, "ratings.dat"), "w") as f:
+        f.write("1|2|3.5|100\n2|3|4|101\n")
+    rows = read_ratings(spark, folder, sep="|").orderBy("user_id").collect()
+    assert [(r.user_id, r.movie_id, r.rating, r.ts) for r in rows] == [(1, 2, 3.5, 100), (2, 3, 4.0, 101)]
+    assert rows[0].file.endswith("ratings.dat")
+    with open(os.path.join(folder, "movies.dat"), "w") as f:
+        f.write("1::A (1990)::Drama\n")
+    items = read_items(spark, os.path.join(folder, "movies.dat")).collect()
+    assert [(r.movie_id, r.title) for r in items] == [(1, "A (1990)")]
