@@ -149,7 +149,7 @@ def train_als(train: DataFrame, rank: int = 8, max_iter: int = 20, reg: float =
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed,
               userCol="user_id", itemCol="movie_id", ratingCol="rating",
               implicitPrefs=False, nonnegative=False, coldStartStrategy="drop",
-              numUserBlocks=blocks, numItemBlocks=blocks, checkpointInterval=5,
+              numUserBlocks=blocks, numItemBlocks=blocks, checkpointInterval=10,
               intermediateStorageLevel="MEMORY_AND_DISK", finalStorageLevel="MEMORY_AND_DISK")
     fitted = als.fit(train.select(F.col("user_id").cast("int"), F.col("movie_id").cast("int"),
                                   F.col("rating").cast("float")))

@@ -82,6 +82,37 @@ def recommend_all_users_fixed(spark: SparkSession, base: str, k: int = 50) -> Da
                                    k, model.rank)
 
 
+def user_validation_error_fixed(spark: SparkSession, base: str) -> DataFrame:
+    """Per user with scored validation rows: rows scored and RMSE under the saved model.
+
+    Finds the users the model serves worst; users without a vector, and rows
+    whose movie has none, are left out.
+    """
+    val = inputs.labelled(spark, base).where(F.col("split") == "validation")
+    err = F.col("rating") - F.col("prediction")
+    return (factors.predict(saved_model(spark, base), val).groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("n_scored"), F.sqrt(F.avg(err * err)).alias("rmse")))
+
+
+def recommendation_coverage_fixed(spark: SparkSession, base: str, k: int = 50) -> DataFrame:
+    """How much of the catalogue the saved model's top-k lists reach, over all rating users.
+
+    One row: catalogue movies with a vector, distinct movies appearing in
+    some user's list, their share, and the number of users served.
+    """
+    model = saved_model(spark, base)
+    movies = catalog_vectors(inputs.catalog(spark, base), model)
+    recs = recommend_all_users_fixed(spark, base, k)
+    listed = recs.agg(F.count_distinct("movie_id").alias("n_recommended"),
+                      F.count_distinct("user_id").alias("n_users"))
+    total = movies.agg(F.count(F.lit(1)).alias("n_candidates"))
+    parts = listed.unionByName(total, allowMissingColumns=True)
+    folded = parts.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c)
+                         for c in ("n_candidates", "n_recommended", "n_users")])
+    return folded.select("n_candidates", "n_recommended",
+                         (F.col("n_recommended") / F.col("n_candidates")).alias("coverage"), "n_users")
+
+
 def als_user_half_step(spark: SparkSession, base: str) -> DataFrame:
     """Each training user's least-squares vector given the saved movie vectors (reg 0.5)."""
     train = inputs.labelled(spark, base).where(F.col("split") == "train")
@@ -137,3 +168,15 @@ RECOMMEND_ALL_USERS_FIXED_SQL = with_ctes(VALID_RATINGS_CTE, CATALOG_CTE) + f"""
     ranked AS (SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id
         ORDER BY prediction DESC, movie_id) AS INTEGER) AS rank, movie_id, prediction FROM scored)
     SELECT user_id, rank, movie_id, prediction FROM ranked WHERE rank <= 50"""
+USER_VALIDATION_ERROR_FIXED_SQL = _R + f""" SELECT l.user_id, count(*) AS n_scored,
+    sqrt(avg((l.rating - {_DOT}) * (l.rating - {_DOT}))) AS rmse
+    FROM labelled l JOIN user_factors u ON l.user_id = u.user_id JOIN movie_factors m ON l.movie_id = m.movie_id
+    WHERE l.split = 'validation' GROUP BY l.user_id"""
+RECOMMENDATION_COVERAGE_FIXED_SQL = RECOMMEND_ALL_USERS_FIXED_SQL.replace(
+    "SELECT user_id, rank, movie_id, prediction FROM ranked WHERE rank <= 50",
+    """SELECT (SELECT count(*) FROM catalog c JOIN movie_factors m ON c.movie_id = m.movie_id) AS n_candidates,
+        count(DISTINCT movie_id) AS n_recommended,
+        count(DISTINCT movie_id) / (SELECT count(*) FROM catalog c JOIN movie_factors m ON c.movie_id = m.movie_id)
+            AS coverage,
+        count(DISTINCT user_id) AS n_users
+    FROM ranked WHERE rank <= 50""")
