@@ -21,7 +21,6 @@ from pyspark.sql.streaming import StreamingQuery
 from recspark.functions.times import SECONDS_PER_DAY, utc_day
 from recspark.operators.catalog import attach_titles
 from recspark.operators.recommend import MovieBlocks
-from recspark.operators.text import count_containing
 from recspark.operators.votes import rank_top
 from recspark.sources.answers import classify_answers
 from recspark.sources.ratings import RATING_COLUMNS, classify_rating_lines

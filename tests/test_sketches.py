@@ -2,9 +2,7 @@
 
 import math
 
-import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from recspark.operators import votes
 from recspark.plans import approx, inputs
