@@ -33,8 +33,8 @@ def add_personal(labelled: DataFrame, personal: DataFrame, into: str = "all") ->
     """Union the personal ratings into the splits, tagging rows with `source`.
 
     ``into="all"`` adds every personal rating to each of the three splits
-    (the original job's behaviour, which leaks training rows into the
-    hold-outs); ``into="train"`` adds them to train only.
+    (so the same rows train and are held out, which flatters hold-out
+    error); ``into="train"`` adds them to train only, a clean hold-out.
     """
     targets = list(SPLITS) if into == "all" else [into]
     log = labelled.select("user_id", "movie_id", "rating", "ts", "split",

@@ -51,7 +51,7 @@ def split_rmse_fixed(spark: SparkSession, base: str) -> DataFrame:
 
 
 def validation_rmse_reference_join(spark: SparkSession, base: str) -> DataFrame:
-    """Validation RMSE counted as the original job's pair join counted it."""
+    """Validation RMSE with personal ratings included, counted as a (user, movie) pair join counts it."""
     rows = add_personal(inputs.labelled(spark, base), inputs.personal(spark, base), "all")
     val = rows.where(F.col("split") == "validation")
     return factors.rmse_pairs_joined(factors.predict(saved_model(spark, base), val))
