@@ -13,6 +13,7 @@ from recspark.sources.catalog import parse_movie_lines
 from recspark.sources.ratings import parse_rating_lines
 from tests.test_parsing import MOVIES
 
+# A hand-sized rating log made up for the tests; the expected values below are worked out by hand.
 RATINGS = [
     "1::1::5::1000000000", "1::2::3::1000000001", "1::3::4::1000000006", "2::1::4::1000000002",
     "2::3::2::1000000005", "2::4::1::1000000008", "3::1::3::1000000007", "3::2::4.5::1000000003",

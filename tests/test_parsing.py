@@ -10,6 +10,7 @@ from recspark.sources.catalog import bad_movie_lines, parse_movie_lines, read_it
 from recspark.sources.lines import read_lines
 from recspark.sources.ratings import bad_rating_lines, classify_rating_lines, parse_counts, parse_rating_lines, read_ratings
 
+# Catalogue lines made up for the tests.
 MOVIES = [
     "1::Alpha (1995)::Comedy",
     "2::Beta: The Return, Part 2 (1996)::Action|Drama",
@@ -21,6 +22,7 @@ MOVIES = [
 
 
 def test_catalogue_lines_keep_titles_whole(spark):
+    # Odd but valid lines, made up for the test.
     odd = ['7::"Whole (1992)"::X', "  8 ::  Padded (2001)  ::Drama\r", "9::Extra (2002)::A::more",
            "10:::: (2003)", "11:::Colon (2004)"]
     df = spark.createDataFrame([(x,) for x in MOVIES + odd], "line string")
@@ -35,6 +37,7 @@ def test_catalogue_lines_keep_titles_whole(spark):
 
 
 def test_bad_catalogue_lines_are_quarantined_exactly(spark):
+    # Deliberately malformed lines, made up for the test.
     bad = ["", "   ", "7", "7::", "x::Title", "::No Id (2001)", "13.0::Decimal (1999)",
            "3000000000::Too Big (1990)", "8::   ::Drama", "7::\r"]
     good = ["1::A", "1::A", "1::B"]
@@ -45,6 +48,7 @@ def test_bad_catalogue_lines_are_quarantined_exactly(spark):
 
 
 def test_rating_lines_strict_types(spark):
+    # Valid and deliberately malformed rating lines, made up for the test.
     good = ["1::1::5::1000000000", " 2 :: 3 :: 4.0 :: 1000000001 ", "3::4::4.5::1000000002\r",
             "4::5::3::-13", "5::6::2::1000000003::extra", "+6::7::-1::1000000004", "7::8::3::1000000005::"]
     bad = ["", "1::2::3", "1.5::2::3::4", "3000000000::2::3::4", "1::2::3::", "1,2,3,4",
@@ -87,6 +91,7 @@ def test_answers_become_personal_ratings(spark):
 
 
 def test_read_lines_keeps_carriage_returns_and_decodes_latin1(spark):
+    # A Latin-1 file with a carriage return, made up for the test.
     folder = tempfile.mkdtemp(prefix="recspark-lines-")
     with open(os.path.join(folder, "movies.dat"), "wb") as f:
         f.write(b"1::Caf\xe9 (1999)::Drama\r\n2::Plain (2000)\n")
