@@ -50,9 +50,14 @@ def run_recommender(rating_lines: DataFrame, movie_lines: DataFrame, answers: Da
                     out_dir: str, preset: str = "default", k: int = 50,
                     blocks: int | None = None) -> RunReport:
     spark = rating_lines.sparkSession
-    # Parse once; both sides of each classification are written in one pass each.
-    rating_rows = classify_rating_lines(rating_lines).persist(StorageLevel.MEMORY_AND_DISK)
-    (rating_rows.where(~F.col("valid")).select("line", "file")
+    # Parse once and keep a compact typed copy: the raw text and file are
+    # kept only for bad lines, which the quarantine needs.
+    bad = ~F.col("valid")
+    rating_rows = classify_rating_lines(rating_lines).select(
+        "user_id", "movie_id", "rating", "ts", "valid",
+        F.when(bad, F.col("line")).alias("line"), F.when(bad, F.col("file")).alias("file"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    (rating_rows.where(bad).select("line", "file")
      .write.mode("overwrite").parquet(f"{out_dir}/bad_rating_lines"))
     movie_rows = classify_movie_lines(movie_lines)
     (movie_rows.where(~F.col("valid")).select("line")
