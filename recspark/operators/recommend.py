@@ -152,15 +152,18 @@ def rated_sets(ratings: DataFrame) -> DataFrame:
             .groupBy("user_id").agg(F.collect_list("movie_id").alias("rated")))
 
 
-def candidate_pairs(users: DataFrame, catalog: DataFrame) -> DataFrame:
+def candidate_pairs(users: DataFrame, catalog: DataFrame, max_broadcast: int = DEFAULT_MAX_BLOCK) -> DataFrame:
     """`user_id, movie_id` for every catalogue movie a user has not rated.
 
     The result is by definition users x catalogue minus rated pairs.  The
-    catalogue side is broadcast (it grows only with the number of movies)
-    and each user's excluded set rides on the user row, so the product
-    rows are produced where they are consumed and never shuffled.
+    catalogue side is counted and broadcast when it holds at most
+    ``max_broadcast`` movies (it grows only with the number of movies); each
+    user's excluded set rides on the user row, so the product rows are
+    produced where they are consumed and never shuffled.
     """
-    movies = F.broadcast(catalog.select(F.col("movie_id").cast("int").alias("cand_id")))
+    movies = catalog.select(F.col("movie_id").cast("int").alias("cand_id"))
+    if movies.count() <= max_broadcast:
+        movies = F.broadcast(movies)
     pairs = users.select("user_id", "rated").join(
         movies, ~F.array_contains(F.col("rated"), F.col("cand_id")), "inner")
     return pairs.select("user_id", F.col("cand_id").alias("movie_id"))

@@ -168,15 +168,16 @@ def start_daily_counts(lines: DataFrame, out: str, checkpoint: str, delay_second
         prior = None
         if progress is not None:
             prior = progress.where(F.col("batch_id") < batch_id).agg(F.max("max_ts")).first()[0]
-        # Running maximum over the files of this batch, in name order (a
-        # batch holds a bounded number of files, so one window partition).
+        # Running maximum over the files of this batch, in name order: one
+        # window partition of one row per file, bounded by the stream's
+        # maxFilesPerTrigger (set it; rating_line_stream takes it).
         per_file = rows.groupBy("file").agg(F.max("ts").alias("file_max"))
         earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
         marks = per_file.select(
             "file", "file_max",
             F.greatest(F.max("file_max").over(earlier),
                        F.lit(prior).cast("bigint")).alias("seen"))
-        judged = rows.join(F.broadcast(marks.select("file", "seen")), "file").withColumn(
+        judged = rows.join(marks.select("file", "seen"), "file").withColumn(
             "late", F.coalesce(_day_end(F.col("ts")) <= F.col("seen") - delay_seconds, F.lit(False)))
         (judged.groupBy(utc_day("ts").alias("day"))
          .agg(F.count_if(~F.col("late")).alias("n_ratings"), F.count_if("late").alias("n_dropped"))
