@@ -111,3 +111,24 @@ def test_alternate_preset_is_chosen_and_beats_the_mean(spark):
     model, _ = trained.train_preset(spark, base, "alternate")
     base_rmse = factors.evaluate(model, held, baseline=mean).first().baseline_rmse
     assert rows["alternate"].validation_rmse < 0.9 * base_rmse
+
+
+def test_all_user_recommendations_beat_every_unlisted_candidate(spark, small):
+    model, _ = trained.train_preset(spark, small, "default")
+    users = {r.id: np.asarray(r.features, dtype=float) for r in model.users.collect()}
+    movies = {r.id: np.asarray(r.features, dtype=float) for r in model.movies.collect()}
+    catalog = set(inputs.catalog(spark, small).toPandas()["movie_id"])
+    ratings = inputs.ratings(spark, small).toPandas()
+    rated = ratings.groupby("user_id")["movie_id"].apply(set).to_dict()
+    recs = trained.recommend_all_users_trained(spark, small).toPandas()
+    assert set(recs["user_id"]) == {u for u in rated if u in users}
+    for user, g in recs.groupby("user_id"):
+        cands = {m for m in catalog if m in movies and m not in rated[user]}
+        listed = set(g["movie_id"])
+        assert listed <= cands and len(g) == min(50, len(cands))
+        scores = {m: users[user] @ movies[m] for m in cands}
+        worst_listed = min(scores[m] for m in listed)
+        best_unlisted = max((scores[m] for m in cands - listed), default=-np.inf)
+        assert worst_listed >= best_unlisted - 1e-6 * max(1.0, abs(best_unlisted))
+        np.testing.assert_allclose(g.sort_values("rank")["prediction"],
+                                   [scores[m] for m in g.sort_values("rank")["movie_id"]], rtol=1e-6)
