@@ -25,6 +25,9 @@ def build_session(master: str | None = None, app_name: str = "recspark",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # ALS and the least-squares refinement checkpoint to shared storage;
+        # let Spark delete those files once nothing refers to them.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
