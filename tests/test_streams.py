@@ -65,3 +65,17 @@ def test_dedup_keeps_the_first_delivery(spark):
     rows = sorted(tuple(r) for r in jobs.read_deduplicated(spark, f"{root}/out").collect())
     assert rows == [(1, 10, 4.0, 100, "ratings/a1.dat"), (1, 10, 5.0, 100, "ratings/a1.dat"),
                     (2, 10, 4.0, 100, "ratings/a2.dat")]
+
+
+def test_raw_text_files_keep_their_relative_path(spark):
+    root = tempfile.mkdtemp(prefix="recspark-text-stream-")
+    landing = f"{root}/landing"
+    os.makedirs(f"{landing}/ratings/2000-01-01")
+    # Two rating lines made up for the test, one with a carriage return.
+    with open(f"{landing}/ratings/2000-01-01/shard-000.dat", "w", newline="") as f:
+        f.write("1::10::4::946684800\r\n2::10::x::946684800\n")
+    stream = rating_line_stream(spark, landing, fmt="text", max_files_per_trigger=1)
+    jobs.start_ingest(stream, f"{root}/out", f"{root}/ckpt").awaitTermination()
+    assert [(r.user_id, r.file) for r in jobs.read_ingested(spark, f"{root}/out").collect()] == \
+        [(1, "ratings/2000-01-01/shard-000.dat")]
+    assert [r.line for r in jobs.read_quarantine(spark, f"{root}/out").collect()] == ["2::10::x::946684800"]
