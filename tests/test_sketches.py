@@ -71,3 +71,11 @@ def test_user_activity_percentiles(spark, base):
     tol = max(1, 0.005 * len(counts))
     for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
         assert _position_ok(v, counts, q, tol)
+
+
+def test_top_voted_falls_back_when_the_sketch_overflows(spark):
+    from recspark.operators.approx import approx_top_voted as sketch_top
+    ratings = inputs.ratings(spark, data_dir("sf0.01"))
+    small = sketch_top(ratings, 50, capacity=64).orderBy("rank").collect()
+    exact = votes.top_voted(ratings, 50).orderBy("rank").collect()
+    assert [(r.movie_id, r.n_votes_est) for r in small] == [(r.movie_id, r.n_votes) for r in exact]
