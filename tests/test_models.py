@@ -132,3 +132,26 @@ def test_all_user_recommendations_beat_every_unlisted_candidate(spark, small):
         assert worst_listed >= best_unlisted - 1e-6 * max(1.0, abs(best_unlisted))
         np.testing.assert_allclose(g.sort_values("rank")["prediction"],
                                    [scores[m] for m in g.sort_values("rank")["movie_id"]], rtol=1e-6)
+
+
+def test_training_learns_planted_ratings(spark):
+    """On a planted rank-2 pattern both presets must learn far more than the mean.
+
+    The strongly regularised default preset stays below 0.9; the lightly
+    regularised alternate gets below half the error of predicting the mean.
+    """
+    # Same rows as the real log, ratings replaced by a made-up rank-2 pattern from 1 to 5.
+    labelled = inputs.labelled(spark, data_dir("sf0.01")).withColumn(
+        "rating", (3 + (F.col("user_id") % 3 - 1) * (F.col("movie_id") % 5 - 2)).cast("double")).persist()
+    train = labelled.where(F.col("split") == "train").select("user_id", "movie_id", "rating").persist()
+    held = labelled.where(F.col("split") == "validation")
+    mean = factors.mean_rating(train)
+    for preset in ("default", "alternate"):
+        p = factors.PRESETS[preset]
+        model = factors.train_als(train, p["rank"], p["max_iter"], p["reg"], seed=42)
+        r = factors.evaluate(model, held, baseline=mean).first()
+        assert r.rmse < r.baseline_rmse
+        if preset == "default":
+            assert r.rmse < 0.9
+        else:
+            assert r.rmse < 0.5 * r.baseline_rmse
