@@ -128,3 +128,22 @@ def test_path_readers(spark):
         f.write("1::A (1990)::Drama\n")
     items = read_items(spark, os.path.join(folder, "movies.dat")).collect()
     assert [(r.movie_id, r.title) for r in items] == [(1, "A (1990)")]
+
+
+def test_text_round_trip_matches_the_table(spark):
+    from recspark.plans import inputs
+    from tests.helpers import data_dir, normalise
+
+    base = data_dir("odd")
+    folder = tempfile.mkdtemp(prefix="recspark-roundtrip-")
+    inputs.rating_lines(spark, base).select("line").write.text(f"{folder}/ratings")
+    inputs.movie_lines(spark, base).select("line").write.text(f"{folder}/movies")
+    cols = ["user_id", "movie_id", "rating", "ts"]
+    back = read_ratings(spark, f"{folder}/ratings", on_error="drop").select(*cols)
+    direct = parse_rating_lines(inputs.rating_lines(spark, base), keep=())
+    assert normalise([tuple(r) for r in back.collect()]) == normalise([tuple(r) for r in direct.collect()])
+    lines_back = read_lines(spark, f"{folder}/ratings")
+    assert bad_rating_lines(lines_back).count() == bad_rating_lines(inputs.rating_lines(spark, base)).count()
+    items = read_items(spark, f"{folder}/movies", on_error="drop")
+    assert normalise([tuple(r) for r in items.collect()]) == \
+        normalise([tuple(r) for r in parse_movie_lines(inputs.movie_lines(spark, base)).collect()])
