@@ -9,6 +9,8 @@ from recspark.operators import quality, splits, votes
 from recspark.operators.catalog import attach_titles, orphan_rated_movies as orphans
 from recspark.plans import inputs
 from recspark.plans.reference_sql import CATALOG_CTE, OFFER_CTE, VALID_RATINGS_CTE, with_ctes
+from recspark.functions.sampling import keep_fraction
+from recspark.sources import answers as answer_source
 from recspark.sources import ratings as rating_source
 
 
@@ -61,7 +63,29 @@ def add_personal_ratings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def split_sizes(spark: SparkSession, base: str) -> DataFrame:
-    return splits.split_sizes(add_personal_ratings(spark, base))
+    """Rows per split with every personal rating added to each split, in one scan of the log.
+
+    Per-movie row counts by split answer both questions: their totals are
+    the split sizes, and their row counts rank the movies offered to new
+    users (whose usable answers are then added to every split).  Both
+    branches read the same aggregation exchange, which Spark runs once.
+    """
+    labelled = inputs.labelled(spark, base)
+    per_movie = labelled.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("n_votes"),
+        *[F.count_if(F.col("split") == s).alias(s) for s in splits.SPLITS])
+    top = votes.rank_top(per_movie.select("movie_id", "n_votes"), 50,
+                         [F.desc("n_votes"), F.asc("movie_id")])
+    offered = top.where(keep_fraction("movie_id", 0.2, 42)).select("movie_id")
+    n_personal = answer_source.personal_ratings(inputs.answers(spark, base), offered) \
+        .agg(F.count(F.lit(1)).alias("n_personal"))
+    totals = per_movie.agg(*[F.sum(s).alias(s) for s in splits.SPLITS])
+    parts = totals.unionByName(n_personal, allowMissingColumns=True)
+    folded = parts.agg(*[F.coalesce(F.max(c), F.lit(0)).alias(c)
+                         for c in (*splits.SPLITS, "n_personal")])
+    return folded.select(F.explode(F.array(*[
+        F.struct(F.lit(s).alias("split"), (F.col(s) + F.col("n_personal")).cast("bigint").alias("n_rows"))
+        for s in splits.SPLITS])).alias("r")).select("r.split", "r.n_rows")
 
 
 def cold_start_counts(spark: SparkSession, base: str) -> DataFrame:
