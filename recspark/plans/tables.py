@@ -15,6 +15,8 @@ moment leaves either the old state or the new one:
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,12 +38,19 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _max_partition(df: DataFrame, column: str) -> int | None:
+    """Greatest ``column=N`` value among the data files, read off the file listing (no scan)."""
+    found = [int(m.group(1)) for f in df.inputFiles()
+             for m in [re.search(rf"/{column}=(\d+)/", f)] if m]
+    return max(found) if found else None
+
+
 def _latest_version(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
     df = _read(spark, path)
-    if df is None:
+    top = None if df is None else _max_partition(df, "version")
+    if top is None:
         return None, -1
-    top = df.agg(F.max("version")).first()[0]
-    return df.where(F.col("version") == top).drop("version"), int(top)
+    return df.where(F.col("version") == top).drop("version"), top
 
 
 # ---------------------------------------------------------------- ingest
@@ -143,7 +152,8 @@ def merge_ratings_batch(spark: SparkSession, rows: DataFrame, store: str) -> Dat
     """
     batch = rows.select("user_id", "movie_id", "rating", "ts").distinct()
     versions = _read(spark, f"{store}/versions")
-    part = 0 if versions is None else versions.agg(F.max("part")).first()[0] + 1
+    last = None if versions is None else _max_partition(versions, "part")
+    part = 0 if last is None else last + 1
     new = batch if versions is None else batch.join(
         versions.drop("part"), ["user_id", "movie_id", "rating", "ts"], "left_anti")
     new.write.mode("overwrite").parquet(f"{store}/versions/part={part}")
