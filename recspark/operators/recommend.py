@@ -2,9 +2,10 @@
 
 Users are spread over tasks by Spark together with each user's vector and
 the ids they already rated.  Movie vectors are bounded by the catalogue
-size, which is counted first: up to ``max_block`` movies form one broadcast
-block; a larger catalogue is cut into several blocks, each scored in its own
-pass, and the per-block winners are merged with a per-user window.  Inside
+size, which is checked by fetching at most ``max_block + 1`` of them: up to
+``max_block`` movies form one broadcast block; a larger catalogue is cut
+into several blocks, each scored in its own pass, and the per-block winners
+are merged with a per-user window.  Inside
 a task a batch of users is scored against a block with one matrix product,
 rated movies are masked, and the best k are kept, ties broken by movie_id.
 The result is exact: every unrated candidate is scored.
@@ -100,21 +101,26 @@ class MovieBlocks:
     """
 
     def __init__(self, movies: DataFrame, rank: int, max_block: int = DEFAULT_MAX_BLOCK):
-        spark = movies.sparkSession
+        self.spark = movies.sparkSession
         self.rank = rank
-        n_movies = movies.count()
-        self.n_blocks = max(1, math.ceil(n_movies / max_block))
         cand = movies.select(F.col("movie_id").cast("int"), "features")
-        if self.n_blocks > 1:
-            cand = cand.withColumn("block", F.pmod(F.hash("movie_id"), F.lit(self.n_blocks)))
-        self.blocks = []
-        for b in range(self.n_blocks):
-            block = cand if self.n_blocks == 1 else cand.where(F.col("block") == b)
-            pdf = block.select("movie_id", "features").toPandas().sort_values("movie_id", kind="stable")
-            ids = pdf["movie_id"].to_numpy(dtype="int64")
-            mat = (np.stack([np.asarray(f, dtype=float)[:rank] for f in pdf["features"]])
-                   if len(pdf) else np.zeros((0, rank)))
-            self.blocks.append((ids, spark.sparkContext.broadcast(mat)))
+        # One bounded fetch doubles as the size check: at most max_block + 1 rows.
+        first = cand.limit(max_block + 1).toPandas()
+        if len(first) <= max_block:
+            self.n_blocks = 1
+            self.blocks = [self._block(first)]
+            return
+        self.n_blocks = max(2, math.ceil(cand.count() / max_block))
+        cand = cand.withColumn("block", F.pmod(F.hash("movie_id"), F.lit(self.n_blocks)))
+        self.blocks = [self._block(cand.where(F.col("block") == b).select("movie_id", "features").toPandas())
+                       for b in range(self.n_blocks)]
+
+    def _block(self, pdf: pd.DataFrame):
+        pdf = pdf.sort_values("movie_id", kind="stable")
+        ids = pdf["movie_id"].to_numpy(dtype="int64")
+        mat = (np.stack([np.asarray(f, dtype=float)[:self.rank] for f in pdf["features"]])
+               if len(pdf) else np.zeros((0, self.rank)))
+        return ids, self.spark.sparkContext.broadcast(mat)
 
     def top_k(self, users: DataFrame, k: int = 50) -> DataFrame:
         """`user_id, rank, movie_id, prediction` for users `(user_id, features, rated)`."""
