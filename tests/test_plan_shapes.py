@@ -32,3 +32,20 @@ def test_per_group_top_k_limits_before_the_shuffle(spark):
 def test_text_scan_reads_one_column(spark):
     plan = _plan(text.line_count_ab(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<line:string>" in plan
+
+
+def _final_plan(df):
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_split_sizes_reads_the_log_through_one_exchange(spark):
+    plan = _final_plan(ratings.split_sizes(spark, data_dir("sf0.01")))
+    assert "ReusedExchange" in plan
+
+
+def test_candidate_pairs_are_built_next_to_the_users(spark):
+    from recspark.plans import answers
+
+    plan = _final_plan(answers.candidate_pairs(spark, data_dir("sf0.001")))
+    assert "BroadcastNestedLoopJoin" in plan and "CartesianProduct" not in plan
