@@ -38,7 +38,11 @@ RECS_SCHEMA = T.StructType([
 
 
 def best_k(scores: np.ndarray, k: int) -> np.ndarray:
-    """Column indices of the k best finite scores, best first, ties by lower index."""
+    """Column indices of the k best finite scores of one row, best first, ties by lower index.
+
+    One partition finds the k-th best score; every entry at or above it is
+    kept, so ties at the cut are all considered before the final sort.
+    """
     finite = np.flatnonzero(np.isfinite(scores))
     if finite.size > k:
         kth = np.partition(scores[finite], finite.size - k)[finite.size - k]
@@ -47,16 +51,40 @@ def best_k(scores: np.ndarray, k: int) -> np.ndarray:
     return finite[order][:k]
 
 
-def _positions(ids: np.ndarray, wanted) -> np.ndarray:
-    """Positions in the sorted ``ids`` of the values in ``wanted`` that occur there."""
-    wanted = np.asarray(wanted, dtype=ids.dtype)
+def top_k_rows(scores: np.ndarray, k: int):
+    """best_k for every row of a chunk, as flat arrays (rows, cols, ranks from 1).
+
+    The per-row partition runs inside numpy; measured against a fully
+    vectorised form over the whole chunk, looping over rows was faster.
+    """
+    picks = [best_k(row, k) for row in scores]
+    lens = np.array([len(p) for p in picks], dtype=np.int64)
+    if not lens.sum():
+        empty = np.zeros(0, dtype=np.int64)
+        return empty, empty, empty
+    rows = np.repeat(np.arange(len(picks)), lens)
+    cols = np.concatenate(picks)
+    ranks = np.concatenate([np.arange(1, n + 1) for n in lens])
+    return rows, cols, ranks
+
+
+def _mask_rated(block: np.ndarray, ids: np.ndarray, rated) -> None:
+    """Set the scores of already-rated movies to -inf, for a whole chunk at once."""
+    lists = [np.asarray(r, dtype=np.int64) if r is not None else np.zeros(0, dtype=np.int64)
+             for r in rated]
+    lens = np.array([len(x) for x in lists])
+    if not lens.sum() or not len(ids):
+        return
+    wanted = np.concatenate(lists)
+    row_of = np.repeat(np.arange(len(lists)), lens)
     pos = np.searchsorted(ids, wanted)
     inside = pos < len(ids)
-    pos, wanted = pos[inside], wanted[inside]
-    return pos[ids[pos] == wanted]
+    pos, row_of, wanted = pos[inside], row_of[inside], wanted[inside]
+    hit = ids[pos] == wanted
+    block[row_of[hit], pos[hit]] = -np.inf
 
 
-def _scorer(ids: np.ndarray, mat: np.ndarray, k: int):
+def _scorer(ids: np.ndarray, mat, k: int):
     """mapInPandas function scoring batches of users against one movie block."""
     n_movies = max(1, len(ids))
 
@@ -69,27 +97,17 @@ def _scorer(ids: np.ndarray, mat: np.ndarray, k: int):
             feats = np.stack([np.asarray(f, dtype=float) for f in pdf["features"]])
             rated = pdf["rated"].to_numpy()
             step = max(1, SCORES_PER_CHUNK // n_movies)
-            out_u, out_r, out_m, out_p = [], [], [], []
             for lo in range(0, len(users), step):
                 block = feats[lo:lo + step] @ vecs.T
-                for row in range(block.shape[0]):
-                    s = block[row]
-                    done = rated[lo + row]
-                    if done is not None and len(done):
-                        s = s.copy()
-                        s[_positions(ids, done)] = -np.inf
-                    top = best_k(s, k)
-                    out_u.append(np.full(len(top), users[lo + row]))
-                    out_r.append(np.arange(1, len(top) + 1))
-                    out_m.append(ids[top])
-                    out_p.append(s[top])
-            if out_u:
-                yield pd.DataFrame({
-                    "user_id": np.concatenate(out_u).astype("int32"),
-                    "rank": np.concatenate(out_r).astype("int32"),
-                    "movie_id": np.concatenate(out_m).astype("int32"),
-                    "prediction": np.concatenate(out_p).astype(float),
-                })
+                _mask_rated(block, ids, rated[lo:lo + step])
+                rows, cols, ranks = top_k_rows(block, k)
+                if len(rows):
+                    yield pd.DataFrame({
+                        "user_id": users[lo + rows].astype("int32"),
+                        "rank": ranks.astype("int32"),
+                        "movie_id": ids[cols].astype("int32"),
+                        "prediction": block[rows, cols].astype(float),
+                    })
 
     return score
 
