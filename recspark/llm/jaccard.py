@@ -221,6 +221,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                     F.when(F.col("doc_id").isNotNull(), F.coalesce(own, "doc_id")).alias("component_id")))
 
 
+def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` whose document has the least ``doc_id`` of its group, one for each.
+
+    Rows with a null ``doc_id`` belong to no group and stay.
+    """
+    first = near_duplicates(docs, width, percent).where("doc_id = component_id").select(F.col("doc_id").alias("_first"))
+    kept = docs.join(first.distinct(), F.col("doc_id") == F.col("_first"), "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(docs.where("doc_id is null"))
+
+
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return near_duplicates(spark.read.parquet(f"{base}/documents.parquet"), width=3, percent=90)

@@ -142,7 +142,7 @@ def best_path(scores: np.ndarray, switch: float = SWITCH) -> np.ndarray:
 
 def _labeller(shared):
     def label(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model: LanguageModel = shared.value
+        model = LanguageModel(**shared.value)
         words = WordRows(model.word_scores, len(model.languages) + 1)
         for batch in texts:
             out = []
@@ -174,7 +174,7 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter gets ``und`` and the score 0.  Columns of these
     names in ``docs`` are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
     found = docs.withColumn("_found", _labeller(shared)(F.col("text").cast("string")))
     return found.withColumns({c: F.col("_found")[c] for c in ("lang_pred", "score", "spans")}).drop("_found")
 

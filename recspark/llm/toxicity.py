@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pandas as pd
@@ -156,7 +156,7 @@ def fit_examples(labelled: DataFrame, examples: int = EXAMPLES) -> Examples:
 
 def _scorer(shared):
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        examples: Examples = shared.value
+        examples = Examples(**shared.value)
         words = WordRows(examples.numbers, 1 + len(STEMS), np.int32)
         for batch in texts:
             out = []
@@ -175,7 +175,7 @@ def score_toxicity(docs: DataFrame, examples: Examples) -> DataFrame:
     feature gets the rate of toxic labels among such examples.  Columns of these names
     in ``docs`` are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(examples)
+    shared = docs.sparkSession.sparkContext.broadcast({f.name: getattr(examples, f.name) for f in fields(examples)})
     found = docs.withColumn("_found", _scorer(shared)(F.col("text").cast("string")))
     return found.withColumns({c: F.col("_found")[c] for c in ("score", "evidence")}).drop("_found")
 
