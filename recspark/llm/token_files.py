@@ -27,7 +27,9 @@ from recspark.session import scratch_path
 #: Ids in one block, and ids after which a chunk ends with its document.
 BLOCK_IDS, CHUNK_IDS = 1 << 16, 1 << 18
 #: Segments of text whose ids a task remembers.
-REMEMBERED = 3_000_000
+REMEMBERED = 1_000_000
+#: Marks that a byte-level tokenizer always parts from the letters before them.
+MARKS = ".,;:!?"
 
 CHUNKS = ("part int, chunk long, first long, n_ids long, doc_ids array<long>, lengths array<long>, "
           "unit string, planes array<binary>")
@@ -70,6 +72,7 @@ class Encoder:
         self.by_segment = (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not told.get("normalizer")
                            and not split.get("add_prefix_space") and len(self.newline) == 1)
         self.known: dict[str, bytes | None] = {}
+        self.marks: dict[str, bytes] = {}
 
     def whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -99,8 +102,16 @@ class Encoder:
         for x in [x for x in new if x.lstrip("\n") != x.strip() or x.count("\n") > 1 or x in ("", "\n")]:
             self.known[x] = None
             new.discard(x)
+        # The marks at the end of a word are known by themselves, so the word is encoded without them.
+        marked = [(x, bare, x[len(bare):]) for x in new if x[-1] in MARKS and (bare := x.rstrip(MARKS))[-1:].isalpha()]
+        new.difference_update(x for x, _, _ in marked)
+        new.update({bare for _, bare, _ in marked}.difference(self.known))
         self.learn([x for x in new if x[0] == "\n"], "")
         self.learn([x for x in new if x[0] != "\n"], " ")
+        for x, bare, marks in marked:
+            if marks not in self.marks:
+                self.marks[marks] = self.whole([marks])[0]
+            self.known[x] = self.known[bare] + self.marks[marks]
         out, known = [], self.known
         for text, segments in zip(texts, cut):
             ids = list(map(known.__getitem__, segments))
@@ -130,9 +141,9 @@ def _chunker(tokenizer: str, end_id: int, unit: str):
 
         size = 0
         for batch in batches:
-            keys, texts = batch.column(0).to_pylist(), [x or "" for x in batch.column(1).to_pylist()]
-            for at in range(0, len(texts), 500):
-                for key, ids in zip(keys[at:at + 500], encoder.encode(texts[at:at + 500])):
+            for at in range(0, len(batch), 200):
+                keys, texts = (column.to_pylist() for column in batch.slice(at, 200).columns)
+                for key, ids in zip(keys, encoder.encode([x or "" for x in texts])):
                     docs.append(key)
                     held.append(ids + end)
                     size += len(ids) // 4 + 1
@@ -150,10 +161,13 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0,
 
     ``tokenizer`` is the JSON of a tokenizer file.  ``end_id`` follows each document, so
     a null or empty text has that one id.  Documents are written in ascending ``doc_id``
-    order, null first, one file per range of ids; ``unit`` is ``byte`` or ``bit``.
+    order, null first, one file per range of ids; ``unit`` is ``byte`` or ``bit``.  There are
+    half as many ranges as shuffle partitions: a task encodes each word once, so fewer and
+    larger ones encode less.
     """
+    ranges = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    (rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    (rows.repartitionByRange(ranges, "doc_id").sortWithinPartitions("doc_id")
      .mapInArrow(_chunker(tokenizer, end_id, unit), CHUNKS).write.parquet(path))
 
 
