@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -29,27 +28,43 @@ SCRIPTS = {
 }
 #: Documents of each language that the model is fitted on, about.
 FIT_DOCUMENTS = 1_500
-#: Buckets of hashed n-grams.
-BUCKETS = 1 << 15
+#: Buckets of hashed n-grams, as a power of two.
+BUCKET_BITS = 16
+BUCKETS = 1 << BUCKET_BITS
 #: Share of a language's letters that makes a script one of its own.
 SCRIPT_SHARE = 0.02
 #: Cost of a switch between languages, in nats.
 SWITCH = 12.0
 
 
-def script_of(word: str) -> int:
+def script_of(raw: bytes) -> int:
     """The script of the first letter, counted from 1; 0 for others, -1 without letters."""
-    for letter in word:
+    if raw[:1].isalpha():
+        return 1
+    for letter in raw.decode("utf-8", "replace"):
         if letter.isalpha():
             return next((i for i, (a, b) in enumerate(SCRIPTS.values(), 1) if a <= ord(letter) <= b), 0)
     return -1
 
 
-def grams(word: str) -> list[int]:
-    """Buckets of the n-grams of one to three letters, and of the whole word."""
-    word = f"^{''.join(c for c in word if c.isalpha())}$"
-    parts = [word[i:i + n] for n in (1, 2, 3) for i in range(len(word) - n + 1)] + [word]
-    return [crc32(part.encode("utf-8", "surrogatepass")) % BUCKETS for part in parts]
+def grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of all runs of two to four bytes of the words, and the position of each run's word.
+
+    A word's runs take in the space before it and the one after it.
+    """
+    text = np.frombuffer(b" " + b" ".join(words) + b"   ", np.uint8).astype(np.uint32)
+    owner = np.repeat(np.arange(len(words)), [len(w) + 1 for w in words])
+    buckets, owners, run = [], [], text[:len(owner)].copy()
+    for n in (1, 2, 3):
+        run = run << 8 | text[n:n + len(owner)]
+        # A run ends with its word's last space at the latest.
+        inside = np.ones(len(owner), bool)
+        for skip in range(1, n):
+            inside &= text[skip:skip + len(owner)] != 32
+        buckets.append((run[inside] * np.uint32(2654435761) + np.uint32(n)) >> np.uint32(32 - BUCKET_BITS))
+        owners.append(owner[inside])
+    order = np.argsort(np.concatenate(owners), kind="stable")
+    return np.concatenate(buckets)[order], np.concatenate(owners)[order]
 
 
 @dataclass
@@ -60,18 +75,20 @@ class LanguageModel:
     weights: np.ndarray
     allowed: np.ndarray
 
-    def word_scores(self, raw: bytes) -> np.ndarray:
-        """Log chance of the word under each language, and 1 at the end if it has letters."""
-        word = raw.decode("utf-8", "replace")
-        script, out = script_of(word), np.zeros(len(self.languages) + 1, np.float32)
-        if script < 0:
+    def word_scores(self, words: list[bytes]) -> np.ndarray:
+        """Log chance of each word under each language, and 1 at the end if it has letters."""
+        out = np.zeros((len(words), len(self.languages) + 1), np.float32)
+        scripts = np.array([script_of(word) for word in words])
+        if not self.languages:
             return out
-        found = self.weights[grams(word)].sum(axis=0) / 3
-        allowed = self.allowed[script]
-        if allowed.any():
-            # A language that never uses the script scores below all that do.
-            found = np.where(allowed, found, found[allowed].min() - SWITCH)
-        out[:-1], out[-1] = found - found.max(), 1
+        buckets, owners = grams(words)
+        found = np.add.reduceat(self.weights[buckets], np.searchsorted(owners, np.arange(len(words)))) / 3
+        allowed = self.allowed[np.maximum(scripts, 0)]
+        # A language that never uses the script scores below all that do.
+        lowest = np.where(allowed, found, np.inf).min(axis=1, keepdims=True) - SWITCH
+        found = np.where(allowed | ~allowed.any(axis=1, keepdims=True), found, lowest)
+        lettered = scripts >= 0
+        out[lettered, :-1], out[lettered, -1] = (found - found.max(axis=1, keepdims=True))[lettered], 1
         return out
 
 
@@ -83,11 +100,13 @@ def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for text in texts:
                 for word in words_of(text):
                     words[word] = words.get(word, 0) + 1
-            for raw, n in words.items():
-                word = raw.decode("utf-8", "replace")
-                if (script := script_of(word)) >= 0:
-                    scripts[script] += n
-                    np.add.at(counts, grams(word), n)
+            kinds = {word: script_of(word) for word in words}
+            words = {word: n for word, n in words.items() if kinds[word] >= 0}
+            for word, n in words.items():
+                scripts[kinds[word]] += n
+            if words:
+                buckets, owners = grams(list(words))
+                counts += np.bincount(buckets, np.array(list(words.values()))[owners], BUCKETS).astype(np.int64)
             for kind, values in (("gram", counts), ("script", scripts)):
                 at = np.flatnonzero(values)
                 yield pd.DataFrame({"lang": lang, "kind": kind, "at": at, "n": values[at]})
@@ -146,8 +165,7 @@ def _labeller(shared):
         words = WordRows(model.word_scores, len(model.languages) + 1)
         for batch in texts:
             out = []
-            for text in batch:
-                numbers = words.numbers(text)
+            for numbers in (n for at in range(0, len(batch), 200) for n in words.numbers(batch.iloc[at:at + 200])):
                 rows = words.rows[numbers]
                 scores, lettered = rows[:, :-1], rows[:, -1] > 0
                 if not model.languages or not lettered.any():

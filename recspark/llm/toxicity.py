@@ -35,7 +35,9 @@ TOXIC = 0.7
 
 def features_of(raw: bytes) -> list[str]:
     """The word without marks around it, and its beginnings."""
-    word = "".join(c for c in raw.decode("utf-8", "replace").lower() if c.isalnum())
+    word = raw.decode("utf-8", "replace").lower().strip(".,;:!?")
+    if not word.isalnum():
+        word = "".join(c for c in word if c.isalnum())
     return [word, *(word[:n] + "*" for n in STEMS if len(word) >= n)] if word else []
 
 
@@ -63,9 +65,10 @@ class Examples:
             self.blocks.append((len(own), at, terms, weights))
         self.greatest *= np.float32(1 + 1e-5)
 
-    def numbers(self, raw: bytes) -> np.ndarray:
-        found = [self.features.get(f, -1) for f in features_of(raw)]
-        return np.array(found + [-1] * (1 + len(STEMS) - len(found)))
+    def numbers(self, words: list[bytes]) -> np.ndarray:
+        """Numbers of each word's features, -1 for those that are not kept."""
+        known, none = self.features.get, [-1] * (1 + len(STEMS))
+        return np.array([([known(f, -1) for f in features_of(word)] + none)[:len(none)] for word in words])
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the ``k`` nearest examples with a cosine above 0."""
@@ -160,8 +163,7 @@ def _scorer(shared):
         words = WordRows(examples.numbers, 1 + len(STEMS), np.int32)
         for batch in texts:
             out = []
-            for text in batch:
-                numbers = words.numbers(text)
+            for numbers in (n for at in range(0, len(batch), 200) for n in words.numbers(batch.iloc[at:at + 200])):
                 out.append(examples.score(*vector(words.rows[numbers].ravel(), examples.idf)))
             yield pd.DataFrame(out, columns=["score", "evidence"])
 

@@ -9,22 +9,25 @@ import numpy as np
 from recspark.llm.words import REMEMBERED_WORDS, words_of
 
 
-class WordRows(dict):
-    """Numbers words as they come and keeps one row of ``width`` numbers for each."""
-
-    def __init__(self, row_of: Callable[[bytes], np.ndarray], width: int, kind: type = np.float32):
-        self.row_of, self.rows = row_of, np.zeros((1024, width), kind)
-
-    def __missing__(self, word: bytes) -> int:
-        at = self[word] = len(self)
-        if at == len(self.rows):
+class WordRows:
+    """Numbers words as they come and keeps one row of ``width`` numbers for each.
+
+    ``rows_of`` works out the rows of many new words in one call.
+    """
+
+    def __init__(self, rows_of: Callable[[list[bytes]], np.ndarray], width: int, kind: type = np.float32):
+        self.rows_of, self.rows, self.at = rows_of, np.zeros((1024, width), kind), {}
+
+    def numbers(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The number of each word of each text, A-Z lower-cased."""
+        if len(self.at) > REMEMBERED_WORDS:
+            self.at.clear()
+        words = [words_of(text) for text in texts]
+        new = list(set().union(*words).difference(self.at))
+        start, end = len(self.at), len(self.at) + len(new)
+        while end > len(self.rows):
             self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
-        self.rows[at] = self.row_of(word)
-        return at
-
-    def numbers(self, text: str | None) -> np.ndarray:
-        """The number of each word of the text, A-Z lower-cased."""
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        words = words_of(text)
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        if new:
+            self.rows[start:end] = self.rows_of(new)
+            self.at.update(zip(new, range(start, end)))
+        return [np.fromiter(map(self.at.__getitem__, own), np.int64, len(own)) for own in words]
