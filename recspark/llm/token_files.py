@@ -25,9 +25,9 @@ from recspark.llm.tables import shared_if_small
 from recspark.session import scratch_path
 
 #: Ids in one block, and ids after which a chunk ends with its document.
-BLOCK_IDS, CHUNK_IDS = 1 << 16, 1 << 18
+BLOCK_IDS, CHUNK_IDS = 1 << 15, 1 << 16
 #: Segments of text whose ids a task remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 #: Marks that a byte-level tokenizer always parts from the letters before them.
 MARKS = ".,;:!?"
 
@@ -168,7 +168,9 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0,
     ranges = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     (rows.repartitionByRange(ranges, "doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(_chunker(tokenizer, end_id, unit), CHUNKS).write.parquet(path))
+     .mapInArrow(_chunker(tokenizer, end_id, unit), CHUNKS)
+     # The planes are compressed already, and small row groups keep little in memory.
+     .write.option("compression", "none").option("parquet.block.size", 16 << 20).parquet(path))
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
