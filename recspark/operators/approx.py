@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recspark.functions.times import utc_day
-from recspark.operators.votes import top_voted
 
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10000
@@ -43,20 +42,14 @@ def approx_daily_active_users(ratings: DataFrame, rsd: float = DISTINCT_RSD) ->
 def approx_top_voted(ratings: DataFrame, n: int = 50, capacity: int = TOP_K_CAPACITY) -> DataFrame:
     """`rank, movie_id, n_votes_est`: the most-rated movies from a frequent-items sketch.
 
-    One pass builds the sketch and a distinct-movie estimate.  The sketch
-    only reports movies it can vouch for, so when it returns fewer than n
-    while more movies were rated (possible once distinct movies far exceed
-    the capacity), the exact count is used instead.  Only the at most n
-    reported movies reach the driver.
+    One pass builds the sketch.  It only reports movies it can vouch for, so
+    the list may hold fewer than n once distinct movies far exceed the
+    capacity.  Only the at most n reported movies reach the driver.
     """
     spark = ratings.sparkSession
     row = ratings.agg(
-        F.expr(f"approx_top_k(movie_id, {int(n)}, {int(capacity)})").alias("top"),
-        F.approx_count_distinct("movie_id", DISTINCT_RSD).alias("n_movies")).first()
+        F.expr(f"approx_top_k(movie_id, {int(n)}, {int(capacity)})").alias("top")).first()
     top = row["top"] or []
-    if len(top) < min(n, row["n_movies"] or 0):
-        exact = top_voted(ratings, n)
-        return exact.select("rank", "movie_id", F.col("n_votes").alias("n_votes_est"))
     items = sorted(((int(t["item"]), int(t["count"])) for t in top), key=lambda x: (-x[1], x[0]))
     rows = [(i + 1, m, c) for i, (m, c) in enumerate(items[:n])]
     return spark.createDataFrame(rows, "rank int, movie_id int, n_votes_est bigint")

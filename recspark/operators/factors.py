@@ -8,7 +8,6 @@ double, so scoring stays in generated code and never leaves the JVM.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,13 +19,11 @@ from pyspark.sql import types as T
 from recspark.functions.vectors import dot
 from recspark.session import ensure_checkpoint_dir
 
-# Training rows per ALS block when the block count is derived from the data.
-ROWS_PER_BLOCK = 250_000
-
-# Hyperparameters of the two model presets: rank, iterations, regularisation.
+# Hyperparameters of the two model presets: rank, iterations, regularisation, and
+# the number of blocks that users and movies are each dealt into.
 PRESETS = {
-    "default": {"rank": 8, "max_iter": 20, "reg": 0.5},
-    "alternate": {"rank": 12, "max_iter": 10, "reg": 0.1},
+    "default": {"rank": 8, "max_iter": 20, "reg": 0.5, "blocks": 4},
+    "alternate": {"rank": 12, "max_iter": 10, "reg": 0.1, "blocks": 20},
 }
 
 
@@ -128,24 +125,20 @@ def mean_rating(rows: DataFrame) -> float | None:
 
 
 def train_als(train: DataFrame, rank: int = 8, max_iter: int = 20, reg: float = 0.5,
-              seed: int = 42, blocks: int | None = None) -> FactorModel:
+              seed: int = 42, blocks: int = 4) -> FactorModel:
     """Explicit-feedback ALS with count-scaled regularisation and no bias terms.
 
     Repeated (user, movie) rows are separate observations.  Factors are
-    exchanged block-to-block by the library, so ``blocks`` should grow with
-    the data: by default one block per ROWS_PER_BLOCK training rows, up to
-    the cluster's default parallelism (pass ``train`` persisted, since it
-    is counted first).  Iterations are checkpointed to the shared
-    checkpoint folder so a lost executor never replays the whole
-    factorisation.
+    exchanged block to block.  The start values depend on ``blocks``, so the
+    same seed and blocks give the same model on any cluster; raise it with the
+    data, so that one block's ratings fit in a task.  Iterations are
+    checkpointed to the shared checkpoint folder so a lost executor never
+    replays the whole factorisation.
     """
     from pyspark.ml.recommendation import ALS
 
     spark = train.sparkSession
     ensure_checkpoint_dir(spark)
-    if not blocks:
-        n_rows = train.count()
-        blocks = max(1, min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_BLOCK)))
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed,
               userCol="user_id", itemCol="movie_id", ratingCol="rating",
               implicitPrefs=False, nonnegative=False, coldStartStrategy="drop",

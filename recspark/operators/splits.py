@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recspark.session import ensure_checkpoint_dir
+
 SPLITS = ("train", "validation", "test")
 
 
@@ -94,10 +95,15 @@ def votes_by_split(labelled: DataFrame) -> DataFrame:
     return labelled.groupBy("movie_id", "split").agg(F.count(F.lit(1)).alias("n_votes"))
 
 
-def materialize(df: DataFrame, partitions: int | None = None, key: str | None = None,
-                level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:
-    """Rebalance a frame (optionally by a key) and keep it for reuse."""
+def materialize(df: DataFrame, partitions: int | None = None, key: str | None = None) -> DataFrame:
+    """Rebalance a frame (optionally by a key) and keep it for reuse.
+
+    The rows are checkpointed to the shared folder rather than cached: they survive a
+    lost executor, no later query can read them by mistake, and Spark removes the files
+    once nothing refers to them.
+    """
     if partitions or key:
         args = ([partitions] if partitions else []) + ([key] if key else [])
         df = df.repartition(*args)
-    return df.persist(level)
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

@@ -7,10 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from recspark.operators import catalog as ops
 from recspark.plans import inputs
 from recspark.plans.reference_sql import CATALOG_CTE, OFFER_CTE, VALID_RATINGS_CTE, with_ctes
+from recspark.session import scratch_path
 from recspark.sources import catalog as catalog_source
 
 
-def parse_movie_lines(spark: SparkSession, base: str) -> DataFrame:
+def parse_movie_lines(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Valid catalogue rows; bad lines are set aside in ``out/bad_lines``.
+
+    ``out`` is a fresh shared folder unless given.
+    """
+    bad_movie_lines(spark, base).write.parquet(f"{out or scratch_path(spark, 'parsed_movies')}/bad_lines")
     return inputs.catalog_rows(spark, base)
 
 

@@ -18,12 +18,12 @@ from recspark.operators.splits import split_ratings
 from recspark.sources import answers as answer_source
 from recspark.sources.catalog import parse_movie_lines
 from recspark.sources.ratings import classify_rating_lines, parse_rating_lines
-from recspark.sources.tables import read_spread, read_table
+from recspark.sources.tables import read_table
 
 
 def rating_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Raw rating lines, spread over the cluster's cores for parsing."""
-    return read_spread(spark, base, "rating_lines", "line")
+    """Raw rating lines with the file they arrived in."""
+    return read_table(spark, base, "rating_lines")
 
 
 def movie_lines(spark: SparkSession, base: str) -> DataFrame:

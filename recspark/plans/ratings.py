@@ -10,12 +10,20 @@ from recspark.operators.catalog import attach_titles, orphan_rated_movies as orp
 from recspark.plans import inputs
 from recspark.plans.reference_sql import CATALOG_CTE, OFFER_CTE, VALID_RATINGS_CTE, with_ctes
 from recspark.functions.sampling import keep_fraction
+from recspark.session import scratch_path
 from recspark.sources import answers as answer_source
 from recspark.sources import ratings as rating_source
 
 
-def parse_rating_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Valid rating rows with the file they came from."""
+def parse_rating_lines(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Valid rating rows with the file they came from.
+
+    Bad lines are set aside with their file in ``out/bad_lines`` and the numbers of good
+    and bad lines in ``out/counts``; ``out`` is a fresh shared folder unless given.
+    """
+    out = out or scratch_path(spark, "parsed_ratings")
+    bad_rating_lines(spark, base).write.parquet(f"{out}/bad_lines")
+    rating_parse_counts(spark, base).write.parquet(f"{out}/counts")
     return inputs.ratings_with_file(spark, base)
 
 
@@ -67,13 +75,13 @@ def split_sizes(spark: SparkSession, base: str) -> DataFrame:
 
     Per-movie row counts by split answer both questions: their totals are
     the split sizes, and their row counts rank the movies offered to new
-    users (whose usable answers are then added to every split).  Both
-    branches read the same aggregation exchange, which Spark runs once.
+    users (whose usable answers are then added to every split).  The counts
+    are materialized, so both branches read them and not the log.
     """
     labelled = inputs.labelled(spark, base)
-    per_movie = labelled.groupBy("movie_id").agg(
+    per_movie = splits.materialize(labelled.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n_votes"),
-        *[F.count_if(F.col("split") == s).alias(s) for s in splits.SPLITS])
+        *[F.count_if(F.col("split") == s).alias(s) for s in splits.SPLITS]))
     top = votes.rank_top(per_movie.select("movie_id", "n_votes"), 50,
                          [F.desc("n_votes"), F.asc("movie_id")])
     offered = top.where(keep_fraction("movie_id", 0.2, 42)).select("movie_id")
@@ -156,7 +164,7 @@ def mean_baseline_rmse(spark: SparkSession, base: str) -> DataFrame:
         F.count_if(is_val).alias("n_scored"))
     m = F.col("train_mean")
     mse = F.col("v_sq") - 2 * m * F.col("v_mean") + m * m
-    return sums.select("train_mean", F.sqrt(F.greatest(mse, F.lit(0.0))).alias("rmse"), "n_scored")
+    return sums.select("train_mean", F.when(mse.isNotNull(), F.sqrt(F.greatest(mse, F.lit(0.0)))).alias("rmse"), "n_scored")
 
 
 # Reference SQL (DuckDB) for the jobs above whose result is exact.

@@ -110,7 +110,7 @@ def recommendation_coverage_fixed(spark: SparkSession, base: str, k: int = 50) -
     folded = parts.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c)
                          for c in ("n_candidates", "n_recommended", "n_users")])
     return folded.select("n_candidates", "n_recommended",
-                         (F.col("n_recommended") / F.col("n_candidates")).alias("coverage"), "n_users")
+                         F.try_divide("n_recommended", "n_candidates").alias("coverage"), "n_users")
 
 
 def als_user_half_step(spark: SparkSession, base: str) -> DataFrame:

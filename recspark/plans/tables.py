@@ -9,26 +9,24 @@ moment leaves either the old state or the new one:
   restart finds batch N unrecorded, recomputes it from the same pending
   files and overwrites its folders; readers only see recorded batches.
 * the catalogue and the latest-rating table are rewritten as
-  `version=N+1`; readers take the greatest version.  Both merges are
+  `version=N+1`, recorded once complete; readers take the last recorded version.  Both merges are
   order-free aggregates, so replaying a batch changes nothing.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recspark.operators.catalog import unique_titles
 from recspark.operators.quality import latest_ratings
-from recspark.operators.splits import split_ratings
+from recspark.operators.splits import materialize, split_ratings
 from recspark.plans import inputs
 from recspark.plans.reference_sql import VALID_RATINGS_CTE, with_ctes
 from recspark.session import scratch_path
 from recspark.sources.catalog import classify_movie_lines
-from recspark.sources.ratings import classify_rating_lines
+from recspark.sources.ratings import classify_rating_lines, parse_rating_lines
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -38,19 +36,21 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _max_partition(df: DataFrame, column: str) -> int | None:
-    """Greatest ``column=N`` value among the data files, read off the file listing (no scan)."""
-    found = [int(m.group(1)) for f in df.inputFiles()
-             for m in [re.search(rf"/{column}=(\d+)/", f)] if m]
-    return max(found) if found else None
+def _recorded(spark: SparkSession, path: str) -> int:
+    """The last number recorded as fully written to ``path``, -1 for none."""
+    log = _read(spark, f"{path}_recorded")
+    top = None if log is None else log.agg(F.max("number")).first()[0]
+    return -1 if top is None else top
+
+
+def _record(spark: SparkSession, path: str, number: int) -> None:
+    """Record that folder ``number`` of ``path`` is complete; only then do readers see it."""
+    spark.range(number, number + 1).toDF("number").coalesce(1).write.mode("append").parquet(f"{path}_recorded")
 
 
 def _latest_version(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
-    df = _read(spark, path)
-    top = None if df is None else _max_partition(df, "version")
-    if top is None:
-        return None, -1
-    return df.where(F.col("version") == top).drop("version"), top
+    top = _recorded(spark, path)
+    return (None if top < 0 else spark.read.parquet(f"{path}/version={top}")), top
 
 
 # ---------------------------------------------------------------- ingest
@@ -128,6 +128,7 @@ def upsert_catalog(spark: SparkSession, lines: DataFrame, store: str) -> DataFra
      .write.mode("overwrite").parquet(f"{store}/catalog/version={nxt}"))
     (rows.where(~F.col("valid")).select("line").write.mode("overwrite")
      .parquet(f"{store}/bad_lines/version={nxt}"))
+    _record(spark, f"{store}/catalog", nxt)
     return _latest_version(spark, f"{store}/catalog")[0]
 
 
@@ -151,30 +152,32 @@ def merge_ratings_batch(spark: SparkSession, rows: DataFrame, store: str) -> Dat
     the two writes is repaired by the replay.
     """
     batch = rows.select("user_id", "movie_id", "rating", "ts").distinct()
-    versions = _read(spark, f"{store}/versions")
-    last = None if versions is None else _max_partition(versions, "part")
-    part = 0 if last is None else last + 1
+    batch = materialize(batch)
+    part = _recorded(spark, f"{store}/versions") + 1
+    versions = spark.read.parquet(f"{store}/versions").where(F.col("part") < part) if part else None
     new = batch if versions is None else batch.join(
         versions.drop("part"), ["user_id", "movie_id", "rating", "ts"], "left_anti")
     new.write.mode("overwrite").parquet(f"{store}/versions/part={part}")
-    versions = spark.read.parquet(f"{store}/versions").drop("part")
+    _record(spark, f"{store}/versions", part)
+    versions = spark.read.parquet(f"{store}/versions").where(F.col("part") <= part).drop("part")
     touched = batch.select("user_id", "movie_id").distinct()
     fresh = latest_ratings(versions.join(touched, ["user_id", "movie_id"], "left_semi"))
     current, c_ver = _latest_version(spark, f"{store}/latest")
     merged = fresh if current is None else (
         current.join(touched, ["user_id", "movie_id"], "left_anti").unionByName(fresh))
     merged.write.mode("overwrite").parquet(f"{store}/latest/version={c_ver + 1}")
+    _record(spark, f"{store}/latest", c_ver + 1)
     return _latest_version(spark, f"{store}/latest")[0]
 
 
 def merge_latest_ratings(spark: SparkSession, base: str, n_batches: int = 3) -> DataFrame:
     """Upsert the rating files batch by batch (files grouped by a hash), then replay one."""
     store = scratch_path(spark, "latest_store")
-    rows = inputs.ratings_with_file(spark, base)
+    lines = inputs.rating_lines(spark, base)
     group = F.pmod(F.xxhash64("file"), F.lit(n_batches))
     result = None
     for b in list(range(n_batches)) + [0]:
-        result = merge_ratings_batch(spark, rows.where(group == b), store)
+        result = merge_ratings_batch(spark, parse_rating_lines(lines.where(group == b)), store)
     return result.select("user_id", "movie_id", "rating", "ts", "n_versions")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from recspark.operators import factors, recommend
 from recspark.operators.catalog import attach_titles
 from recspark.operators.onboarding import onboarding_movies
-from recspark.operators.splits import add_personal
+from recspark.operators.splits import add_personal, materialize
 from recspark.plans import inputs
 from recspark.sources.answers import personal_ratings
 
@@ -20,18 +20,18 @@ from recspark.sources.answers import personal_ratings
 class Prepared:
     """Parsed ratings, personal ratings and training rows, each computed once.
 
-    The labelled ratings and the training rows are persisted because every
+    The labelled ratings and the training rows are materialized because every
     trained job reads them several times (offer, training, evaluation).
     """
 
     def __init__(self, spark: SparkSession, base: str):
-        self.labelled = inputs.labelled(spark, base).persist()
+        self.labelled = materialize(inputs.labelled(spark, base))
         self.catalog = inputs.catalog(spark, base)
         offered = onboarding_movies(self.labelled, self.catalog)
         self.personal = personal_ratings(inputs.answers(spark, base), offered)
-        self.train = (add_personal(self.labelled, self.personal, "all")
-                      .where(F.col("split") == "train")
-                      .select("user_id", "movie_id", "rating").persist())
+        self.train = materialize(add_personal(self.labelled, self.personal, "all")
+                                 .where(F.col("split") == "train")
+                                 .select("user_id", "movie_id", "rating"))
 
     def heldout(self, split: str) -> DataFrame:
         return self.labelled.where(F.col("split") == split)
@@ -44,12 +44,12 @@ def training_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def fit(prep: Prepared, preset: str = "default", blocks: int | None = None) -> factors.FactorModel:
     p = factors.PRESETS[preset]
-    return factors.train_als(prep.train, p["rank"], p["max_iter"], p["reg"], seed=42, blocks=blocks)
+    return factors.train_als(prep.train, p["rank"], p["max_iter"], p["reg"], seed=42, blocks=blocks or p["blocks"])
 
 
 def train_preset(spark: SparkSession, base: str, preset: str = "default",
                  blocks: int | None = None) -> tuple[factors.FactorModel, DataFrame]:
-    """Train one preset; returns the model and its (persisted) training rows."""
+    """Train one preset; returns the model and its training rows."""
     prep = Prepared(spark, base)
     return fit(prep, preset, blocks), prep.train
 
@@ -92,6 +92,11 @@ def recommend_new_users_trained(spark: SparkSession, base: str, k: int = 50,
     return attach_titles(recs, prep.catalog).select("user_id", "rank", "movie_id", "title", "prediction")
 
 
+def recommend_new_users_alternate(spark: SparkSession, base: str) -> DataFrame:
+    """Each new user's 50 best unrated movies under the alternate preset."""
+    return recommend_new_users_trained(spark, base, preset="alternate")
+
+
 def recommend_all_users_trained(spark: SparkSession, base: str, k: int = 50) -> DataFrame:
     prep = Prepared(spark, base)
     model = fit(prep, "default")

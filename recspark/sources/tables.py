@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 # Schemas of the input tables.  Declaring them skips reading Parquet footers
@@ -26,43 +25,3 @@ def _reader(spark: SparkSession, name: str):
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read ``<base>/<name>.parquet``; filters and projections reach the scan."""
     return _reader(spark, name).parquet(f"{base.rstrip('/')}/{name}.parquet")
-
-
-_SCAN_PARTITIONS: dict[str, int] = {}
-
-
-def scan_partitions(df: DataFrame, path: str) -> int:
-    """Partitions of a file scan, remembered per path (planning a scan is not free)."""
-    if path not in _SCAN_PARTITIONS:
-        _SCAN_PARTITIONS[path] = df.rdd.getNumPartitions()
-    return _SCAN_PARTITIONS[path]
-
-
-def read_spread(spark: SparkSession, base: str, name: str, key: str) -> DataFrame:
-    """read_table, hash-spread over the cores when the scan yields too few partitions.
-
-    A file written as a single row group is read by one task, and parsing
-    it would then run on one core.  Large inputs already scan as many
-    partitions as they have row groups and are returned unchanged.
-    """
-    path = f"{base.rstrip('/')}/{name}.parquet"
-    df = _reader(spark, name).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if scan_partitions(df, path) < cores:
-        return df.repartition(cores, F.xxhash64(key))
-    return df
-
-
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-spread a scan that yields fewer partitions than the cluster has cores.
-
-    A file written as a single row group is read by one task; parsing it
-    then runs on one core.  Large inputs already scan as many partitions as
-    they have row groups, and are returned unchanged.  Hashing ``key`` is
-    deterministic on retry and, unlike round-robin, needs no sort; other
-    columns stay prunable when a job does not use them.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, F.xxhash64(key))
-    return df

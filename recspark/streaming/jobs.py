@@ -71,34 +71,33 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
 # ------------------------------------------------------------ dedup ingest
 
 DEDUP_KEY = ["user_id", "movie_id", "rating", "ts"]
+# Length of the periods that deduplicated ratings are stored by.
+PERIOD_SECONDS = 30 * SECONDS_PER_DAY
 
 
 def start_dedup(lines: DataFrame, out: str, checkpoint: str,
                 available_now: bool = True) -> StreamingQuery:
     """Append each distinct parsed rating once, however late its repeat arrives.
 
-    A streaming aggregation keeps, per rating, the least file it was seen
-    in (state store, no time limit) and reports the ratings touched by each
-    batch.  Files arrive in name order, so a touched rating is new exactly
-    when its least file lies past the greatest file already emitted; that
-    mark is recorded per batch in `progress/batch_id=N`, and new ratings
-    go to `ratings/batch_id=N`.  A replayed batch rewrites both folders.
+    A streaming aggregation keeps, per rating, the least file it was seen in so far
+    (state store, no time limit) and reports the ratings touched by each batch.  Those
+    that no earlier batch has written are new and go to `ratings/batch_id=N`, whatever
+    the order in which files arrive.  Repeats share their ``ts``, so the output is
+    partitioned by month-long periods of it and only those touched are read.  A replayed
+    batch looks at earlier batches alone and rewrites its own folder.
     """
     firsts = _valid(lines).groupBy(*DEDUP_KEY).agg(F.min("file").alias("first_file"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        touched = batch.persist()
-        progress = _read(spark, f"{out}/progress")
-        mark = None
-        if progress is not None:
-            mark = progress.where(F.col("batch_id") < batch_id).agg(F.max("last_file")).first()[0]
-        new = touched if mark is None else touched.where(F.col("first_file") > F.lit(mark))
-        new.write.mode("overwrite").parquet(f"{out}/ratings/batch_id={batch_id}")
-        top = touched.agg(F.max("first_file")).first()[0]
-        last = max([v for v in (mark, top) if v is not None], default=None)
-        (spark.createDataFrame([(last,)], "last_file string").write.mode("overwrite")
-         .parquet(f"{out}/progress/batch_id={batch_id}"))
+        touched = batch.withColumn("period", F.floor(F.col("ts") / PERIOD_SECONDS)).persist()
+        written = _read(batch.sparkSession, f"{out}/ratings") if batch_id else None
+        if written is not None:
+            low, high = touched.agg(F.min("period"), F.max("period")).first()
+            seen = written.where((F.col("batch_id") < batch_id) & F.col("period").between(low, high))
+            new = touched.join(seen.select(*DEDUP_KEY), DEDUP_KEY, "left_anti")
+        else:
+            new = touched
+        new.write.mode("overwrite").partitionBy("period").parquet(f"{out}/ratings/batch_id={batch_id}")
         touched.unpersist()
 
     writer = firsts.writeStream.outputMode("update").foreachBatch(write)

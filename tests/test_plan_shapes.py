@@ -39,18 +39,10 @@ def _final_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_split_sizes_reads_the_log_through_one_exchange(spark):
-    # Adaptive execution may show a finished, reused stage under another name,
-    # so look at the static physical plan, where exchange reuse is decided up front.
-    # Frames cached by other tests would be read instead of the log; start clean.
-    spark.catalog.clearCache()
-    previous = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        plan = _plan(ratings.split_sizes(spark, data_dir("sf0.01")))
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", previous)
-    assert "ReusedExchange" in plan
+def test_split_sizes_reads_the_log_once(spark):
+    # The one read counts rows per movie; what is left to run reads these counts alone.
+    plan = _plan(ratings.split_sizes(spark, data_dir("sf0.01")))
+    assert "answers.parquet" in plan and "rating_lines" not in plan
 
 
 def test_candidate_pairs_are_built_next_to_the_users(spark):

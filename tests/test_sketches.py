@@ -73,9 +73,11 @@ def test_user_activity_percentiles(spark, base):
         assert _position_ok(v, counts, q, tol)
 
 
-def test_top_voted_falls_back_when_the_sketch_overflows(spark):
+def test_an_overflowing_sketch_reports_only_what_it_vouches_for(spark):
     from recspark.operators.approx import approx_top_voted as sketch_top
     ratings = inputs.ratings(spark, data_dir("sf0.01"))
-    small = sketch_top(ratings, 50, capacity=64).orderBy("rank").collect()
-    exact = votes.top_voted(ratings, 50).orderBy("rank").collect()
-    assert [(r.movie_id, r.n_votes_est) for r in small] == [(r.movie_id, r.n_votes) for r in exact]
+    small = sketch_top(ratings, 50, capacity=64).collect()
+    true = {r.movie_id: r.n_votes for r in votes.movie_votes(ratings).collect()}
+    slack = 3.5 / 64 * sum(true.values())
+    assert len(small) <= 50
+    assert all(abs(r.n_votes_est - true[r.movie_id]) <= slack for r in small)

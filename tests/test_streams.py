@@ -67,6 +67,18 @@ def test_dedup_keeps_the_first_delivery(spark):
                     (2, 10, 4.0, 100, "ratings/a2.dat")]
 
 
+def test_dedup_takes_new_ratings_from_late_and_split_files(spark):
+    root = tempfile.mkdtemp(prefix="recspark-dedup-")
+    # Rating lines made up for the test: b1 arrives first, then a1, then more of b1.
+    deliveries = [("ratings/b1.dat", ["1::10::4::100"]), ("ratings/a1.dat", ["2::10::4::100", "1::10::4::100"]),
+                  ("ratings/b1.dat", ["3::10::4::100"])]
+    for n, (file, lines) in enumerate(deliveries):
+        _land(spark, f"{root}/landing", f"f{n}", lines, file)
+        stream = rating_line_stream(spark, f"{root}/landing/*", max_files_per_trigger=1)
+        jobs.start_dedup(stream, f"{root}/out", f"{root}/ckpt").awaitTermination()
+    assert sorted(r.user_id for r in jobs.read_deduplicated(spark, f"{root}/out").collect()) == [1, 2, 3]
+
+
 def test_raw_text_files_keep_their_relative_path(spark):
     root = tempfile.mkdtemp(prefix="recspark-text-stream-")
     landing = f"{root}/landing"

@@ -58,3 +58,13 @@ def test_latest_ratings_merge_is_replayable(spark):
     for b in (3, 1, 1, 0, 2, 3):
         got = tables.merge_ratings_batch(spark, rows.where(group == b), store)
     assert _bag(got) == _bag(latest_ratings(rows))
+
+
+def test_a_half_written_version_is_not_read(spark):
+    store = tempfile.mkdtemp(prefix="recspark-catalog-")
+    # Catalogue lines made up for the test.
+    lines = spark.createDataFrame([(f"{i}::Film {i}::X",) for i in range(40)], "line string")
+    tables.upsert_catalog(spark, lines, store)
+    spark.createDataFrame([(1, "Torn")], "movie_id int, title string").write.parquet(f"{store}/catalog/version=1")
+    more = spark.createDataFrame([("99::New::X",)], "line string")
+    assert tables.upsert_catalog(spark, more, store).count() == 41
