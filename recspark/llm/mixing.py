@@ -75,7 +75,8 @@ def mix_to_targets(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), cap:
     Every document gets the whole part of its source's rate.  The fraction is rounded
     by the document's hash, and a few corrections then add or remove the copy whose
     size is nearest to what the source still misses, so that sources come near their
-    targets.  The choice depends on the rows alone, so reruns agree.  Null or empty
+    targets.  A document larger than its source's target can keep the source off it, as
+    only whole copies are taken.  The choice depends on the rows alone, so reruns agree.  Null or empty
     texts have size 0 and one copy; a null source is a source of its own, the last.
     Equal rows are chosen together, but for corrections.
     """
