@@ -28,6 +28,8 @@ from recspark.session import scratch_path
 BLOCK_IDS, CHUNK_IDS = 1 << 15, 1 << 16
 #: Segments of text whose ids a task remembers.
 REMEMBERED = 1_000_000
+#: Rows handed to Python at once while texts are encoded, so that a batch of long texts stays small.
+BATCH_ROWS = "500"
 #: Marks that a byte-level tokenizer always parts from the letters before them.
 MARKS = ".,;:!?"
 
@@ -165,12 +167,18 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0,
     half as many ranges as shuffle partitions: a task encodes each word once, so fewer and
     larger ones encode less.
     """
-    ranges = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2)
+    conf = docs.sparkSession.conf
+    ranges = max(1, int(conf.get("spark.sql.shuffle.partitions")) // 2)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    (rows.repartitionByRange(ranges, "doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(_chunker(tokenizer, end_id, unit), CHUNKS)
-     # The planes are compressed already, and small row groups keep little in memory.
-     .write.option("compression", "none").option("parquet.block.size", 16 << 20).parquet(path))
+    chunks = (rows.repartitionByRange(ranges, "doc_id").sortWithinPartitions("doc_id")
+              .mapInArrow(_chunker(tokenizer, end_id, unit), CHUNKS))
+    before = conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    try:
+        # The planes are compressed already, and small row groups keep little in memory.
+        chunks.write.option("compression", "none").option("parquet.block.size", 16 << 20).parquet(path)
+    finally:
+        conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
