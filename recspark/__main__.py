@@ -4,7 +4,9 @@
     spark-submit --py-files recspark.zip -m recspark top_voted_titles /data/in /data/out/top
 
 JOB is the name of any ``(spark, base)`` job in ``recspark.plans``; the
-result is written to OUT as Parquet (overwriting OUT).
+result is written to OUT as Parquet (overwriting OUT).  To start from plain
+text files, name them with --ratings, --movies or --text: they are first
+stored in BASE as the tables that jobs read.
 """
 
 from __future__ import annotations
@@ -37,6 +39,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("base", nargs="?", help="folder holding <table>.parquet inputs")
     parser.add_argument("out", nargs="?", help="where to write the result as Parquet")
     parser.add_argument("--partitions", type=int, default=None, help="spark.sql.shuffle.partitions")
+    parser.add_argument("--ratings", help="text files of rating lines to store in BASE first")
+    parser.add_argument("--movies", help="text files of catalogue lines to store in BASE first")
+    parser.add_argument("--text", help="other text files to store in BASE first")
+    parser.add_argument("--encoding", default="UTF-8", help="encoding of these text files")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     registry = jobs()
@@ -46,8 +52,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in registry or not args.base or not args.out:
         parser.error(f"need a known JOB, BASE and OUT (see --list); got {args.job!r}")
     from recspark.session import build_session
+    from recspark.sources.tables import store_text_files
 
     spark = build_session(shuffle_partitions=args.partitions)
+    store_text_files(spark, args.base, args.ratings, args.movies, args.text, args.encoding)
     registry[args.job](spark, args.base).write.mode("overwrite").parquet(args.out)
     return 0
 

@@ -176,21 +176,19 @@ def rated_sets(ratings: DataFrame) -> DataFrame:
             .groupBy("user_id").agg(F.collect_list("movie_id").alias("rated")))
 
 
-def candidate_pairs(users: DataFrame, catalog: DataFrame, max_broadcast: int = DEFAULT_MAX_BLOCK) -> DataFrame:
-    """`user_id, movie_id` for every catalogue movie a user has not rated.
-
-    The result is by definition users x catalogue minus rated pairs.  The
-    catalogue side is counted and broadcast when it holds at most
-    ``max_broadcast`` movies (it grows only with the number of movies); each
-    user's excluded set rides on the user row, so the product rows are
-    produced where they are consumed and never shuffled.
+def unrated(users: DataFrame, movies: DataFrame) -> DataFrame:
+    """Every user beside every movie that is not in the user's ``rated`` list.
+
+    The result is by definition users x movies minus rated pairs.  Columns of
+    both sides are carried along, so nothing needs to be joined to the pairs
+    afterwards; Spark broadcasts a side only if its estimated size allows it.
     """
-    movies = catalog.select(F.col("movie_id").cast("int").alias("cand_id"))
-    if movies.count() <= max_broadcast:
-        movies = F.broadcast(movies)
-    pairs = users.select("user_id", "rated").join(
-        movies, ~F.array_contains(F.col("rated"), F.col("cand_id")), "inner")
-    return pairs.select("user_id", F.col("cand_id").alias("movie_id"))
+    return users.join(movies, ~F.array_contains("rated", F.col("movie_id"))).drop("rated")
+
+
+def candidate_pairs(users: DataFrame, catalog: DataFrame) -> DataFrame:
+    """`user_id, movie_id` for every catalogue movie a user has not rated."""
+    return unrated(users.select("user_id", "rated"), catalog.select(F.col("movie_id").cast("int")))
 
 
 def exclude_rated(pairs: DataFrame, rated: DataFrame) -> DataFrame:
@@ -198,12 +196,14 @@ def exclude_rated(pairs: DataFrame, rated: DataFrame) -> DataFrame:
     return pairs.join(rated.select("user_id", "movie_id").distinct(), ["user_id", "movie_id"], "left_anti")
 
 
-def score_pairs(pairs: DataFrame, users: DataFrame, movies: DataFrame, rank: int) -> DataFrame:
-    """Add `prediction` (dot product in double) to pairs with both vectors."""
-    u = users.select("user_id", F.col("features").alias("uf"))
-    m = movies.select("movie_id", F.col("features").alias("mf"))
-    return (pairs.join(u, "user_id").join(m, "movie_id")
-            .select("user_id", "movie_id", dot("uf", "mf", rank).alias("prediction")))
+def score_unrated(users: DataFrame, movies: DataFrame, rank: int) -> DataFrame:
+    """`user_id, movie_id, prediction` (dot product in double) of every unrated pair.
+
+    ``users``: `user_id, rated, features`; ``movies``: `movie_id, features`.
+    """
+    pairs = unrated(users.select("user_id", "rated", F.col("features").alias("uf")),
+                    movies.select("movie_id", F.col("features").alias("mf")))
+    return pairs.select("user_id", "movie_id", dot("uf", "mf", rank).alias("prediction"))
 
 
 def recommend(model, users: DataFrame, catalog: DataFrame, rated: DataFrame, k: int = 50) -> DataFrame:

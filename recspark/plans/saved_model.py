@@ -59,9 +59,8 @@ def validation_rmse_reference_join(spark: SparkSession, base: str) -> DataFrame:
 
 def new_user_predictions_fixed(spark: SparkSession, base: str) -> DataFrame:
     model = saved_model(spark, base)
-    pairs = recommend.candidate_pairs(new_user_rated(spark, base), inputs.catalog(spark, base))
-    return recommend.score_pairs(pairs, model.user_vectors("features"),
-                                 model.movie_vectors("features"), model.rank)
+    users = new_user_rated(spark, base).join(model.user_vectors("features"), "user_id")
+    return recommend.score_unrated(users, catalog_vectors(inputs.catalog(spark, base), model), model.rank)
 
 
 def recommend_fixed(spark: SparkSession, base: str, k: int = 50) -> DataFrame:

@@ -14,6 +14,7 @@ from recspark.operators.catalog import attach_titles
 from recspark.operators.onboarding import onboarding_movies
 from recspark.operators.splits import add_personal, materialize
 from recspark.plans import inputs
+from recspark.plans.saved_model import catalog_vectors
 from recspark.sources.answers import personal_ratings
 
 
@@ -78,17 +79,13 @@ def test_rmse_trained(spark: SparkSession, base: str) -> DataFrame:
     return _heldout(spark, base, "test")
 
 
-def _catalog_vectors(catalog: DataFrame, model: factors.FactorModel) -> DataFrame:
-    return model.movie_vectors("features").join(catalog.select("movie_id"), "movie_id")
-
-
 def recommend_new_users_trained(spark: SparkSession, base: str, k: int = 50,
                                 preset: str = "default") -> DataFrame:
     prep = Prepared(spark, base)
     model = fit(prep, preset)
     users = (prep.personal.groupBy("user_id").agg(F.collect_set("movie_id").alias("rated"))
              .join(model.user_vectors("features"), "user_id"))
-    recs = recommend.top_k_unrated(users, _catalog_vectors(prep.catalog, model), k, model.rank)
+    recs = recommend.top_k_unrated(users, catalog_vectors(prep.catalog, model), k, model.rank)
     return attach_titles(recs, prep.catalog).select("user_id", "rank", "movie_id", "title", "prediction")
 
 
@@ -101,7 +98,7 @@ def recommend_all_users_trained(spark: SparkSession, base: str, k: int = 50) ->
     prep = Prepared(spark, base)
     model = fit(prep, "default")
     users = recommend.rated_sets(prep.labelled).join(model.user_vectors("features"), "user_id")
-    return recommend.top_k_unrated(users, _catalog_vectors(prep.catalog, model), k, model.rank)
+    return recommend.top_k_unrated(users, catalog_vectors(prep.catalog, model), k, model.rank)
 
 
 def compare_presets(spark: SparkSession, base: str) -> DataFrame:

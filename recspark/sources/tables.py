@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from recspark.sources.lines import read_lines
 
 # Schemas of the input tables.  Declaring them skips reading Parquet footers
 # on the driver each time a job opens a table.
@@ -25,3 +27,23 @@ def _reader(spark: SparkSession, name: str):
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read ``<base>/<name>.parquet``; filters and projections reach the scan."""
     return _reader(spark, name).parquet(f"{base.rstrip('/')}/{name}.parquet")
+
+
+def store_text_files(spark: SparkSession, base: str, ratings: str | None = None, movies: str | None = None,
+                     text: str | None = None, encoding: str = "UTF-8") -> None:
+    """Store plain text files as the input tables that the jobs read from ``base``.
+
+    ``ratings`` and ``movies`` are files or folders of `::`-separated lines, ``text`` of any
+    lines.  A rating line keeps the name of its file, a text line the whole path; lines of text
+    are not numbered.  Fails if a table is there already.
+    """
+    def write(lines: DataFrame, name: str) -> None:
+        lines.write.parquet(f"{base.rstrip('/')}/{name}.parquet")
+
+    if ratings:
+        write(read_lines(spark, ratings, encoding, with_file=True)
+              .withColumn("file", F.substring_index("file", "/", -1)), "rating_lines")
+    if movies:
+        write(read_lines(spark, movies, encoding), "movie_lines")
+    if text:
+        write(read_lines(spark, text, encoding, with_file=True).withColumnRenamed("file", "path"), "text_lines")

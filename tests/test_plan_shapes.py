@@ -50,3 +50,9 @@ def test_candidate_pairs_are_built_next_to_the_users(spark):
 
     plan = _final_plan(answers.candidate_pairs(spark, data_dir("sf0.001")))
     assert "BroadcastNestedLoopJoin" in plan and "CartesianProduct" not in plan
+
+
+def test_vectors_are_attached_before_users_and_movies_are_paired(spark):
+    plan = saved_model.new_user_predictions_fixed(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert "array_contains" in joins[0] and not any("array_contains" in line for line in joins[1:])
