@@ -1,40 +1,31 @@
 """Per-user top-k over the catalogue without building the users x movies product.
 
-Users are spread over tasks by Spark together with each user's vector and
-the ids they already rated.  Movie vectors are bounded by the catalogue
-size, which is checked by fetching at most ``max_block + 1`` of them: up to
-``max_block`` movies form one broadcast block; a larger catalogue is cut
-into several blocks, each scored in its own pass, and the per-block winners
-are merged with a per-user window.  Inside
-a task a batch of users is scored against a block with one matrix product,
-rated movies are masked, and the best k are kept, ties broken by movie_id.
-The result is exact: every unrated candidate is scored.
+Users and movies are each packed into blocks of bounded size, one row per
+block.  Every block of users meets every block of movies: a task scores the
+pair with one matrix product, masks the movies a user rated and keeps the k
+best of each user.  A per-user window then merges the winners of all blocks,
+ties broken by movie_id.  Blocks stay inside Spark, which broadcasts the
+movies' only if they are small enough, and the same plan serves any number
+of users and movies.  The result is exact: every unrated candidate is scored.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from recspark.functions.vectors import dot
 from recspark.operators.votes import rank_top
 
-# Largest number of movie vectors broadcast to every task in one block.
-DEFAULT_MAX_BLOCK = 200_000
-# Scores held in memory at once inside a task (users x movies of one block).
-SCORES_PER_CHUNK = 4_000_000
+# Movies and users in one block, and rated movies listed in one block of users.
+MOVIES_PER_BLOCK, USERS_PER_BLOCK, RATED_PER_BLOCK = 4_096, 1_024, 1_000_000
 
-RECS_SCHEMA = T.StructType([
-    T.StructField("user_id", T.IntegerType()),
-    T.StructField("rank", T.IntegerType()),
-    T.StructField("movie_id", T.IntegerType()),
-    T.StructField("prediction", T.DoubleType()),
-])
+MOVIE_BLOCKS = "movie_ids array<int>, movie_vectors array<double>"
+USER_BLOCKS = "user_ids array<int>, user_vectors array<double>, n_rated array<int>, rated array<int>"
 
 
 def best_k(scores: np.ndarray, k: int) -> np.ndarray:
@@ -51,119 +42,73 @@ def best_k(scores: np.ndarray, k: int) -> np.ndarray:
     return finite[order][:k]
 
 
-def top_k_rows(scores: np.ndarray, k: int):
-    """best_k for every row of a chunk, as flat arrays (rows, cols, ranks from 1).
-
-    The per-row partition runs inside numpy; measured against a fully
-    vectorised form over the whole chunk, looping over rows was faster.
-    """
-    picks = [best_k(row, k) for row in scores]
-    lens = np.array([len(p) for p in picks], dtype=np.int64)
-    if not lens.sum():
-        empty = np.zeros(0, dtype=np.int64)
-        return empty, empty, empty
-    rows = np.repeat(np.arange(len(picks)), lens)
-    cols = np.concatenate(picks)
-    ranks = np.concatenate([np.arange(1, n + 1) for n in lens])
-    return rows, cols, ranks
-
-
-def _mask_rated(block: np.ndarray, ids: np.ndarray, rated) -> None:
-    """Set the scores of already-rated movies to -inf, for a whole chunk at once."""
-    lists = [np.asarray(r, dtype=np.int64) if r is not None else np.zeros(0, dtype=np.int64)
-             for r in rated]
-    lens = np.array([len(x) for x in lists])
-    if not lens.sum() or not len(ids):
-        return
-    wanted = np.concatenate(lists)
-    row_of = np.repeat(np.arange(len(lists)), lens)
-    pos = np.searchsorted(ids, wanted)
-    inside = pos < len(ids)
-    pos, row_of, wanted = pos[inside], row_of[inside], wanted[inside]
-    hit = ids[pos] == wanted
-    block[row_of[hit], pos[hit]] = -np.inf
-
-
-def _scorer(ids: np.ndarray, mat, k: int):
-    """mapInPandas function scoring batches of users against one movie block."""
-    n_movies = max(1, len(ids))
-
-    def score(batches):
-        vecs = mat.value if hasattr(mat, "value") else mat
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            users = pdf["user_id"].to_numpy()
-            feats = np.stack([np.asarray(f, dtype=float) for f in pdf["features"]])
-            rated = pdf["rated"].to_numpy()
-            step = max(1, SCORES_PER_CHUNK // n_movies)
-            for lo in range(0, len(users), step):
-                block = feats[lo:lo + step] @ vecs.T
-                _mask_rated(block, ids, rated[lo:lo + step])
-                rows, cols, ranks = top_k_rows(block, k)
-                if len(rows):
-                    yield pd.DataFrame({
-                        "user_id": users[lo + rows].astype("int32"),
-                        "rank": ranks.astype("int32"),
-                        "movie_id": ids[cols].astype("int32"),
-                        "prediction": block[rows, cols].astype(float),
-                    })
+def _flat(vectors: pd.Series, rank: int) -> np.ndarray:
+    return np.concatenate([np.asarray(v, dtype=float)[:rank] for v in vectors])
+
+
+def movie_blocks(movies: DataFrame, rank: int, max_block: int = MOVIES_PER_BLOCK) -> DataFrame:
+    """Rows of at most ``max_block`` movies with their vectors, ids ascending inside a row."""
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), max_block):
+                own = batch.iloc[at:at + max_block].sort_values("movie_id")
+                yield pd.DataFrame({"movie_ids": [own["movie_id"].to_numpy()], "movie_vectors": [_flat(own["features"], rank)]})
+
+    # Rebalancing joins small partitions, so that blocks are full.
+    return (movies.select(F.col("movie_id").cast("int"), "features").hint("rebalance", "movie_id")
+            .mapInPandas(pack, MOVIE_BLOCKS))
+
+
+def user_blocks(users: DataFrame, rank: int) -> DataFrame:
+    """Rows of users with their vectors and the movies each has rated, laid end to end."""
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            n_rated = batch["rated"].map(len)
+            block = np.arange(len(batch)) // USERS_PER_BLOCK + n_rated.cumsum() // RATED_PER_BLOCK
+            for _, own in batch.groupby(block.to_numpy()):
+                yield pd.DataFrame({
+                    "user_ids": [own["user_id"].to_numpy()], "user_vectors": [_flat(own["features"], rank)],
+                    "n_rated": [n_rated[own.index].to_numpy()], "rated": [np.concatenate(own["rated"].to_list())]})
+
+    rated = F.coalesce("rated", F.array().cast("array<int>")).alias("rated")
+    # A few bytes of users are much work, so a stated number keeps Spark from joining their partitions.
+    spread = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (users.select(F.col("user_id").cast("int"), "features", rated).repartition(spread, "user_id")
+            .mapInPandas(pack, USER_BLOCKS))
+
+
+def _score_blocks(k: int):
+    """mapInPandas function: each user's ``k`` best unrated movies of a pair of blocks."""
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for pair in batch.itertuples(index=False):
+                users = pair.user_vectors.reshape(len(pair.user_ids), -1)
+                movies = pair.movie_vectors.reshape(len(pair.movie_ids), -1)
+                scores = users @ movies.T
+                at = np.minimum(np.searchsorted(pair.movie_ids, pair.rated), len(pair.movie_ids) - 1)
+                hit = pair.movie_ids[at] == pair.rated
+                scores[np.repeat(np.arange(len(users)), pair.n_rated)[hit], at[hit]] = -np.inf
+                picks = [best_k(row, k) for row in scores]
+                rows, cols = np.repeat(np.arange(len(users)), [len(x) for x in picks]), np.concatenate(picks)
+                # Summed pair by pair, equal vectors score the same in whatever block they are.
+                yield pd.DataFrame({"user_id": pair.user_ids[rows], "movie_id": pair.movie_ids[cols],
+                                    "prediction": np.einsum("ij,ij->i", users[rows], movies[cols])})
 
     return score
 
 
-class MovieBlocks:
-    """Candidate movie vectors cut into broadcast blocks of at most ``max_block`` movies.
-
-    Build it once and reuse it for many batches of users (a stream, say).
-    """
-
-    def __init__(self, movies: DataFrame, rank: int, max_block: int = DEFAULT_MAX_BLOCK):
-        self.spark = movies.sparkSession
-        self.rank = rank
-        cand = movies.select(F.col("movie_id").cast("int"), "features")
-        # One bounded fetch doubles as the size check: at most max_block + 1 rows.
-        first = cand.limit(max_block + 1).toPandas()
-        if len(first) <= max_block:
-            self.n_blocks = 1
-            self.blocks = [self._block(first)]
-            return
-        self.n_blocks = max(2, math.ceil(cand.count() / max_block))
-        cand = cand.withColumn("block", F.pmod(F.hash("movie_id"), F.lit(self.n_blocks)))
-        self.blocks = [self._block(cand.where(F.col("block") == b).select("movie_id", "features").toPandas())
-                       for b in range(self.n_blocks)]
-
-    def _block(self, pdf: pd.DataFrame):
-        pdf = pdf.sort_values("movie_id", kind="stable")
-        ids = pdf["movie_id"].to_numpy(dtype="int64")
-        mat = (np.stack([np.asarray(f, dtype=float)[:self.rank] for f in pdf["features"]])
-               if len(pdf) else np.zeros((0, self.rank)))
-        return ids, self.spark.sparkContext.broadcast(mat)
-
-    def top_k(self, users: DataFrame, k: int = 50) -> DataFrame:
-        """`user_id, rank, movie_id, prediction` for users `(user_id, features, rated)`."""
-        user_rows = users.select(F.col("user_id").cast("int"), "features",
-                                 F.coalesce(F.col("rated"), F.array().cast("array<int>")).alias("rated"))
-        parts = [user_rows.mapInPandas(_scorer(ids, mat, k), RECS_SCHEMA) for ids, mat in self.blocks]
-        if len(parts) == 1:
-            return parts[0]
-        merged = parts[0]
-        for p in parts[1:]:
-            merged = merged.unionByName(p)
-        ranked = rank_top(merged.drop("rank"), k, [F.desc("prediction"), F.asc("movie_id")],
-                          by=["user_id"])
-        return ranked.select("user_id", "rank", "movie_id", "prediction")
-
-
 def top_k_unrated(users: DataFrame, movies: DataFrame, k: int = 50, rank: int = 8,
-                  max_block: int = DEFAULT_MAX_BLOCK) -> DataFrame:
+                  max_block: int = MOVIES_PER_BLOCK) -> DataFrame:
     """`user_id, rank, movie_id, prediction`: each user's k best movies not yet rated.
 
     ``users``: `user_id, features, rated` where `rated` is an array of the
     movie ids to exclude (bounded by the number of distinct movies).
     ``movies``: `movie_id, features`, one row per candidate movie.
     """
-    return MovieBlocks(movies, rank, max_block).top_k(users, k)
+    pairs = user_blocks(users, rank).crossJoin(movie_blocks(movies, rank, max_block))
+    best = pairs.mapInPandas(_score_blocks(k), "user_id int, movie_id int, prediction double")
+    ranked = rank_top(best, k, [F.desc("prediction"), F.asc("movie_id")], by=["user_id"])
+    return ranked.select("user_id", "rank", "movie_id", "prediction")
 
 
 def rated_sets(ratings: DataFrame) -> DataFrame:

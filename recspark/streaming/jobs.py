@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recspark.functions.times import SECONDS_PER_DAY, utc_day
 from recspark.operators.catalog import attach_titles
-from recspark.operators.recommend import MovieBlocks
+from recspark.operators.recommend import top_k_unrated
 from recspark.operators.votes import rank_top
 from recspark.sources.answers import classify_answers
 from recspark.sources.ratings import RATING_COLUMNS, classify_rating_lines
@@ -256,11 +256,8 @@ def start_answer_recommendations(answers: DataFrame, offered: DataFrame, user_ve
     """Recompute a user's top-k list whenever an answer changes their personal ratings.
 
     ``user_vectors``: `(user_id, features)`; ``movies``: candidate
-    `(movie_id, features)`; ``catalog``: `(movie_id, title)`.  The movie
-    blocks are built once and broadcast for every batch.
+    `(movie_id, features)`; ``catalog``: `(movie_id, title)`.
     """
-    blocks = MovieBlocks(movies, rank)
-
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         judged = classify_answers(batch, offered).where(F.col("reason").isNull())
@@ -272,7 +269,7 @@ def start_answer_recommendations(answers: DataFrame, offered: DataFrame, user_ve
         users = (personal.join(touched, "user_id", "left_semi").groupBy("user_id")
                  .agg(F.collect_set("movie_id").alias("rated"))
                  .join(user_vectors, "user_id"))
-        recs = attach_titles(blocks.top_k(users, k), catalog)
+        recs = attach_titles(top_k_unrated(users, movies, k, rank), catalog)
         (recs.select("user_id", "rank", "movie_id", "title", "prediction")
          .write.mode("overwrite").parquet(f"{out}/recs/batch_id={batch_id}"))
     return _start(answers.writeStream.foreachBatch(write), checkpoint, available_now)
