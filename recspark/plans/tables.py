@@ -15,7 +15,6 @@ moment leaves either the old state or the new one:
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,42 +26,19 @@ from recspark.plans.reference_sql import VALID_RATINGS_CTE, with_ctes
 from recspark.session import scratch_path
 from recspark.sources.catalog import classify_movie_lines
 from recspark.sources.ratings import classify_rating_lines, parse_rating_lines
-
-
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _recorded(spark: SparkSession, path: str) -> int:
-    """The last number recorded as fully written to ``path``, -1 for none."""
-    log = _read(spark, f"{path}_recorded")
-    top = None if log is None else log.agg(F.max("number")).first()[0]
-    return -1 if top is None else top
-
-
-def _record(spark: SparkSession, path: str, number: int) -> None:
-    """Record that folder ``number`` of ``path`` is complete; only then do readers see it."""
-    spark.range(number, number + 1).toDF("number").coalesce(1).write.mode("append").parquet(f"{path}_recorded")
-
-
-def _latest_version(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
-    top = _recorded(spark, path)
-    return (None if top < 0 else spark.read.parquet(f"{path}/version={top}")), top
+from recspark.sources.versions import last_recorded, read_if_any, read_version, record, write_version
 
 
 # ---------------------------------------------------------------- ingest
 
 def committed_ratings(spark: SparkSession, store: str) -> DataFrame | None:
     """The ratings table restricted to recorded batches (the consistent content)."""
-    log = _read(spark, f"{store}/_loaded")
-    data = _read(spark, f"{store}/ratings")
+    log = read_if_any(spark, f"{store}/_loaded")
+    data = read_if_any(spark, f"{store}/ratings")
     if log is None or data is None:
         return None
     done = log.select("batch").distinct()
-    return data.join(F.broadcast(done), "batch", "left_semi")
+    return data.join(done, "batch", "left_semi")
 
 
 def ingest_batch(spark: SparkSession, lines: DataFrame, store: str,
@@ -73,7 +49,7 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, store: str,
     by name.  ``stop_before_commit`` writes the data but not the record, as
     a crash at that point would (used to test restarts).
     """
-    log = _read(spark, f"{store}/_loaded")
+    log = read_if_any(spark, f"{store}/_loaded")
     batch = -1 if log is None else (log.agg(F.max("batch")).first()[0])
     batch = 0 if batch is None else batch + 1
     files = lines.select("file").distinct()
@@ -119,17 +95,15 @@ def ingest_ratings_table(spark: SparkSession, base: str) -> DataFrame:
 
 def upsert_catalog(spark: SparkSession, lines: DataFrame, store: str) -> DataFrame:
     """Merge catalogue lines into the keyed catalogue; bad lines are quarantined."""
-    current, version = _latest_version(spark, f"{store}/catalog")
+    current = read_version(spark, f"{store}/catalog")
     rows = classify_movie_lines(lines)
     parsed = rows.where("valid").select("movie_id", "title")
     merged = unique_titles(parsed if current is None else current.unionByName(parsed))
-    nxt = version + 1
-    (merged.repartition("movie_id").sortWithinPartitions("movie_id")
-     .write.mode("overwrite").parquet(f"{store}/catalog/version={nxt}"))
+    nxt = last_recorded(spark, f"{store}/catalog") + 1
     (rows.where(~F.col("valid")).select("line").write.mode("overwrite")
      .parquet(f"{store}/bad_lines/version={nxt}"))
-    _record(spark, f"{store}/catalog", nxt)
-    return _latest_version(spark, f"{store}/catalog")[0]
+    write_version(merged.repartition("movie_id").sortWithinPartitions("movie_id"), f"{store}/catalog")
+    return read_version(spark, f"{store}/catalog")
 
 
 def upsert_movie_catalog(spark: SparkSession, base: str) -> DataFrame:
@@ -153,21 +127,20 @@ def merge_ratings_batch(spark: SparkSession, rows: DataFrame, store: str) -> Dat
     """
     batch = rows.select("user_id", "movie_id", "rating", "ts").distinct()
     batch = materialize(batch)
-    part = _recorded(spark, f"{store}/versions") + 1
+    part = last_recorded(spark, f"{store}/versions") + 1
     versions = spark.read.parquet(f"{store}/versions").where(F.col("part") < part) if part else None
     new = batch if versions is None else batch.join(
         versions.drop("part"), ["user_id", "movie_id", "rating", "ts"], "left_anti")
     new.write.mode("overwrite").parquet(f"{store}/versions/part={part}")
-    _record(spark, f"{store}/versions", part)
+    record(spark, f"{store}/versions", part)
     versions = spark.read.parquet(f"{store}/versions").where(F.col("part") <= part).drop("part")
     touched = batch.select("user_id", "movie_id").distinct()
     fresh = latest_ratings(versions.join(touched, ["user_id", "movie_id"], "left_semi"))
-    current, c_ver = _latest_version(spark, f"{store}/latest")
+    current = read_version(spark, f"{store}/latest")
     merged = fresh if current is None else (
         current.join(touched, ["user_id", "movie_id"], "left_anti").unionByName(fresh))
-    merged.write.mode("overwrite").parquet(f"{store}/latest/version={c_ver + 1}")
-    _record(spark, f"{store}/latest", c_ver + 1)
-    return _latest_version(spark, f"{store}/latest")[0]
+    write_version(merged, f"{store}/latest")
+    return read_version(spark, f"{store}/latest")
 
 
 def merge_latest_ratings(spark: SparkSession, base: str, n_batches: int = 3) -> DataFrame:

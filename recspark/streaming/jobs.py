@@ -8,12 +8,11 @@ Sinks follow two patterns, both exactly-once under restarts:
 
 Whole-table results of bounded size (vote counts per movie, the top list,
 line counts) are kept by a stateful streaming aggregation in complete mode
-and rewritten per batch.
+and written as a new version per batch; readers take the last complete one.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +23,7 @@ from recspark.operators.recommend import top_k_unrated
 from recspark.operators.votes import rank_top
 from recspark.sources.answers import classify_answers
 from recspark.sources.ratings import RATING_COLUMNS, classify_rating_lines
+from recspark.sources.versions import read_if_any, read_version, write_version
 
 WEEK_SECONDS = 7 * SECONDS_PER_DAY
 
@@ -34,13 +34,6 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _valid(lines: DataFrame) -> DataFrame:
     return classify_rating_lines(lines).where("valid").select(*RATING_COLUMNS, "file")
 
@@ -90,7 +83,7 @@ def start_dedup(lines: DataFrame, out: str, checkpoint: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         touched = batch.withColumn("period", F.floor(F.col("ts") / PERIOD_SECONDS)).persist()
-        written = _read(batch.sparkSession, f"{out}/ratings") if batch_id else None
+        written = read_if_any(batch.sparkSession, f"{out}/ratings") if batch_id else None
         if written is not None:
             low, high = touched.agg(F.min("period"), F.max("period")).first()
             seen = written.where((F.col("batch_id") < batch_id) & F.col("period").between(low, high))
@@ -116,15 +109,15 @@ def _votes(lines: DataFrame) -> DataFrame:
 
 def start_vote_counts(lines: DataFrame, out: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
-    """Per-movie vote counts, rewritten after every batch (one row per movie)."""
+    """Per-movie vote counts, renewed after every batch (one row per movie)."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/votes")
+        write_version(batch, f"{out}/votes")
     writer = _votes(lines).writeStream.outputMode("complete").foreachBatch(write)
     return _start(writer, checkpoint, available_now)
 
 
 def read_vote_counts(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/votes")
+    return read_version(spark, f"{out}/votes")
 
 
 def start_top_voted(lines: DataFrame, out: str, checkpoint: str, n: int = 50,
@@ -132,13 +125,13 @@ def start_top_voted(lines: DataFrame, out: str, checkpoint: str, n: int = 50,
     """The n most-rated movies, re-ranked after every batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
         top = rank_top(batch, n, [F.desc("n_votes"), F.asc("movie_id")])
-        top.select("rank", "movie_id", "n_votes").write.mode("overwrite").parquet(f"{out}/top")
+        write_version(top.select("rank", "movie_id", "n_votes"), f"{out}/top")
     writer = _votes(lines).writeStream.outputMode("complete").foreachBatch(write)
     return _start(writer, checkpoint, available_now)
 
 
 def read_top_voted(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/top")
+    return read_version(spark, f"{out}/top")
 
 
 # ----------------------------------------------- daily counts, watermark
@@ -163,7 +156,7 @@ def start_daily_counts(lines: DataFrame, out: str, checkpoint: str, delay_second
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = _valid(batch).select("ts", "file").persist()
-        progress = _read(spark, f"{out}/progress")
+        progress = read_if_any(spark, f"{out}/progress")
         prior = None
         if progress is not None:
             prior = progress.where(F.col("batch_id") < batch_id).agg(F.max("max_ts")).first()[0]
@@ -210,9 +203,9 @@ def read_daily_counts(spark: SparkSession, out: str) -> DataFrame:
 
 def start_line_counts(text_lines: DataFrame, out: str, checkpoint: str, needles=("a", "b"),
                       available_now: bool = True) -> StreamingQuery:
-    """Running counts of lines containing each needle, rewritten after every batch."""
+    """Running counts of lines containing each needle, renewed after every batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/counts")
+        write_version(batch, f"{out}/counts")
     distinct = list(dict.fromkeys(needles))
     sums = text_lines.agg(*[F.count_if(F.col("line").contains(F.lit(n))).alias(f"n{i}")
                             for i, n in enumerate(distinct)])
@@ -221,7 +214,7 @@ def start_line_counts(text_lines: DataFrame, out: str, checkpoint: str, needles=
 
 def read_line_counts(spark: SparkSession, out: str, needles=("a", "b")) -> DataFrame:
     distinct = list(dict.fromkeys(needles))
-    counts = spark.read.parquet(f"{out}/counts")
+    counts = read_version(spark, f"{out}/counts")
     return counts.select(F.explode(F.array(*[
         F.struct(F.lit(n).alias("needle"), F.col(f"n{i}").alias("n_lines"))
         for i, n in enumerate(distinct)])).alias("r")).select("r.needle", "r.n_lines")

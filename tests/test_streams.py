@@ -91,3 +91,16 @@ def test_raw_text_files_keep_their_relative_path(spark):
     assert [(r.user_id, r.file) for r in jobs.read_ingested(spark, f"{root}/out").collect()] == \
         [(1, "ratings/2000-01-01/shard-000.dat")]
     assert [r.line for r in jobs.read_quarantine(spark, f"{root}/out").collect()] == ["2::10::x::946684800"]
+
+
+def test_a_half_written_version_of_a_live_table_is_not_read(spark):
+    root = tempfile.mkdtemp(prefix="recspark-votes-")
+    for n in range(2):
+        # Rating lines made up for the test.
+        _land(spark, f"{root}/landing", f"f{n}", ["1::10::4::100", f"2::{n}::4::100"], f"ratings/a{n}.dat")
+        stream = rating_line_stream(spark, f"{root}/landing/*")
+        jobs.start_vote_counts(stream, f"{root}/out", f"{root}/ckpt").awaitTermination()
+        # What a stop in the middle of the next write would leave.
+        os.makedirs(f"{root}/out/votes/version={n + 1}")
+        votes = {r.movie_id: r.n_votes for r in jobs.read_vote_counts(spark, f"{root}/out").collect()}
+        assert votes == {10: n + 1} | {m: 1 for m in range(n + 1)}
