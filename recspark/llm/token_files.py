@@ -72,47 +72,65 @@ class Encoder:
         self.by_segment = (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not told.get("normalizer")
                            and not split.get("add_prefix_space") and len(self.newline) == 1)
         self.known: dict[str, bytes | None] = {}
-        self.marks: dict[str, bytes] = {}
+        self.marks = dict(zip(MARKS, self.whole(list(MARKS))))
 
     def whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def keep(self, segments: list[str], flat: np.ndarray, cuts: np.ndarray) -> None:
+        """Remember the ids of segments that lie end to end in ``flat``, from each cut to the next."""
+        raw, cuts = flat.tobytes(), (4 * cuts).tolist()
+        self.known.update(zip(segments, [raw[a:b] for a, b in zip(cuts, cuts[1:])], strict=True))
+
+    def learn_letters(self, words: list[str]) -> None:
+        """Plain a-z words are one piece each, so the model takes them without a search for pieces."""
+        tokenize, ids, cuts = self.tokenizer.model.tokenize, [], [0]
+        for word in words:
+            ids += [token.id for token in tokenize("\u0120" + word)]  # how a byte-level model spells a space
+            cuts.append(len(ids))
+        self.keep(words, np.array(ids, "<u4"), np.array(cuts))
+
     def learn(self, segments: list[str], lead: str) -> None:
-        """Encode new segments, many in one call, parted by line feeds."""
+        """Encode new segments, many in one call: each begins with a line feed, or ``lead`` is put before it."""
         end = self.newline[0]
-        head = np.array(self.newline if lead == "" else [], "<u4").tobytes()
         for at in range(0, len(segments), 4096):
             part = segments[at:at + 4096]
-            lines = ["\n".join([lead + x.lstrip("\n") for x in part[i:i + 64]]) for i in range(0, len(part), 64)]
-            found = []
+            lines = [("\n" + lead if lead else "").join(["", *part[i:i + 64]])[1:] for i in range(0, len(part), 64)]
+            ids = []
             for one in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False):
-                ids = np.array(one.ids, "<u4")
-                cuts = [-1, *np.flatnonzero(ids == end).tolist(), len(ids)]
-                found += [head + ids[a + 1:b].tobytes() for a, b in zip(cuts, cuts[1:])]
-            self.known.update(zip(part, found, strict=True))
+                ids += [end, *one.ids]
+            flat = np.array(ids, "<u4")
+            if lead:
+                first = np.flatnonzero(flat == end)
+                self.keep(part, flat[flat != end], np.append(first - np.arange(len(first)), len(flat) - len(first)))
+            else:
+                self.keep(part, flat, np.append(np.flatnonzero(flat == end), len(flat)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_segment:
             return self.whole(texts)
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        known = self.known
+        if len(known) > REMEMBERED:
+            known.clear()
         # A segment is a word with the space before it, or a line feed and the word after it.
         cut = [("\n" + text).replace("\n", " \n").split(" ")[1:] for text in texts]
-        new = set().union(*cut).difference(self.known)
-        for x in [x for x in new if x.lstrip("\n") != x.strip() or x.count("\n") > 1 or x in ("", "\n")]:
-            self.known[x] = None
-            new.discard(x)
-        # The marks at the end of a word are known by themselves, so the word is encoded without them.
-        marked = [(x, bare, x[len(bare):]) for x in new if x[-1] in MARKS and (bare := x.rstrip(MARKS))[-1:].isalpha()]
-        new.difference_update(x for x, _, _ in marked)
-        new.update({bare for _, bare, _ in marked}.difference(self.known))
-        self.learn([x for x in new if x[0] == "\n"], "")
-        self.learn([x for x in new if x[0] != "\n"], " ")
-        for x, bare, marks in marked:
-            if marks not in self.marks:
-                self.marks[marks] = self.whole([marks])[0]
-            self.known[x] = self.known[bare] + self.marks[marks]
-        out, known = [], self.known
+        letters, marked, spaced, led = set(), [], [], []
+        for x in set().union(*cut).difference(known):
+            if x.isalpha():
+                letters.add(x)
+            elif x[-1:] in self.marks and x[:-1].isalpha():
+                marked.append(x)
+            elif x.lstrip("\n") != x.strip() or x.count("\n") > 1 or x in ("", "\n"):
+                known[x] = None
+            else:
+                (led if x[0] == "\n" else spaced).append(x)
+        # A mark at the end of a word is known by itself, so the word is encoded without it.
+        letters.update({x[:-1] for x in marked}.difference(known))
+        self.learn_letters([x for x in letters if x.isascii()])
+        self.learn([x for x in letters if not x.isascii()] + spaced, " ")
+        self.learn(led, "")
+        known.update([(x, known[x[:-1]] + self.marks[x[-1]]) for x in marked])
+        out = []
         for text, segments in zip(texts, cut):
             ids = list(map(known.__getitem__, segments))
             out.append(self.whole([text])[0] if None in ids else b"".join(ids)[4:])
