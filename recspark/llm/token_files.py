@@ -27,7 +27,7 @@ from recspark.session import scratch_path
 #: Ids in one block, and ids after which a chunk ends with its document.
 BLOCK_IDS, CHUNK_IDS = 1 << 15, 1 << 16
 #: Segments of text whose ids a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 #: Marks that a byte-level tokenizer always parts from the letters before them.
 MARKS = ".,;:!?"
 
