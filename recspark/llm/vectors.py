@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -110,12 +112,12 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
             .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
 
 
-#: Hash tables, and signed axes that a query looks up in each.  On vectors without
-#: clusters, where a neighbour is barely nearer than the rest, this finds over 0.9 of
-#: the 20 nearest; vectors with clusters need fewer.
-TABLES, PROBES = 4, 32
+#: Hash tables, the share of the nearest vectors that a search should find, and the queries it is measured on.
+TABLES, RECALL, MEASURED = 4, 0.95, 64
 #: Vectors, and queries, of a bucket that are held against each other in one group.
 BUCKET_ROWS = 4096
+#: Queries that are held against BUCKET_ROWS vectors at once if all are compared.
+QUERY_ROWS = 1024
 
 
 def rotated(vectors: np.ndarray, table: int) -> np.ndarray:
@@ -135,8 +137,14 @@ def rotated(vectors: np.ndarray, table: int) -> np.ndarray:
     return out
 
 
-def _nearest_axes(tables: int, probes: int):
-    """Buckets ``table * 2**20 + signed axis`` of the axes nearest to each vector."""
+def axes_by_distance(vectors: np.ndarray, table: int) -> np.ndarray:
+    """All signed axes for each vector, the nearest first."""
+    turned = rotated(vectors, table)
+    return np.argsort(-np.hstack([turned, -turned]), axis=1, kind="stable")
+
+
+def _nearest_axes(tables: int, share: float):
+    """Buckets ``table * 2**20 + signed axis`` of the ``share`` of axes nearest to each vector, one at least."""
     @F.pandas_udf("array<int>")
     def axes(batch: pd.Series) -> pd.Series:
         out = [[] for _ in range(len(batch))]
@@ -145,57 +153,125 @@ def _nearest_axes(tables: int, probes: int):
             at = np.flatnonzero(length == size)
             vectors = np.stack(batch.iloc[at].to_numpy()).astype(float)
             for table in range(tables):
-                turned = rotated(vectors, table)
-                near = np.argsort(-np.hstack([turned, -turned]), axis=1, kind="stable")[:, :probes]
-                for i, row in zip(at, near + (table << 20)):
+                near = axes_by_distance(vectors, table)
+                for i, row in zip(at, near[:, :max(1, int(np.ceil(share * near.shape[1])))] + (table << 20)):
                     out[i] += row.tolist()
         return pd.Series(out)
 
     return axes
 
 
+def best_rows(asked: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int) -> pd.DataFrame:
+    """The ``k`` different ``ids`` whose ``rows`` have the largest inner product with each query, but its own."""
+    products = queries @ rows.T
+    slack = 1e-9 * np.linalg.norm(queries, axis=1) * np.linalg.norm(rows, axis=1).max()
+    # One id more than asked for, as the query itself may be among them, and each as often as any repeats.
+    most = (k + 1) * int(np.unique(ids, return_counts=True)[1].max())
+    least = np.partition(products, -most, axis=1)[:, -most] if len(ids) > most else np.full(len(queries), -np.inf)
+    found = []
+    for query, vector, near, bound in zip(asked, queries, products, least - 2 * slack):
+        at = np.flatnonzero(near >= bound)
+        at = at[ids[at] != query]
+        # Summed in one order for every row, so that equal vectors tie exactly.
+        exact = (rows[at] * vector).sum(axis=1)
+        order = np.lexsort((ids[at], -exact))
+        order = order[np.sort(np.unique(ids[at[order]], return_index=True)[1])[:k]]
+        found.append((np.full(len(order), query), ids[at[order]], exact[order]))
+    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
+
+
+FOUND = "query_id long, vec_id long, score double"
+
+
 def _search_bucket(k: int):
     def search(group: pd.DataFrame) -> pd.DataFrame:
         asks = group["asks"].to_numpy()
-        out = []
+        out = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
         for _, own in group.groupby(group["embedding"].map(len)):
             asked, held = own[asks[own.index]], own[~asks[own.index]]
-            if not len(asked) or not len(held):
-                continue
-            ids, rows = held["vec_id"].to_numpy(), np.stack(held["embedding"].to_numpy()).astype(float)
-            queries = np.stack(asked["embedding"].to_numpy()).astype(float)
-            products = queries @ rows.T
-            slack = 1e-9 * np.linalg.norm(queries, axis=1) * np.linalg.norm(rows, axis=1).max()
-            for query, vector, near, room in zip(asked["vec_id"].to_numpy(), queries, products, slack):
-                # One row more than asked for, as the query itself may be among them.
-                least = np.partition(near, -k - 1)[-k - 1] if len(near) > k + 1 else -np.inf
-                at = np.flatnonzero(near >= least - 2 * room)
-                at = at[ids[at] != query]
-                # Summed in one order for every row, so that equal vectors tie exactly.
-                exact = (rows[at] * vector).sum(axis=1)
-                best = np.lexsort((ids[at], -exact))[:k]
-                out.append(pd.DataFrame({"query_id": query, "vec_id": ids[at[best]], "score": exact[best]}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            if len(asked) and len(held):
+                queries, rows = (np.stack(x["embedding"].to_numpy()).astype(float) for x in (asked, held))
+                out.append(best_rows(asked["vec_id"].to_numpy(), queries, held["vec_id"].to_numpy(), rows, k))
+        return pd.concat(out[1:] or out)
 
     return search
 
 
-def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 20, tables: int = TABLES, probes: int = PROBES) -> DataFrame:
-    """The ``k`` rows of ``vectors`` with the largest inner product that hashing finds for each query.
+def nearest_of_all(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """``query_id, vec_id, score`` of the ``k`` best rows of each block of ``vectors`` for each query.
+
+    Both tables hold usable ``vec_id, embedding``.  A block is one row, and every block of queries meets
+    every block of vectors of the same length.
+    """
+    blocks = [max(1, -(-table.count() // most)) for table, most in ((queries, QUERY_ROWS), (vectors, BUCKET_ROWS))]
+
+    def packed(table: DataFrame, n: int, name: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("vec_id"), F.lit(n)).alias(name)
+        return (table.groupBy(F.size("embedding").alias("length"), block)
+                .agg(F.collect_list("vec_id").alias(f"{name}_ids"), F.flatten(F.collect_list("embedding")).alias(f"{name}_rows")))
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for pair in batch.itertuples(index=False):
+                asked, held = (x.reshape(-1, pair.length).astype(float) for x in (pair.q_rows, pair.v_rows))
+                yield best_rows(pair.q_ids, asked, pair.v_ids, held, k)
+
+    asked = packed(queries, blocks[0], "q").withColumn("v", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks[1] - 1).cast("long"))))
+    return asked.join(packed(vectors, blocks[1], "v"), ["length", "v"]).mapInPandas(search, FOUND)
+
+
+def measured_share(queries: DataFrame, vectors: DataFrame, k: int, tables: int) -> float:
+    """Share of the axes that a query has to look up to find RECALL of its ``k`` nearest vectors.
+
+    A few queries are compared with all vectors; each neighbour found says how far down the query's
+    list of axes its bucket lies, in the table where it comes first.
+    """
+    some = queries.orderBy(F.xxhash64("vec_id", "embedding")).limit(MEASURED).checkpoint()
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = nearest_of_all(some, vectors, k).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    pairs = (best.join(some.select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query")), "query_id")
+             .join(vectors, "vec_id").where(F.size("query") == F.size("embedding")).select("query", "embedding").toPandas())
+    needed = []
+    for _, own in pairs.groupby(pairs["embedding"].map(len)):
+        asked, held = (np.stack(own[c].to_numpy()).astype(float) for c in ("query", "embedding"))
+        places = [(axes_by_distance(asked, t) == axes_by_distance(held, t)[:, :1]).argmax(axis=1) for t in range(tables)]
+        needed.append((np.min(places, axis=0) + 1) / (2 * rotated(held[:1], 0).shape[1]))
+    return float(np.quantile(np.concatenate(needed), RECALL, method="higher")) if needed else 1.0
+
+
+def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 20, tables: int = TABLES, share: float | None = None) -> DataFrame:
+    """The ``k`` rows of ``vectors`` with the largest inner product for each query, or all if there are fewer.
 
     Both tables hold ``vec_id, embedding``.  Returns ``query_id, rank, vec_id, score``, ranked from 1, ties to
     the smaller ``vec_id``; a query is no neighbour of its own.  Every vector lies in one bucket per
-    table, that of its nearest signed axis after a pseudo-rotation; a query looks into the buckets of its
-    ``probes`` nearest axes, and what lies there is compared in double precision.  Large buckets are split
-    between groups, never cut.  Vectors that are null, empty or zero or hold a null or non-finite number take
-    no part, nor do rows with a null ``vec_id``.  A ``vec_id`` that repeats counts once, with its best score.
+    table, that of its nearest signed axis after a pseudo-rotation; a query looks into the buckets of the
+    ``share`` of axes nearest to it, and what lies there is compared in double precision.  Unless given, the
+    share is measured.  If the buckets would hold as many rows as the table, and for queries that find fewer
+    than ``k``, all vectors are compared, which is exact.  Large buckets are split between groups, never cut.
+    Vectors that are null, empty or zero or hold a null or non-finite number take no part, nor do rows with a
+    null ``vec_id``.  A ``vec_id`` that repeats counts once, with its best score.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
+    asked, held = (t.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
+                   .select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").checkpoint() for t in (queries, vectors))
+    share = measured_share(asked, held, k, tables) if share is None else share
+    if share * tables >= 1:
+        found = nearest_of_all(asked, held, k)
+    else:
+        hashed = nearest_by_hash(asked, held, k, tables, share).checkpoint()
+        full = hashed.groupBy("query_id").agg(F.count_distinct("vec_id").alias("n")).where(F.col("n") >= k)
+        short = asked.join(full, F.col("vec_id") == F.col("query_id"), "left_anti").checkpoint()
+        found = hashed.unionByName(nearest_of_all(short, held, k))
+    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
 
+def nearest_by_hash(queries: DataFrame, vectors: DataFrame, k: int, tables: int, share: float) -> DataFrame:
+    """``query_id, vec_id, score`` of the ``k`` best rows in each bucket that a query looks into."""
     def placed(table: DataFrame, asks: bool) -> DataFrame:
-        rows = table.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
-        return rows.select("vec_id", "embedding", F.lit(asks).alias("asks"),
-                           F.explode(_nearest_axes(tables, probes if asks else 1)(F.col("embedding"))).alias("bucket")).checkpoint()
+        return table.select("vec_id", "embedding", F.lit(asks).alias("asks"),
+                            F.explode(_nearest_axes(tables, share if asks else 0.0)(F.col("embedding"))).alias("bucket")).checkpoint()
 
     asked, held = placed(queries, True), placed(vectors, False)
     parts = [t.groupBy("bucket").agg(F.ceil(F.count("*") / BUCKET_ROWS).alias(name)) for t, name in ((asked, "qs"), (held, "vs"))]
@@ -205,11 +281,8 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 20, tables:
         rows = table.join(sizes, "bucket").withColumn(own[0], F.pmod(F.xxhash64("vec_id"), F.col(own)))
         return rows.withColumn(other[0], F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))).select("vec_id", "embedding", "asks", "bucket", "q", "v")
 
-    found = (spread(asked, "qs", "vs").unionByName(spread(held, "vs", "qs")).groupBy("bucket", "q", "v")
-             .applyInPandas(_search_bucket(k), "query_id long, vec_id long, score double"))
-    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return (spread(asked, "qs", "vs").unionByName(spread(held, "vs", "qs")).groupBy("bucket", "q", "v")
+            .applyInPandas(_search_bucket(k), FOUND))
 
 
 def embedding_duplicates(spark: SparkSession, base: str) -> DataFrame:

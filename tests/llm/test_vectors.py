@@ -35,3 +35,28 @@ def test_search_finds_nine_tenths(spark):
     queries = range(0, len(rows), 20)
     want = {(q, int(i)) for q in queries for i in [i for i in np.argsort(-(rows @ rows[q]), kind="stable") if i != q][:20]}
     assert len(found & want) >= 0.9 * len(want)
+
+
+def _recall(spark, rows, k=20, **how):
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in vectors.nearest_vectors(table.where("vec_id % 5 = 0"), table, k, **how).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    want = {q: {int(i) for i in [i for i in np.argsort(-(rows @ rows[q]), kind="stable") if i != q][:k]} for q in range(0, len(rows), 5)}
+    assert {q: len(x) for q, x in got.items()} == {q: len(x) for q, x in want.items()}
+    return sum(len(got[q] & want[q]) for q in want) / sum(map(len, want.values()))
+
+
+def test_search_over_few_vectors_finds_all(spark):
+    assert _recall(spark, np.random.default_rng(1).normal(size=(15, 64))) == 1
+
+
+def test_vectors_opposite_a_cluster_find_their_number(spark):
+    draw = np.random.default_rng(2)
+    rows = np.ones(64) + 0.1 * draw.normal(size=(405, 64))
+    rows[400:] *= -1
+    assert _recall(spark, rows, share=0.05) > 0
+
+
+def test_search_finds_nine_tenths_in_more_dimensions(spark):
+    assert _recall(spark, np.random.default_rng(3).normal(size=(600, 256))) >= 0.9
