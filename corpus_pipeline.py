@@ -19,8 +19,8 @@ from recspark.session import scratch_path
 # Workers get the stages' functions with the tasks and need not import the package.
 cloudpickle.register_pickle_by_value(recspark)
 
-#: A document stays if at least this share of it is surely in its main language.
-LEAST_LANGUAGE_SCORE = 0.2
+#: A document stays if its language score is this share of 1 / n or more, the score of a text that fits all n languages alike.
+LEAST_LANGUAGE_SHARE = 0.8
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,9 +30,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with letters and a main language; texts without letters go."""
-    labelled = language.label_languages(docs.select(F.struct(*docs.columns).alias("row"), "text"), language.fit_languages(docs))
-    return labelled.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("row.*")
+    """Documents with letters and a main language; all with letters if no document names its language."""
+    model = language.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    labelled = language.label_languages(docs.select(F.struct(*docs.columns).alias("row"), "text"), model)
+    least = LEAST_LANGUAGE_SHARE / len(model.languages)
+    return labelled.where((F.col("lang_pred") != "und") & (F.col("score") >= least)).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

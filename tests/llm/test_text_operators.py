@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from recspark.llm import jaccard, language, mixing, packing, pages, sharding, token_files, toxicity
 from recspark.llm.words import words_of
 
@@ -111,6 +112,17 @@ def test_language_spans_follow_a_switch(spark):
     assert [got[i].lang_pred for i in (900, 901, 902, 904)] == ["und"] * 4
 
 
+def test_texts_stay_if_no_language_is_named(spark):
+    texts = ["the cat went home", "der Hund", None, "", "  \t", "12 34 !?"]
+    docs = spark.createDataFrame([(i, text, "a", None) for i, text in enumerate(texts)], SCHEMA)
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {0, 1}
+
+
+def test_text_that_fits_eight_languages_alike_stays(spark):
+    known = [(i, "same words in all of them", "a", f"l{i}") for i in range(8)]
+    assert corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(known, SCHEMA), "").count() == 8
+
+
 def test_toxic_texts_score_high_on_unseen_rows(spark):
     # Mild insults made up for the test.
     draw, plain = random.Random(2), [f"word{i}" for i in range(200)]
