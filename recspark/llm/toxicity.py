@@ -1,19 +1,20 @@
 """Score toxicity by the nearest labelled examples, with the examples as evidence.
 
-Texts become TF-IDF vectors over words and word beginnings that tell the labels
-apart.  The examples lie in blocks, with the greatest weight of each feature in each
-block; blocks are searched from the highest possible cosine down, until none can
-hold a nearer example.  Neighbours vote with their cosine as weight.
+Texts become TF-IDF vectors over all their words and word beginnings; features that
+tell the labels apart weigh more.  A text is compared with every example: features
+that many examples hold go through one matrix product for a batch of texts, the others
+through lists of the examples that hold them.  The nearer a neighbour, the more its
+vote counts, so that a copy of an example gets the example's label.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, fields
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +23,11 @@ from recspark.session import ensure_checkpoint_dir
 
 #: Labelled examples of each class that are kept, about.
 EXAMPLES = 8_000
-#: Features kept, by how well they tell the labels apart.
-FEATURES = 4_096
-#: A feature needs this log-likelihood ratio, and this many times the usual rate of a label.
-LEAST_RATIO, LEAST_LIFT, LEAST_DOCUMENTS = 16.0, 2.0, 4
-BLOCK, NEIGHBOURS = 64, 15
+#: Log-likelihood ratio at which a feature has about half of the full weight.
+HALF_RATIO = 16.0
+#: Share of the examples from which on a feature counts as common.
+COMMON = 1 / 16
+NEIGHBOURS = 15
 #: Beginnings of words that count as features beside the whole word, in characters.
 STEMS = (4, 5)
 #: From this score on a document counts as toxic.
@@ -41,62 +42,79 @@ def features_of(raw: bytes) -> list[str]:
     return [word, *(word[:n] + "*" for n in STEMS if len(word) >= n)] if word else []
 
 
+def feature_hashes(words: list[bytes]) -> np.ndarray:
+    """64-bit hashes of each word's features, 0 where it has fewer."""
+    none = [0] * (1 + len(STEMS))
+    found = [([xxhash.xxh3_64_intdigest(f) for f in features_of(word)] + none)[:len(none)] for word in words]
+    return np.array(found, np.uint64).view(np.int64)
+
+
 @dataclass
 class Examples:
-    """Unit vectors of labelled texts in compressed rows, and their blocks' greatest weights."""
+    """Unit vectors of labelled texts, as lists of the examples that hold each feature.
+
+    The examples of feature ``i`` are ``owners[starts[i]:starts[i + 1]]``, with their weights beside.
+    """
 
-    features: dict[str, int]
+    features: np.ndarray
     idf: np.ndarray
-    vectors: list[tuple[np.ndarray, np.ndarray]]
+    starts: np.ndarray
+    owners: np.ndarray
+    weights: np.ndarray
     votes: np.ndarray
     toxic: np.ndarray
     ids: np.ndarray
-    silent: float
+    usual: float
 
     def __post_init__(self):
-        shape = (len(self.features), -(-len(self.vectors) // BLOCK))
-        self.greatest = np.zeros(shape, np.float32)
-        self.blocks = []
-        for b in range(shape[1]):
-            own = self.vectors[b * BLOCK:(b + 1) * BLOCK]
-            at = np.concatenate([np.full(len(v[0]), i) for i, v in enumerate(own)])
-            terms, weights = (np.concatenate([v[k] for v in own]) for k in (0, 1))
-            np.maximum.at(self.greatest[:, b], terms, weights)
-            self.blocks.append((len(own), at, terms, weights))
-        self.greatest *= np.float32(1 + 1e-5)
+        self.held = np.diff(self.starts)
+        common = np.flatnonzero(self.held > COMMON * len(self.ids))
+        self.row = np.full(len(self.features), -1)
+        self.row[common] = np.arange(len(common))
+        self.common = np.zeros((len(common), len(self.ids)), np.float32)
+        for row, i in enumerate(common):
+            own = slice(self.starts[i], self.starts[i + 1])
+            self.common[row, self.owners[own]] = self.weights[own]
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
-        """Numbers of each word's features, -1 for those that are not kept."""
-        known, none = self.features.get, [-1] * (1 + len(STEMS))
-        return np.array([([known(f, -1) for f in features_of(word)] + none)[:len(none)] for word in words])
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the ``k`` nearest examples with a cosine above 0."""
-        bound = weights @ self.greatest[terms]
-        query = np.zeros(len(self.features))
-        query[terms] = weights
-        at, near = np.empty(0, np.int64), np.empty(0)
-        for b in np.argsort(-bound, kind="stable"):
-            if bound[b] <= 0 or len(near) >= k and bound[b] < near[-1]:
-                break
-            rows, owner, terms_b, weights_b = self.blocks[b]
-            cosine = np.bincount(owner, query[terms_b] * weights_b, rows)
-            own = np.flatnonzero(cosine > 0)
-            at, near = np.append(at, own + b * BLOCK), np.append(near, cosine[own])
-            order = np.lexsort((at, -near))[:k]
-            at, near = at[order], near[order]
-        return at, near
-
-    def score(self, terms: np.ndarray, weights: np.ndarray) -> tuple[float, list[int]]:
+        """Numbers of each word's features, -1 for those that no example holds."""
+        return numbered(feature_hashes(words), self.features)
+
+    def scores(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[float, list[int]]]:
+        """Score and nearest examples of each text, given as feature numbers and weights."""
+        asked = np.zeros((len(texts), len(self.common)), np.float32)
+        for own, (terms, weights) in zip(asked, texts):
+            common = self.row[terms] >= 0
+            own[self.row[terms[common]]] = weights[common]
+        return [self.score(terms, weights, near) for (terms, weights), near in zip(texts, asked @ self.common)]
+
+    def score(self, terms: np.ndarray, weights: np.ndarray, near: np.ndarray) -> tuple[float, list[int]]:
+        """``near`` has each example's share of the cosine that comes from common features."""
         if not len(terms):
-            return self.silent, []
-        at, near = self.nearest(terms, weights)
-        votes = near * self.votes[at]
-        # One weak vote for the rate among examples without any feature steadies the score.
-        score = (float(votes @ self.toxic[at]) + 0.05 * self.silent) / (float(votes.sum()) + 0.05)
+            return self.usual, []
+        rare = self.row[terms] < 0
+        terms, weights = terms[rare], weights[rare]
+        held = self.held[terms]
+        at = np.repeat(self.starts[terms] - np.cumsum(held) + held, held) + np.arange(held.sum())
+        # Rounded, so that equal examples tie whatever the order of the sums.
+        near = np.round(near + np.bincount(self.owners[at], self.weights[at] * np.repeat(weights, held), len(near)), 5)
+        least = np.partition(near, -NEIGHBOURS)[-NEIGHBOURS] if len(near) > NEIGHBOURS else 0
+        at = np.flatnonzero((near >= least) & (near > 0))
+        at = at[np.lexsort((self.ids[at], -near[at]))][:NEIGHBOURS]
+        votes = (near[at] / (1.01 - np.minimum(near[at], 1))) ** 2 * self.votes[at]
+        # One weak vote for the usual rate steadies the score of texts that are near to nothing.
+        score = (float(votes @ self.toxic[at]) + 1e-4 * self.usual) / (float(votes.sum()) + 1e-4)
         return min(score, 1.0), self.ids[at[:3]].tolist()
 
 
+def numbered(hashes: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Positions of ``hashes`` in the sorted ``features``, -1 for those that are not there."""
+    if not len(features):
+        return np.full(hashes.shape, -1, np.int32)
+    at = np.minimum(np.searchsorted(features, hashes), len(features) - 1)
+    return np.where(features[at] == hashes, at, -1).astype(np.int32)
+
+
 def vector(found: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """TF-IDF weights, of length 1, of the feature numbers of a text's words."""
     terms, counts = np.unique(found[found >= 0], return_counts=True)
@@ -105,12 +123,12 @@ def vector(found: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    words = WordRows(feature_hashes, 1 + len(STEMS), np.int64)
     for batch in batches:
-        counts = {0: Counter(), 1: Counter()}
-        for text, toxic in zip(batch["text"], batch["toxic"]):
-            counts[int(toxic)].update({f for word in set(text.encode("utf-8", "replace").split()) for f in features_of(word)})
-        for toxic, found in counts.items():
-            yield pd.DataFrame({"feature": list(found), "toxic": toxic, "n": list(found.values())})
+        for toxic, texts in batch.groupby("toxic")["text"]:
+            own = [np.unique(words.rows[numbers]) for numbers in words.numbers(texts)]
+            found, n = np.unique(np.concatenate(own), return_counts=True)
+            yield pd.DataFrame({"feature": found, "toxic": toxic, "n": n})[found != 0]
 
 
 def fit_examples(labelled: DataFrame, examples: int = EXAMPLES) -> Examples:
@@ -119,7 +137,8 @@ def fit_examples(labelled: DataFrame, examples: int = EXAMPLES) -> Examples:
     Rows without a text or a label of 0 or 1 are left out.  The vote of an example makes
     up for the share of its class that was kept.
     """
-    ensure_checkpoint_dir(labelled.sparkSession)
+    spark = labelled.sparkSession
+    ensure_checkpoint_dir(spark)
     rows = labelled.where("text is not null and toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
     sizes = {0: 0, 1: 0} | {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     share = [min(1.0, examples / max(sizes[k], 1)) for k in (0, 1)]
@@ -127,34 +146,33 @@ def fit_examples(labelled: DataFrame, examples: int = EXAMPLES) -> Examples:
     kept = rows.where(draw < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0])).checkpoint()
     n = {0: 0, 1: 0} | {r["toxic"]: r["count"] for r in kept.groupBy("toxic").count().collect()}
 
-    counts = (kept.select("text", "toxic").mapInPandas(_count_features, "feature string, toxic int, n long")
-              .groupBy("feature").agg(*[F.coalesce(F.sum(F.when(F.col("toxic") == k, F.col("n"))), F.lit(0)).alias(f"n{k}") for k in (0, 1)]))
-    both, part = F.col("n0") + F.col("n1"), {k: F.col(f"n{k}") for k in (0, 1)}
-    everything = max(n[0] + n[1], 1)
-    ratio = sum((2 * F.when(part[k] > 0, part[k] * F.ln(part[k] * everything / (both * max(n[k], 1)))).otherwise(0.0) for k in (0, 1)), F.lit(0.0))
-    lift = F.greatest(*[part[k] / max(n[k], 1) / ((part[1 - k] + 0.5) / max(n[1 - k], 1)) for k in (0, 1)])
-    chosen = (counts.where(both >= LEAST_DOCUMENTS).withColumn("ratio", ratio).where((F.col("ratio") >= LEAST_RATIO) & (lift >= LEAST_LIFT))
-              .orderBy(F.desc("ratio"), "feature").limit(FEATURES).toPandas())
-    features = {f: i for i, f in enumerate(chosen["feature"])}
-    idf = np.log(1 + everything / (1 + chosen["n0"].to_numpy(float) + chosen["n1"].to_numpy(float)))
+    counts = (kept.select("text", "toxic").mapInPandas(_count_features, "feature long, toxic int, n long").groupBy("feature")
+              .agg(*[F.coalesce(F.sum(F.when(F.col("toxic") == k, F.col("n"))), F.lit(0)).cast("int").alias(f"n{k}") for k in (0, 1)])
+              .toPandas().sort_values("feature"))
+    features, part = counts["feature"].to_numpy(), [counts[f"n{k}"].to_numpy(float) for k in (0, 1)]
+    everything, both = max(n[0] + n[1], 1), part[0] + part[1]
+    ratio = sum(2 * part[k] * np.log(np.maximum(part[k], 1) * everything / (both * max(n[k], 1))) for k in (0, 1))
+    ratio = np.maximum(ratio, 0)
+    idf = np.log(1 + everything / (1 + both)) * (1 + ratio) / (HALF_RATIO + ratio)
+    shared = spark.sparkContext.broadcast((features, idf))
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        features, idf = shared.value
+        words = WordRows(lambda new: numbered(feature_hashes(new), features), 1 + len(STEMS), np.int32)
         for batch in batches:
-            out = []
-            for text in batch["text"]:
-                words = text.encode("utf-8", "replace").split()
-                out.append(vector(np.array([features.get(f, -1) for w in words for f in features_of(w)], np.int64), idf))
+            out = [vector(words.rows[numbers].ravel(), idf) for numbers in words.numbers(batch["text"])]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "terms": [v[0] for v in out], "weights": [v[1] for v in out]})
 
-    found = kept.mapInPandas(vectors, "doc_id long, toxic int, terms array<int>, weights array<double>").toPandas()
-    held = found["terms"].map(len) > 0
-    whole = {k: (found["toxic"] == k).astype(float) / share[k] for k in (0, 1)}
-    silent = (whole[1][~held].sum() + 0.5) / (whole[0][~held].sum() + whole[1][~held].sum() + (1 if sizes[0] + sizes[1] else 0.5))
-    # Examples that share their heaviest feature lie together, so that few blocks hold the nearest.
-    found = found[held]
-    found = found.assign(main=[t[int(np.argmax(w))] for t, w in zip(found["terms"], found["weights"])]).sort_values(["main", "doc_id"])
-    return Examples(features, idf, [(np.asarray(t, np.int64), np.asarray(w)) for t, w in zip(found["terms"], found["weights"])],
-                    np.array([1 / share[k] for k in found["toxic"]]), found["toxic"].to_numpy(float), found["doc_id"].to_numpy(), min(silent, 1.0))
+    found = kept.mapInPandas(vectors, "doc_id long, toxic int, terms array<int>, weights array<float>").toPandas()
+    toxic = found["toxic"].to_numpy(float)
+    votes = np.array([1 / share[k] for k in found["toxic"]])
+    usual = (votes @ toxic + 0.5) / (votes.sum() + (1 if sizes[0] + sizes[1] else 0.5))
+    terms = np.concatenate([np.empty(0, np.int32), *found["terms"]])
+    owners = np.repeat(np.arange(len(found), dtype=np.int32), found["terms"].map(len).to_numpy(int))
+    order = np.argsort(terms, kind="stable")
+    weights = np.concatenate([np.empty(0, np.float32), *found["weights"]])[order]
+    starts = np.append(0, np.cumsum(np.bincount(terms, minlength=len(features))))
+    return Examples(features, idf, starts, owners[order], weights, votes, toxic, found["doc_id"].to_numpy(), min(float(usual), 1.0))
 
 
 def _scorer(shared):
@@ -163,8 +181,9 @@ def _scorer(shared):
         words = WordRows(examples.numbers, 1 + len(STEMS), np.int32)
         for batch in texts:
             out = []
-            for numbers in (n for at in range(0, len(batch), 200) for n in words.numbers(batch.iloc[at:at + 200])):
-                out.append(examples.score(*vector(words.rows[numbers].ravel(), examples.idf)))
+            for at in range(0, len(batch), 200):
+                numbers = words.numbers(batch.iloc[at:at + 200])
+                out += examples.scores([vector(words.rows[own].ravel(), examples.idf) for own in numbers])
             yield pd.DataFrame(out, columns=["score", "evidence"])
 
     return F.pandas_udf(score, "score double, evidence array<long>")
@@ -173,8 +192,8 @@ def _scorer(shared):
 def score_toxicity(docs: DataFrame, examples: Examples) -> DataFrame:
     """Add ``score`` (0 to 1) and ``evidence`` to every row of ``docs``, from its whole ``text`` alone.
 
-    ``evidence`` names the nearest examples.  A text that is null, empty or without any
-    feature gets the rate of toxic labels among such examples.  Columns of these names
+    ``evidence`` names the nearest examples.  A text that is null, empty or shares no
+    feature with any example gets the rate of toxic labels.  Columns of these names
     in ``docs`` are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast({f.name: getattr(examples, f.name) for f in fields(examples)})

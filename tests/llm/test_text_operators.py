@@ -134,6 +134,17 @@ def test_toxic_texts_score_high_on_unseen_rows(spark):
     assert all((r.score >= toxicity.TOXIC) == (r.doc_id < 40 and r.doc_id % 2 == 1) for r in got)
 
 
+def test_copies_of_examples_get_their_labels(spark):
+    # Texts made up for the test: no word tells the labels apart, as each toxic text has words of its own.
+    draw, plain = random.Random(3), [f"word{i}" for i in range(200)]
+    known = [(i, " ".join(draw.choices(plain, k=60) + [f"slur{i}x"] * (i % 8 == 0)), int(i % 8 == 0)) for i in range(400)]
+    table = spark.createDataFrame(known, "doc_id long, text string, toxic int")
+    examples = toxicity.fit_examples(table)
+    assert len(examples.ids) == len(known)
+    got = toxicity.score_toxicity(table, examples).collect()
+    assert all((r.score >= toxicity.TOXIC) == bool(r.toxic) and r.evidence[0] == r.doc_id for r in got)
+
+
 def test_page_text_leaves_out_what_lies_beside_the_article(spark):
     page = ("<html><head><title>T</title></head><body><header>Site</header><nav><a>Home</a></nav><div class='cookie-notice'>OK?</div>"
             "<article><h1>Head {0}</h1><p>One  &amp;\n two {0}<p>Three</article><aside>More</aside><section class=comments><p>Nice!</p></section>"
