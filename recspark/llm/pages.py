@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -37,6 +38,10 @@ BESIDE = set("ad ads advert adverts advertisement advertising banner sponsor spo
              "breadcrumb breadcrumbs sidebar footer cookie cookies consent notice notices popup modal overlay share sharing social "
              "comment comments disqus replies related recommended newsletter subscribe signup login search pagination pager "
              "masthead skip widget widgets".split())
+#: Those that never mark an element with the article in it.
+REPLIES = {"comment", "comments", "disqus", "replies"}
+#: Elements whose id is a link target made from their text, and whose class says nothing inside an article.
+TEXTUAL = {"h1", "h2", "h3", "h4", "h5", "h6", "p"}
 BESIDE_ROLES = set("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar".split())
 #: Elements that begin a block of text of their own.
 BLOCKS = set("address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form "
@@ -51,16 +56,20 @@ WHITE = re.compile(r"\s+")
 
 
 class Node:
-    __slots__ = ("tag", "sign", "beside", "parts", "parent")
+    __slots__ = ("tag", "sign", "beside", "doubtful", "size", "parts", "parent")
 
     def __init__(self, tag: str, attributes: dict, parent: Node | None):
-        names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower()
-        self.tag, self.parent, self.parts = tag, parent, []
+        self.tag, self.parent, self.parts, self.size = tag, parent, [], 0
         self.sign = f"{tag}.{'.'.join(sorted(set((attributes.get('class') or '').split())))}"
-        self.beside = (tag in SILENT or (attributes.get("role") or "").lower() in BESIDE_ROLES or "hidden" in attributes
-                       or tag == "header" and not self.inside({"article", "main"})
-                       or tag not in ("html", "body", "article", "main") and not BESIDE.isdisjoint(re.split(r"[^a-z]+", names)))
-
+        names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower()
+        if tag in TEXTUAL:
+            names = "" if self.inside({"article", "main"}) else (attributes.get("class") or "").lower()
+        words = BESIDE.intersection(re.split(r"[^a-z]+", names)) if tag not in ("html", "body", "article", "main") else set()
+        surely = (tag in SILENT and tag != "form" or (attributes.get("role") or "").lower() in BESIDE_ROLES or "hidden" in attributes
+                  or tag == "header" and not self.inside({"article", "main"}) or not REPLIES.isdisjoint(words))
+        self.beside = surely or tag == "form" or bool(words)
+        # Only a form or a name speaks against it, so it may still hold the article.
+        self.doubtful = self.beside and not surely
 
     def inside(self, tags: set[str]) -> bool:
         node = self.parent
@@ -75,8 +84,36 @@ class Tree(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("", {}, None)
+        self.nodes = [self.root]
         self.feed(html)
         self.close()
+        if any(node.doubtful for node in self.nodes):
+            self.keep_article()
+
+    def keep_article(self) -> None:
+        """Clear elements of doubt that hold the article, or most of its text."""
+        for node in reversed(self.nodes[1:]):
+            if node.doubtful or not node.beside:
+                node.parent.size += node.size
+        found = []
+        for node in self.nodes:
+            if node.tag in ("article", "main") and node.size:
+                above = list(self.line(node))
+                if not any(x.beside and not x.doubtful for x in above):
+                    found.append((not any(x.beside for x in above), node.size, node))
+        top = max(found, key=lambda x: x[:2])[2] if found else self.root
+        for node in self.line(top):
+            node.beside = node.beside and not node.doubtful
+        for node in self.nodes:
+            if node.doubtful and 2 * node.size > top.size and any(x is top for x in self.line(node)):
+                node.beside = False
+
+    @staticmethod
+    def line(node: Node | None) -> Iterator[Node]:
+        """The node and all above it."""
+        while node:
+            yield node
+            node = node.parent
 
     def end(self, tags: set[str], stops: set[str]) -> None:
         node = self.at
@@ -95,6 +132,7 @@ class Tree(HTMLParser):
             self.end({"head"}, set())
         node = Node(tag, dict(attrs), self.at)
         self.at.parts.append(node)
+        self.nodes.append(node)
         if tag not in VOID:
             self.at = node
 
@@ -106,6 +144,7 @@ class Tree(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.at.parts.append(data)
+        self.at.size += len(data.strip())
 
     def unknown_decl(self, data: str) -> None:
         """Marked sections are markup, not text."""

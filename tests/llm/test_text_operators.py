@@ -154,6 +154,16 @@ def test_page_text_leaves_out_what_lies_beside_the_article(spark):
     assert all(got[i] == f"Head {i}\nOne & two {i}\nThree" for i in range(6)) and got[7] == got[8] == ""
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content has-sidebar'><h1>Head</h1><p>A long text</p></div><div class=sidebar>More</div>",
+    "<form id=page><article><h1>Head</h1><p>A long text</p></article><div class=ad>Buy</div></form>",
+    "<main><div class='with-sidebar'><h1 id=related-work>Head</h1><p>A long text</p></div></main>",
+    "<article><h1 id=search-results>Head</h1><p>A long text</p></article><div class=comments><article>A comment that is longer than the text</article></div>",
+])
+def test_names_do_not_hide_the_article(page):
+    assert pages.extract(f"<html><body>{page}</body></html>") == "Head\nA long text"
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert jaccard.near_duplicates(none).count() == mixing.mix_to_targets(none).count() == 0
