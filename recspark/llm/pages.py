@@ -1,11 +1,11 @@
 """Main text of web pages, by wrappers induced from pages of the same host.
 
 For each host a few pages are aligned node by node with simple tree matching (Yang,
-1991).  Nodes whose text never changes are the site's template; nodes with varying
-text are its slots.  The wrapper says which element holds most of the varying text and
-which positions inside it are template.  It then cuts the text out of every page of
-the host.  Menus, adverts, comments and the like, which vary as well, are told by what
-their elements say of themselves.
+1991), to find the element that holds most of the varying text.  Blocks that stand with
+the same text at the same place on most pages of the host, counted over all of them, are
+the site's template, if the place holds little else.  The wrapper then cuts the text out of every page of the host.
+Menus, adverts, comments and the like, which vary as well, are told by what their
+elements say of themselves, unless they hold the article.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +27,10 @@ from recspark.session import ensure_checkpoint_dir
 SAMPLE_PAGES, ALIGNED_CHILDREN = 12, 80
 #: A position is template if its text is the same on this many pages with different articles.
 TEMPLATE_PAGES = 4
+#: Share of a host's different pages that hold a block of its template.
+TEMPLATE_SHARE = 0.5
+#: Share of such blocks among all at a place that makes it one of the template, and not of the article.
+TEMPLATE_PLACE = 0.8
 #: Share of the varying text that an element needs to be taken as the one that holds it.
 MAIN_SHARE = 0.6
 
@@ -219,8 +224,8 @@ def place(node: Node) -> str:
     return "/".join(["", *reversed(signs)])
 
 
-def induce(pages: list[str]) -> tuple[str | None, list[str]]:
-    """The path of the element that holds the varying text, and paths of template text.
+def induce(pages: list[str]) -> str | None:
+    """The path of the element that holds the varying text.
 
     Pages with the same longest block count once, as copies of an article say nothing
     about the template.  The path is None if fewer than two pages are left.
@@ -232,7 +237,7 @@ def induce(pages: list[str]) -> tuple[str | None, list[str]]:
         trees.setdefault(text, root)
     roots = sorted(trees.values(), key=lambda r: -len(blocks_of(r)))
     if len(roots) < 2:
-        return None, []
+        return None
     texts = defaultdict(list)
     for other in roots[1:]:
         for x, y in align(roots[0], other)[1]:
@@ -267,12 +272,20 @@ def induce(pages: list[str]) -> tuple[str | None, list[str]]:
     while True:
         below = [p for p in weight if p.rpartition("/")[0] == main and often[p] == 1 and weight[p] >= MAIN_SHARE * max(weight[main], 1) * bool(main or weight[p])]
         if not below:
-            return main or None, template
+            return main or None
         main = max(below, key=lambda p: (weight[p], p))
 
 
-def extract(html: str | None, main: str | None = None, template: list[str] | None = None) -> str:
-    """The article of a page: its blocks joined by line feeds, white space in a block made one space."""
+def mark_of(path: str, text: str) -> int:
+    """Signed 64-bit hash of a block's place and text."""
+    return xxhash.xxh3_64_intdigest(f"{path}\n{text}".encode("utf-8", "replace")) - (1 << 63)
+
+
+def extract(html: str | None, main: str | None = None, template: list[int] | None = None) -> str:
+    """The article of a page: its blocks joined by line feeds, white space in a block made one space.
+
+    Blocks whose marks are in ``template`` are left out.
+    """
     if not html:
         return ""
     root = Tree(html).root
@@ -285,22 +298,44 @@ def extract(html: str | None, main: str | None = None, template: list[str] | Non
             articles.append(node)
         todo += [x for x in reversed(node.parts) if isinstance(x, Node) and not x.beside]
     top = found or (max(articles, key=lambda n: sum(len(t) for _, t in blocks_of(n))) if articles else root)
-    return "\n".join(text for _, text in blocks_of(top, set(template if template is not None else ()), place(top)))
+    known = set(template if template is not None else ())
+    return "\n".join(text for path, text in blocks_of(top, path=place(top)) if not known or mark_of(path, text) not in known)
+
+
+def _block_marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        out = []
+        for host, page, html in zip(batch["host"], batch["page"], batch["html"]):
+            blocks = blocks_of(Tree(html).root)
+            article = mark_of("", max((text for _, text in blocks), key=len, default=""))
+            out += [(host, page, article, mark_of(path, ""), mark_of(path, text)) for path, text in set(blocks)]
+        yield pd.DataFrame(out, columns=["host", "page", "article", "place", "mark"])
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
     """One wrapper per ``host`` of ``pages`` (``page_id, host, html``): ``of, main, template``.
 
-    It is induced from at most SAMPLE_PAGES pages, chosen by a hash.
+    Pages with the same longest block are copies and count once.  ``template`` has the marks of blocks that
+    most of a host's pages hold where little else stands; ``main`` is induced from at most SAMPLE_PAGES pages, chosen by a hash.
     """
-    order = Window.partitionBy("host").orderBy(F.xxhash64("page_id", "html"))
-    sample = pages.where("host is not null and html is not null").withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_PAGES)
+    rows = pages.where("host is not null and html is not null").select("host", "html", F.xxhash64("page_id", "html").alias("page"))
+    marks = rows.mapInPandas(_block_marks, "host string, page long, article long, place long, mark long").checkpoint()
+    articles = marks.groupBy("host", "article").agg(F.min("page").alias("page"))
+    order = Window.partitionBy("host").orderBy("page")
+    chosen = articles.withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_PAGES).select("host", "page", "n")
+    sample = rows.join(chosen, ["host", "page"]).dropDuplicates(["host", "page"])
 
     def wrapper(group: pd.DataFrame) -> pd.DataFrame:
-        main, template = induce(group.sort_values("n")["html"].tolist())
-        return pd.DataFrame({"of": [group["host"].iloc[0]], "main": [main], "template": [template]})
-
-    return sample.select("host", "html", "n").groupBy("host").applyInPandas(wrapper, "of string, main string, template array<string>")
+        return pd.DataFrame({"of": [group["host"].iloc[0]], "main": [induce(group.sort_values("n")["html"].tolist())]})
+
+    mains = sample.select("host", "html", "n").groupBy("host").applyInPandas(wrapper, "of string, main string")
+    sizes = articles.groupBy("host").agg(F.count("*").alias("pages"))
+    held = (marks.select("host", "place", "mark", "article").distinct().groupBy("host", "place", "mark").agg(F.count("*").alias("held"))
+            .join(sizes, "host").withColumn("same", (F.col("held") >= TEMPLATE_PAGES) & (F.col("held") > TEMPLATE_SHARE * F.col("pages"))).checkpoint())
+    places = (held.groupBy("host", "place").agg((F.sum(F.col("held") * F.col("same").cast("int")) / F.sum("held")).alias("share"))
+              .where(F.col("share") >= TEMPLATE_PLACE))
+    template = held.where("same").join(places, ["host", "place"]).groupBy(F.col("host").alias("of")).agg(F.collect_list("mark").alias("template"))
+    return mains.join(template, "of", "left")
 
 
 def main_texts(pages: DataFrame) -> DataFrame:

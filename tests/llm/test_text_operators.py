@@ -154,6 +154,15 @@ def test_page_text_leaves_out_what_lies_beside_the_article(spark):
     assert all(got[i] == f"Head {i}\nOne & two {i}\nThree" for i in range(6)) and got[7] == got[8] == ""
 
 
+def test_only_constant_text_is_template(spark):
+    page = "<html><body><article><h1>Head {0}</h1><p class=byline>{1}</p><p>Text of article {0}, which is the longest</p></article></body></html>"
+    # Most pages are copies of one article; one page has a byline of its own.
+    table = [(i, "http://a.example/x", page.format(max(i - 60, 0), "By Ann" if i == 75 else "By the staff")) for i in range(80)]
+    got = {r.page_id: r.text for r in pages.main_texts(spark.createDataFrame(table, "page_id long, url string, html string")).collect()}
+    assert got[75] == "Head 15\nBy Ann\nText of article 15, which is the longest"
+    assert got[70] == "Head 10\nText of article 10, which is the longest"
+
+
 @pytest.mark.parametrize("page", [
     "<div class='content has-sidebar'><h1>Head</h1><p>A long text</p></div><div class=sidebar>More</div>",
     "<form id=page><article><h1>Head</h1><p>A long text</p></article><div class=ad>Buy</div></form>",
