@@ -5,10 +5,10 @@ Tasks build stripes of the texts they read; stripes of one prefix are merged ele
 element after a shuffle.  A merged stripe gives the frequency of every extension of its
 prefix and, by its greatest entry, whether a longer phrase makes a shorter one redundant.
 
-A phrase is at most as frequent as any part of it.  So the texts are read three times: for
-words, for pairs of frequent words, and for longer phrases in which every pair is frequent.
-What is frequent travels to the tasks as a bit table of a fixed size; a wrong hit in it costs
-some work and is removed when the counts are complete.
+A phrase is at most as frequent as any part of it.  So a first pass over the texts counts the
+hashes of all phrases of up to three words in a table of buckets, which travels small, and only
+phrases whose parts all lie in frequent buckets are spelt out and counted in a second pass.
+Phrases that share a bucket cost some work there and are removed when the counts are complete.
 """
 
 from __future__ import annotations
@@ -31,14 +31,17 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 #: A byte that no UTF-8 text holds.
 CUT = b"\xff"
 CLEAN = bytes.maketrans(PIECE_ENDS + b"\t", CUT * len(PIECE_ENDS) + b" ")
-#: Words counted together in a task, and bits of the table of frequent phrases.
-CHUNK, BITS = 1 << 20, 1 << 27
-#: Parts that the stripe of the empty prefix, which holds all words, and other stripes are dealt into.
-WORD_SEGMENTS, SEGMENTS = 1024, 8
-
-STRIPES = "lang string, prefix string, words int, segment int, next array<string>, n array<long>, total long"
+#: Words counted together in a task.
+CHUNK = 1 << 20
+#: Longest phrases counted in buckets, their occurrences in each bucket, about, and the binary
+#: logarithms of the fewest and most buckets.  The latter bounds what is sent to the tasks: 128 MB.
+BUCKETED, BUCKET_LOAD, BUCKETS = 3, 8, (16, 30)
+#: Parts that a stripe is dealt into by its next words, so that no prefix fills a task.
+SEGMENTS = 16
+
+STRIPES = "lang string, prefix string, words int, segment int, next array<string>, n array<long>"
 SCHEMA = pa.schema([("lang", pa.string()), ("prefix", pa.string()), ("words", pa.int32()), ("segment", pa.int32()),
-                    ("next", pa.list_(pa.string())), ("n", pa.list_(pa.int64())), ("total", pa.int64())])
+                    ("next", pa.list_(pa.string())), ("n", pa.list_(pa.int64()))])
 KEY = ["lang", "prefix", "words", "segment"]
 
 
@@ -47,15 +50,16 @@ def salt(lang: str) -> np.uint64:
 
 
 def is_set(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    at = keys & np.uint64(BITS - 1)
-    return (bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
+    """Whether the buckets of ``keys`` are frequent; there are as many buckets as ``bits`` has bits."""
+    at = keys & np.uint64(8 * len(bits) - 1)
+    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
 class Words(dict):
     """Numbers the words of one language as they come; 0 stands for piece ends and for words that are not frequent."""
 
     def __init__(self, lang: str, frequent: np.ndarray | None):
-        self.salt, self.frequent = salt(lang), frequent
+        self.salt, self.frequent, self.seen = salt(lang), frequent, 0
         self.forget()
 
     def forget(self) -> None:
@@ -75,72 +79,121 @@ class Words(dict):
 
     def numbers(self, text: bytes) -> np.ndarray:
         words = text.lower().translate(CLEAN).replace(CUT, b" \xff ").split()
+        self.seen += len(words) - words.count(CUT)
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
-def stripes_of(lang: str, words: Words, at: np.ndarray, lengths: range, frequent_pairs: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Stripes of the phrases of ``lengths`` words in the word numbers ``at``, which are parted by 0."""
+def phrase_keys(words: Words, at: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For 1 to BUCKETED words, where the word numbers ``at``, parted by 0, hold a phrase, and hashes of these phrases."""
+    hashes = np.array(words.hashes, np.uint64)[at]
+    here, keys = at > 0, mix(words.salt + hashes)
+    yield here, keys
+    for length in range(2, BUCKETED + 1):
+        here, keys = here[:-1] & (at[length - 1:] > 0), mix(keys[:-1] + hashes[length - 1:])
+        yield here, keys
+
+
+def stripes_of(lang: str, words: Words, at: np.ndarray, longest: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Stripes of the phrases of up to ``longest`` words in the word numbers ``at``, which are parted by 0."""
     spelt, hashes = pa.array(words.spelt, pa.binary()), np.array(words.hashes, np.uint64)
-    joined = (at[:-1] > 0) & (at[1:] > 0)
-    if frequent_pairs is not None:
-        pair = np.flatnonzero(joined)
-        joined[pair] = is_set(frequent_pairs, mix(mix(words.salt + hashes[at[pair]]) + hashes[at[pair + 1]]))
-    number, here = np.zeros(len(at), np.int64), at > 0
-    for length in range(1, lengths[-1] + 1):
+    parts = []
+    for here, keys in phrase_keys(words, at):
+        here[here] = is_set(frequent, keys[here])
+        parts.append(here)
+    number, here = np.zeros(len(at), np.int64), parts[0]
+    for length in range(1, longest + 1):
         if length > 1:
-            here = here[:-1] & joined[length - 2:]
+            part = min(length, BUCKETED)
+            here = here[:-1] & parts[part - 1][length - part:]
         begin = np.flatnonzero(here)
         if not len(begin):
             return
         # A phrase is known by the number of its prefix and its last word.
         phrases, first, same, n = np.unique(number[begin] * len(spelt) + at[begin + length - 1],
                                             return_index=True, return_inverse=True, return_counts=True)
-        if length in lengths:
-            prefix, last = np.divmod(phrases, len(spelt))
-            segment = (hashes[last] % np.uint64(WORD_SEGMENTS if length == 1 else SEGMENTS)).astype(np.int32)
-            order = np.lexsort((segment, prefix))
-            prefix, segment, last, n = prefix[order], segment[order], last[order], n[order]
-            heads = np.flatnonzero(np.append(True, (np.diff(prefix) != 0) | (np.diff(segment) != 0)))
-            places = begin[first[order[heads]]]
-            parts = [spelt.take(pa.array(at[places + i])) for i in range(length - 1)]
-            text = pc.binary_join_element_wise(*parts, b" ") if parts else pa.array([b""] * len(heads), pa.binary())
-            ends = pa.array(np.append(heads, len(n)).astype(np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(heads)), text.cast(pa.string()), pa.array(np.full(len(heads), length, np.int32)),
-                 pa.array(segment[heads]), pa.ListArray.from_arrays(ends, spelt.take(pa.array(last)).cast(pa.string())),
-                 pa.ListArray.from_arrays(ends, pa.array(n)), pa.array(np.add.reduceat(n, heads))], schema=SCHEMA)
+        prefix, last = np.divmod(phrases, len(spelt))
+        segment = (hashes[last] % np.uint64(SEGMENTS)).astype(np.int32)
+        order = np.lexsort((segment, prefix))
+        prefix, segment, last, n = prefix[order], segment[order], last[order], n[order]
+        heads = np.flatnonzero(np.append(True, (np.diff(prefix) != 0) | (np.diff(segment) != 0)))
+        places = begin[first[order[heads]]]
+        spelling = [spelt.take(pa.array(at[places + i])) for i in range(length - 1)]
+        text = pc.binary_join_element_wise(*spelling, b" ") if spelling else pa.array([b""] * len(heads), pa.binary())
+        ends = pa.array(np.append(heads, len(n)).astype(np.int32))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([lang] * len(heads)), text.cast(pa.string()), pa.array(np.full(len(heads), length, np.int32)),
+             pa.array(segment[heads]), pa.ListArray.from_arrays(ends, spelt.take(pa.array(last)).cast(pa.string())),
+             pa.ListArray.from_arrays(ends, pa.array(n))], schema=SCHEMA)
         number = np.zeros(len(here), np.int64)
         number[begin] = same
 
 
-def _builder(lengths: range, frequent_words, frequent_pairs):
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        singles, pairs = (None if x is None else x.value for x in (frequent_words, frequent_pairs))
-        known: dict[str, Words] = {}
-        held: dict[str, list] = {}
-        size = 0
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            for lang, texts in held.items():
-                yield from stripes_of(lang, known[lang], np.concatenate(texts), lengths, pairs)
-                if len(known[lang]) > REMEMBERED_WORDS:
-                    known[lang].forget()
-            held.clear()
+def chunks_of(batches: Iterator[pa.RecordBatch], frequent: np.ndarray | None) -> Iterator[tuple[str, Words, np.ndarray]]:
+    """The word numbers of many texts of one language at a time; 0 parts pieces and texts."""
+    known: dict[str, Words] = {}
+    held: dict[str, list] = {}
+    size = 0
+
+    def flush() -> Iterator[tuple[str, Words, np.ndarray]]:
+        for lang, texts in held.items():
+            yield lang, known[lang], np.concatenate(texts)
+            if len(known[lang]) > REMEMBERED_WORDS:
+                known[lang].forget()
+        held.clear()
+
+    for batch in batches:
+        for i in range(len(batch)):
+            lang = batch.column(0)[i].as_py()
+            if lang not in known:
+                known[lang] = Words(lang, frequent)
+            numbers = known[lang].numbers(batch.column(1)[i].as_py())
+            held.setdefault(lang, [np.zeros(1, np.int64)]).extend([numbers, np.zeros(1, np.int64)])
+            size += len(numbers)
+            if size >= CHUNK:
+                yield from flush()
+                size = 0
+    yield from flush()
+
+
+def frequent_buckets(docs: DataFrame, least: int) -> np.ndarray:
+    """One bit for each bucket of phrase hashes, set if its phrases occur ``least`` times or more together."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    exponent = min(max(int(size / 6 * BUCKETED / BUCKET_LOAD).bit_length(), BUCKETS[0]), BUCKETS[1])
+    # Counts need not be told apart from ``least`` on.
+    kind = np.min_scalar_type(least)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, words, at in chunks_of(batches, None):
+            found = [keys[here] for here, keys in phrase_keys(words, at)]
+            buckets, n = np.unique((np.concatenate(found) & np.uint64((1 << exponent) - 1)).astype(np.uint32), return_counts=True)
+            segments, heads = np.unique(buckets >> 16, return_index=True)
+            ends = np.append(heads, len(buckets)).astype(np.int32)
+            values = [(buckets & 0xFFFF).astype(np.uint16), np.minimum(n, least).astype(kind)]
+            columns = [pa.Array.from_buffers(pa.binary(), len(segments), [None, pa.py_buffer(ends * x.itemsize), pa.py_buffer(x)]) for x in values]
+            yield pa.RecordBatch.from_arrays([pa.array(segments.astype(np.int32)), *columns], ["segment", "buckets", "n"])
 
-        for batch in batches:
-            for i in range(len(batch)):
-                lang, text = batch.column(0)[i].as_py(), batch.column(1)[i].as_py()
-                if lang not in known:
-                    known[lang] = Words(lang, singles)
-                numbers = known[lang].numbers(text)
-                held.setdefault(lang, [np.zeros(1, np.int64)]).extend([numbers, np.zeros(1, np.int64)])
-                size += len(numbers)
-                if size >= CHUNK:
-                    yield from flush()
-                    size = 0
-        yield from flush()
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def bits(segment: int, counts: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([segment], pa.int32()), pa.array([np.packbits(counts >= least, bitorder="little").tobytes()])],
+                                              ["segment", "bits"])
 
-    return build
+        last, counts = None, np.zeros(1 << 16, np.int64)
+        for batch in batches:
+            for segment, buckets, n in zip(*(column.to_pylist() for column in batch.columns)):
+                if segment != last:
+                    if last is not None:
+                        yield bits(last, counts)
+                    last, counts = segment, np.zeros(1 << 16, np.int64)
+                counts[np.frombuffer(buckets, np.uint16)] += np.frombuffer(n, kind)
+        if last is not None:
+            yield bits(last, counts)
+
+    counted = docs.mapInArrow(count, "segment int, buckets binary, n binary")
+    merged = counted.repartition("segment").sortWithinPartitions("segment").mapInArrow(merge, "segment int, bits binary").toArrow()
+    table = np.zeros((1 << exponent - 16, 1 << 13), np.uint8)
+    for segment, found in zip(merged["segment"].to_pylist(), merged["bits"].to_pylist()):
+        table[segment] = np.frombuffer(found, np.uint8)
+    return table.ravel()
 
 
 def merge_stripes(stripes: pa.Table) -> pa.Table:
@@ -153,9 +206,8 @@ def merge_stripes(stripes: pa.Table) -> pa.Table:
     entries = pa.table({"group": np.repeat(group, sizes), "next": pc.list_flatten(stripes["next"]), "n": pc.list_flatten(stripes["n"])})
     added = entries.group_by(["group", "next"], use_threads=False).aggregate([("n", "sum")]).sort_by("group")
     ends = np.searchsorted(added["group"].to_numpy(), np.arange(len(heads) + 1)).astype(np.int32)
-    total = np.add.reduceat(stripes["total"].to_numpy(), heads)
     lists = [pa.ListArray.from_arrays(pa.array(ends), added[c].combine_chunks()) for c in ("next", "n_sum")]
-    return pa.table([*(stripes[k].take(pa.array(heads)) for k in KEY), *lists, total], schema=SCHEMA)
+    return pa.table([*(stripes[k].take(pa.array(heads)) for k in KEY), *lists], schema=SCHEMA)
 
 
 def _merger(least: int):
@@ -167,7 +219,7 @@ def _merger(least: int):
             ends = np.append(0, np.cumsum(np.bincount(np.repeat(np.arange(len(sizes)), sizes), kept, len(sizes)))).astype(np.int32)
             words = pc.list_flatten(stripes["next"]).combine_chunks().filter(pa.array(kept))
             lists = [pa.ListArray.from_arrays(pa.array(ends), x) for x in (words, pa.array(n[kept]))]
-            yield from pa.table([*(stripes[k] for k in KEY), *lists, stripes["total"]], schema=SCHEMA).to_batches()
+            yield from pa.table([*(stripes[k] for k in KEY), *lists], schema=SCHEMA).to_batches()
 
         last = SCHEMA.empty_table()
         for batch in batches:
@@ -181,35 +233,22 @@ def _merger(least: int):
     return merge
 
 
-def count_stripes(docs: DataFrame, lengths: range, least: int, frequent_words=None, frequent_pairs=None) -> DataFrame:
-    """Merged stripes of all phrases of ``lengths`` words, with the extensions found ``least`` times or more.
+def count_stripes(docs: DataFrame, longest: int, least: int) -> DataFrame:
+    """Merged stripes of all phrases of up to ``longest`` words, with the extensions found ``least`` times or more.
 
-    ``docs`` holds ``lang, text``, none of them null; ``total`` counts all extensions.
+    ``docs`` holds ``lang, text``, none of them null.  A stripe of 0 words has the number of all words.
     """
-    built = docs.select("lang", F.col("text").cast("binary")).mapInArrow(_builder(lengths, frequent_words, frequent_pairs), STRIPES)
-    merged = built.repartition(*KEY).sortWithinPartitions(*KEY).mapInArrow(_merger(least), STRIPES)
-    return merged.where((F.col("words") == 1) | (F.size("next") > 0)).checkpoint()
+    docs = docs.select("lang", F.col("text").cast("binary").alias("text"))
+    shared = docs.sparkSession.sparkContext.broadcast(frequent_buckets(docs, least))
 
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, words, at in chunks_of(batches, shared.value):
+            yield from stripes_of(lang, words, at, longest, shared.value)
+            yield pa.RecordBatch.from_pylist([{"lang": lang, "prefix": "", "words": 0, "segment": 0, "next": [""], "n": [words.seen]}], SCHEMA)
+            words.seen = 0
 
-def frequent_bits(stripes: DataFrame):
-    """A broadcast table of BITS bits in which the phrases of ``stripes``, of at most two words, are set."""
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.empty(0, np.uint64)]
-            for row in batch.to_pylist():
-                start = salt(row["lang"])
-                if row["prefix"]:
-                    start = mix(np.array([xxhash.xxh3_64_intdigest(row["prefix"].encode())], np.uint64) + start)
-                found.append(mix(np.array([xxhash.xxh3_64_intdigest(w.encode()) for w in row["next"]], np.uint64) + start))
-            at = np.unique(np.concatenate(found) & np.uint64(BITS - 1))
-            yield pa.RecordBatch.from_arrays([pa.array((at >> np.uint64(6)).astype(np.int64)),
-                                              pa.array((np.uint64(1) << (at & np.uint64(63))).view(np.int64))], ["slot", "bit"])
-
-    rows = stripes.select("lang", "prefix", "next").mapInArrow(places, "slot long, bit long")
-    set_bits = rows.groupBy("slot").agg(F.bit_or("bit").alias("bits")).toArrow()
-    bits = np.zeros(BITS >> 6, np.uint64)
-    bits[set_bits["slot"].to_numpy()] = set_bits["bits"].to_numpy().view(np.uint64)
-    return stripes.sparkSession.sparkContext.broadcast(bits)
+    merged = docs.mapInArrow(build, STRIPES).repartition(*KEY).sortWithinPartitions(*KEY).mapInArrow(_merger(least), STRIPES)
+    return merged.where(F.size("next") > 0).checkpoint()
 
 
 def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int = 2000) -> DataFrame:
@@ -226,17 +265,11 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text").where("text is not null")
-    words = count_stripes(docs, range(1, 2), least)
-    frequent_words = frequent_bits(words)
-    pairs = count_stripes(docs, range(2, 3), least, frequent_words)
-    stripes = words.unionByName(pairs)
-    if longest > 2:
-        stripes = stripes.unionByName(count_stripes(docs, range(3, longest + 1), least, frequent_words, frequent_bits(pairs)))
-
+    stripes = count_stripes(docs, longest, least)
     entries = stripes.select("lang", "prefix", "words", F.inline(F.arrays_zip("next", "n")))
-    counts = entries.select("lang", "words", "prefix", F.when(F.col("words") == 1, F.col("next"))
+    counts = entries.select("lang", "words", "prefix", F.when(F.col("words") < 2, F.col("next"))
                             .otherwise(F.concat_ws(" ", "prefix", "next")).alias("phrase"), F.col("n").alias("a"))
-    candidates = counts.where("words > 1")
+    parts, candidates = counts.where("words > 0"), counts.where("words > 1")
 
     # The greatest extension of a phrase, to either side.
     after_first = F.expr("substring(phrase, instr(phrase, ' ') + 1)")
@@ -248,11 +281,11 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     cuts = (kept.select("lang", "phrase", "a", "words", F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("k"))
             .select("lang", "phrase", "a", "k", F.array_join(F.slice(word, F.lit(1), F.col("k")), " ").alias("first"),
                     F.array_join(F.slice(word, F.col("k") + 1, F.col("words")), " ").alias("rest")))
-    total = words.groupBy("lang").agg(F.sum("total").alias("n"))
+    total = counts.where("words = 0").select("lang", F.col("a").alias("n"))
     score = F.expr("cast(1000 * cast(a as decimal(18, 0)) * cast(n as decimal(16, 0)) as decimal(38, 0))"
                    " div (cast(l as decimal(18, 0)) * cast(r as decimal(18, 0)))")
-    scored = (cuts.join(counts.select("lang", F.col("phrase").alias("first"), F.col("a").alias("l")), ["lang", "first"])
-              .join(counts.select("lang", F.col("phrase").alias("rest"), F.col("a").alias("r")), ["lang", "rest"])
+    scored = (cuts.join(parts.select("lang", F.col("phrase").alias("first"), F.col("a").alias("l")), ["lang", "first"])
+              .join(parts.select("lang", F.col("phrase").alias("rest"), F.col("a").alias("r")), ["lang", "rest"])
               .join(total, "lang").withColumn("score", score)
               .groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut")))
     ranked = rank_top(scored.select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score"), top,

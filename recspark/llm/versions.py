@@ -17,8 +17,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: A sentence end at least 120 characters into a line ends a passage, as does the line.
-PASSAGE = r"[^\n]{120,}?[.!?](?= )|[^\n]*\n|[^\n]+"
+#: A sentence end at least 40 characters into a line ends a passage, as does the line.
+PASSAGE = r"[^\n]{40,}?[.!?](?= )|[^\n]*\n|[^\n]+"
 #: Cells of a fingerprint and of a first and second sketch of a block: three times a power of two each.
 CELLS, BLOCK_CELLS = 24, (24, 96)
 #: Digests of both texts that a block holds, about.

@@ -11,7 +11,7 @@ from recspark.llm import versions
 
 
 def passages_of(text):
-    return set(re.findall(r"[^\n]{120,}?[.!?](?= )|[^\n]*\n|[^\n]+", text))
+    return set(re.findall(r"[^\n]{40,}?[.!?](?= )|[^\n]*\n|[^\n]+", text))
 
 
 @pytest.fixture(scope="module")
