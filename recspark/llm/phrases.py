@@ -56,10 +56,10 @@ def is_set(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 class Words(dict):
-    """Numbers the words of one language as they come; 0 stands for piece ends and for words that are not frequent."""
+    """Numbers the words of one language as they come; 0 stands for the end of a piece."""
 
-    def __init__(self, lang: str, frequent: np.ndarray | None):
-        self.salt, self.frequent, self.seen = salt(lang), frequent, 0
+    def __init__(self, lang: str):
+        self.salt, self.seen = salt(lang), 0
         self.forget()
 
     def forget(self) -> None:
@@ -68,13 +68,9 @@ class Words(dict):
         self.spelt, self.hashes = [b""], [0]
 
     def __missing__(self, word: bytes) -> int:
-        value = xxhash.xxh3_64_intdigest(word)
-        number = 0
-        if self.frequent is None or is_set(self.frequent, mix(np.array([value], np.uint64) + self.salt))[0]:
-            number = len(self.spelt)
-            self.spelt.append(word)
-            self.hashes.append(value)
-        self[word] = number
+        number = self[word] = len(self.spelt)
+        self.spelt.append(word)
+        self.hashes.append(xxhash.xxh3_64_intdigest(word))
         return number
 
     def numbers(self, text: bytes) -> np.ndarray:
@@ -128,7 +124,7 @@ def stripes_of(lang: str, words: Words, at: np.ndarray, longest: int, frequent:
         number[begin] = same
 
 
-def chunks_of(batches: Iterator[pa.RecordBatch], frequent: np.ndarray | None) -> Iterator[tuple[str, Words, np.ndarray]]:
+def chunks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words, np.ndarray]]:
     """The word numbers of many texts of one language at a time; 0 parts pieces and texts."""
     known: dict[str, Words] = {}
     held: dict[str, list] = {}
@@ -145,7 +141,7 @@ def chunks_of(batches: Iterator[pa.RecordBatch], frequent: np.ndarray | None) ->
         for i in range(len(batch)):
             lang = batch.column(0)[i].as_py()
             if lang not in known:
-                known[lang] = Words(lang, frequent)
+                known[lang] = Words(lang)
             numbers = known[lang].numbers(batch.column(1)[i].as_py())
             held.setdefault(lang, [np.zeros(1, np.int64)]).extend([numbers, np.zeros(1, np.int64)])
             size += len(numbers)
@@ -163,7 +159,7 @@ def frequent_buckets(docs: DataFrame, least: int) -> np.ndarray:
     kind = np.min_scalar_type(least)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words, at in chunks_of(batches, None):
+        for _, words, at in chunks_of(batches):
             found = [keys[here] for here, keys in phrase_keys(words, at)]
             buckets, n = np.unique((np.concatenate(found) & np.uint64((1 << exponent) - 1)).astype(np.uint32), return_counts=True)
             segments, heads = np.unique(buckets >> 16, return_index=True)
@@ -242,7 +238,7 @@ def count_stripes(docs: DataFrame, longest: int, least: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(frequent_buckets(docs, least))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, words, at in chunks_of(batches, shared.value):
+        for lang, words, at in chunks_of(batches):
             yield from stripes_of(lang, words, at, longest, shared.value)
             yield pa.RecordBatch.from_pylist([{"lang": lang, "prefix": "", "words": 0, "segment": 0, "next": [""], "n": [words.seen]}], SCHEMA)
             words.seen = 0
