@@ -1,12 +1,13 @@
-"""Per-user top-k over the catalogue without building the users x movies product.
+"""Per-user top-k over the catalogue without scoring every user against every movie.
 
 Users and movies are each packed into blocks of bounded size, one row per
-block.  Every block of users meets every block of movies: a task scores the
-pair with one matrix product, masks the movies a user rated and keeps the k
-best of each user.  A per-user window then merges the winners of all blocks,
-ties broken by movie_id.  Blocks stay inside Spark, which broadcasts the
+block.  Every block of users meets every block of movies.  Inside a block the
+movies are ordered by the length of their vectors, and since a score is at most
+the product of two lengths, a task stops as soon as no movie that follows can
+reach the k best found so far.  A per-user window then merges the winners of all
+blocks, ties broken by movie_id.  Blocks stay inside Spark, which broadcasts the
 movies' only if they are small enough, and the same plan serves any number
-of users and movies.  The result is exact: every unrated candidate is scored.
+of users and movies.  The result is exact.
 """
 
 from __future__ import annotations
@@ -21,8 +22,10 @@ from pyspark.sql import functions as F
 from recspark.functions.vectors import dot
 from recspark.operators.votes import rank_top
 
-# Movies and users in one block, and rated movies listed in one block of users.
-MOVIES_PER_BLOCK, USERS_PER_BLOCK, RATED_PER_BLOCK = 4_096, 1_024, 1_000_000
+# Movies and users in one block, rated movies listed in one block of users, and movies scored in one step.
+MOVIES_PER_BLOCK, USERS_PER_BLOCK, RATED_PER_BLOCK, STEP = 32_768, 4_096, 1_000_000, 512
+# What rounding may add to a score, relative to the product of the lengths.
+ROUNDING = 1e-12
 
 MOVIE_BLOCKS = "movie_ids array<int>, movie_vectors array<double>"
 USER_BLOCKS = "user_ids array<int>, user_vectors array<double>, n_rated array<int>, rated array<int>"
@@ -46,13 +49,27 @@ def _flat(vectors: pd.Series, rank: int) -> np.ndarray:
     return np.concatenate([np.asarray(v, dtype=float)[:rank] for v in vectors])
 
 
-def movie_blocks(movies: DataFrame, rank: int, max_block: int = MOVIES_PER_BLOCK) -> DataFrame:
-    """Rows of at most ``max_block`` movies with their vectors, ids ascending inside a row."""
+def lengths(vectors: np.ndarray) -> np.ndarray:
+    """Euclidean length of each row; infinite for one with a value that is not finite."""
+    found = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+    return np.where(np.isfinite(found), found, np.inf)
+
+
+def longest_first(ids: np.ndarray, vectors: np.ndarray, step: int) -> np.ndarray:
+    """An order in which no step of movies holds a longer vector than the one before; ids ascend within a step."""
+    order = np.lexsort((ids, -lengths(vectors)))
+    return np.concatenate([part[np.argsort(ids[part])] for part in np.split(order, range(step, len(order), step))])
+
+
+def movie_blocks(movies: DataFrame, rank: int, max_block: int = MOVIES_PER_BLOCK, step: int = STEP) -> DataFrame:
+    """Rows of at most ``max_block`` movies with their vectors, in the order of ``longest_first``."""
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), max_block):
-                own = batch.iloc[at:at + max_block].sort_values("movie_id")
-                yield pd.DataFrame({"movie_ids": [own["movie_id"].to_numpy()], "movie_vectors": [_flat(own["features"], rank)]})
+                own = batch.iloc[at:at + max_block]
+                ids, vectors = own["movie_id"].to_numpy(), _flat(own["features"], rank).reshape(len(own), -1)
+                order = longest_first(ids, vectors, step)
+                yield pd.DataFrame({"movie_ids": [ids[order]], "movie_vectors": [vectors[order].ravel()]})
 
     # Rebalancing joins small partitions, so that blocks are full.
     return (movies.select(F.col("movie_id").cast("int"), "features").hint("rebalance", "movie_id")
@@ -77,36 +94,82 @@ def user_blocks(users: DataFrame, rank: int) -> DataFrame:
             .mapInPandas(pack, USER_BLOCKS))
 
 
-def _score_blocks(k: int):
+def best_unrated(users: np.ndarray, n_rated: np.ndarray, rated: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
+                 k: int, step: int = STEP) -> tuple[np.ndarray, np.ndarray, int]:
+    """Each user's ``k`` best movies outside their ``rated`` ones, best ones not yet in order.
+
+    Movies come in the order of ``longest_first``.  Returns the rows of users and of movies, side by side,
+    and how many pairs were scored.  Movies tied at the cut may exceed ``k``, by ``k`` a step at most.
+    """
+    reach = lengths(users) * (1 + ROUNDING)
+    longest = lengths(vectors)
+    by_id = np.argsort(ids)
+    at = by_id[np.minimum(np.searchsorted(ids, rated, sorter=by_id), len(ids) - 1)]
+    hit = ids[at] == rated
+    owner, at = np.repeat(np.arange(len(users)), n_rated)[hit], at[hit]
+    best = np.full((len(users), k), -np.inf)
+    rows, cols, scored = [], [], 0
+    for begin in range(0, len(ids), step):
+        top = longest[begin:begin + step].max()
+        # A zero vector scores 0 with whatever is finite.
+        most = np.where(reach == 0, 0.0, reach * top) if np.isfinite(top) else np.full(len(users), np.inf)
+        open_users = np.flatnonzero(most >= best.min(axis=1))
+        if not len(open_users):
+            break
+        scores = users[open_users] @ vectors[begin:begin + step].T
+        scored += scores.size
+        scores[~np.isfinite(scores)] = -np.inf
+        place = np.full(len(users), -1)
+        place[open_users] = np.arange(len(open_users))
+        own = (at >= begin) & (at < begin + step) & (place[owner] >= 0)
+        scores[place[owner[own]], at[own] - begin] = -np.inf
+        both = np.concatenate([best[open_users], scores], axis=1)
+        best[open_users] = np.partition(both, both.shape[1] - k, axis=1)[:, -k:]
+        wanted = (scores >= best[open_users].min(axis=1)[:, None]) & np.isfinite(scores)
+        for row in np.flatnonzero(wanted.sum(axis=1) > k):
+            kept = best_k(scores[row], k)
+            wanted[row] = False
+            wanted[row, kept] = True
+        found = np.nonzero(wanted)
+        rows.append(open_users[found[0]])
+        cols.append(found[1] + begin)
+    none = np.empty(0, np.int64)
+    return np.concatenate([none, *rows]), np.concatenate([none, *cols]), scored
+
+
+def best_of_each(owner: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Positions of the ``k`` best entries of each owner: by score, ties by lower id."""
+    order = np.lexsort((ids, -scores, owner))
+    sorted_owner = owner[order]
+    return order[np.arange(len(order)) - np.searchsorted(sorted_owner, sorted_owner) < k]
+
+
+def _score_blocks(k: int, step: int):
     """mapInPandas function: each user's ``k`` best unrated movies of a pair of blocks."""
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for pair in batch.itertuples(index=False):
                 users = pair.user_vectors.reshape(len(pair.user_ids), -1)
                 movies = pair.movie_vectors.reshape(len(pair.movie_ids), -1)
-                scores = users @ movies.T
-                at = np.minimum(np.searchsorted(pair.movie_ids, pair.rated), len(pair.movie_ids) - 1)
-                hit = pair.movie_ids[at] == pair.rated
-                scores[np.repeat(np.arange(len(users)), pair.n_rated)[hit], at[hit]] = -np.inf
-                picks = [best_k(row, k) for row in scores]
-                rows, cols = np.repeat(np.arange(len(users)), [len(x) for x in picks]), np.concatenate(picks)
+                rows, cols, _ = best_unrated(users, pair.n_rated, pair.rated, pair.movie_ids, movies, k, step)
                 # Summed pair by pair, equal vectors score the same in whatever block they are.
-                yield pd.DataFrame({"user_id": pair.user_ids[rows], "movie_id": pair.movie_ids[cols],
-                                    "prediction": np.einsum("ij,ij->i", users[rows], movies[cols])})
+                scores = np.einsum("ij,ij->i", users[rows], movies[cols])
+                kept = best_of_each(rows, pair.movie_ids[cols], scores, k)
+                yield pd.DataFrame({"user_id": pair.user_ids[rows[kept]], "movie_id": pair.movie_ids[cols[kept]], "prediction": scores[kept]})
 
     return score
 
 
 def top_k_unrated(users: DataFrame, movies: DataFrame, k: int = 50, rank: int = 8,
-                  max_block: int = MOVIES_PER_BLOCK) -> DataFrame:
+                  max_block: int = MOVIES_PER_BLOCK, step: int = STEP) -> DataFrame:
     """`user_id, rank, movie_id, prediction`: each user's k best movies not yet rated.
 
     ``users``: `user_id, features, rated` where `rated` is an array of the
     movie ids to exclude (bounded by the number of distinct movies).
     ``movies``: `movie_id, features`, one row per candidate movie.
     """
-    pairs = user_blocks(users, rank).crossJoin(movie_blocks(movies, rank, max_block))
-    best = pairs.mapInPandas(_score_blocks(k), "user_id int, movie_id int, prediction double")
+    pairs = user_blocks(users, rank).crossJoin(movie_blocks(movies, rank, max_block, step))
+    best = pairs.mapInPandas(_score_blocks(k, step), "user_id int, movie_id int, prediction double")
     ranked = rank_top(best, k, [F.desc("prediction"), F.asc("movie_id")], by=["user_id"])
     return ranked.select("user_id", "rank", "movie_id", "prediction")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recspark.operators import factors, recommend
+from recspark.operators import factors, recommend, similar
 from recspark.operators.catalog import attach_titles
 from recspark.operators.splits import SPLITS, add_personal
 from recspark.plans import inputs
@@ -81,6 +81,15 @@ def recommend_all_users_fixed(spark: SparkSession, base: str, k: int = 50) -> Da
                                    k, model.rank)
 
 
+def similar_movies_fixed(spark: SparkSession, base: str, k: int = 50) -> DataFrame:
+    """For every catalogue movie, the k movies nearest to it in taste: by the cosine of their saved vectors."""
+    catalog = inputs.catalog(spark, base)
+    rows = catalog_vectors(catalog, saved_model(spark, base)).withColumnRenamed("movie_id", "id")
+    found = similar.most_similar(rows, SAVED_RANK, k).withColumnRenamed("similar_id", "movie_id")
+    return attach_titles(found, catalog).select(F.col("id").alias("movie_id"), "rank", F.col("movie_id").alias("similar_movie_id"),
+                                                F.col("title").alias("similar_title"), "similarity")
+
+
 def user_validation_error_fixed(spark: SparkSession, base: str) -> DataFrame:
     """Per user with scored validation rows: rows scored and RMSE under the saved model.
 
@@ -167,6 +176,15 @@ RECOMMEND_ALL_USERS_FIXED_SQL = with_ctes(VALID_RATINGS_CTE, CATALOG_CTE) + f"""
     ranked AS (SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id
         ORDER BY prediction DESC, movie_id) AS INTEGER) AS rank, movie_id, prediction FROM scored)
     SELECT user_id, rank, movie_id, prediction FROM ranked WHERE rank <= 50"""
+SIMILAR_MOVIES_FIXED_SQL = with_ctes(CATALOG_CTE) + """,
+    v AS (SELECT c.movie_id, c.title, CAST(m.features AS DOUBLE[]) AS f FROM catalog c JOIN movie_factors m ON c.movie_id = m.movie_id),
+    sized AS (SELECT *, sqrt(list_dot_product(f, f)) AS length FROM v),
+    usable AS (SELECT * FROM sized WHERE length > 0 AND isfinite(length)),
+    scored AS (SELECT a.movie_id, b.movie_id AS similar_movie_id, b.title AS similar_title,
+        list_dot_product(a.f, b.f) / (a.length * b.length) AS similarity FROM usable a JOIN usable b ON a.movie_id <> b.movie_id),
+    ranked AS (SELECT movie_id, CAST(row_number() OVER (PARTITION BY movie_id
+        ORDER BY similarity DESC, similar_movie_id) AS INTEGER) AS rank, similar_movie_id, similar_title, similarity FROM scored)
+    SELECT movie_id, rank, similar_movie_id, similar_title, similarity FROM ranked WHERE rank <= 50"""
 USER_VALIDATION_ERROR_FIXED_SQL = _R + f""" SELECT l.user_id, count(*) AS n_scored,
     sqrt(avg((l.rating - {_DOT}) * (l.rating - {_DOT}))) AS rmse
     FROM labelled l JOIN user_factors u ON l.user_id = u.user_id JOIN movie_factors m ON l.movie_id = m.movie_id

@@ -50,6 +50,7 @@ EXACT = [
     (saved_model.new_user_predictions_fixed, saved_model.NEW_USER_PREDICTIONS_FIXED_SQL),
     (saved_model.recommend_fixed, saved_model.RECOMMEND_FIXED_SQL),
     (saved_model.recommend_all_users_fixed, saved_model.RECOMMEND_ALL_USERS_FIXED_SQL),
+    (saved_model.similar_movies_fixed, saved_model.SIMILAR_MOVIES_FIXED_SQL),
     (saved_model.user_validation_error_fixed, saved_model.USER_VALIDATION_ERROR_FIXED_SQL),
     (saved_model.recommendation_coverage_fixed, saved_model.RECOMMENDATION_COVERAGE_FIXED_SQL),
     (tables.ingest_ratings_table, tables.INGEST_RATINGS_TABLE_SQL),
