@@ -2,24 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recspark.functions.times import file_day, utc_day
+from recspark.functions.times import SECONDS_PER_DAY, file_day
 
 LATE_AFTER_DAYS = 7
 
 
+def days_late() -> Column:
+    """Arrival day in the file name minus the UTC day of ts, in whole days.
+
+    Counted in day numbers, not dates, so it holds for every ts; more days than an int holds count as the most it does.
+    """
+    days = F.unix_date(file_day("file")) - F.floor(F.col("ts") / SECONDS_PER_DAY)
+    return F.least(F.greatest(days, F.lit(-(1 << 31))), F.lit((1 << 31) - 1)).cast("int")
+
+
 def with_days_late(ratings: DataFrame) -> DataFrame:
-    """Add `days_late`: arrival day in the file name minus the UTC day of ts."""
-    return ratings.withColumn("days_late", F.datediff(file_day("file"), utc_day("ts")))
+    """Add `days_late`, see there."""
+    return ratings.withColumn("days_late", days_late())
 
 
 def late_rating_lines(ratings: DataFrame, after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Valid rows that arrived more than ``after_days`` days after they were made."""
     return (with_days_late(ratings).where(F.col("days_late") > after_days)
             .select("user_id", "movie_id", "rating", "ts", "file",
-                    F.col("days_late").cast("int")))
+                    "days_late"))
 
 
 def duplicate_rating_pairs(ratings: DataFrame) -> DataFrame:
@@ -46,7 +55,7 @@ def ingest_audit_per_file(classified: DataFrame, after_days: int = LATE_AFTER_DA
     ``classified`` is the output of classify_rating_lines with a `file` column.
     """
     valid = F.col("valid")
-    late = valid & (F.datediff(file_day("file"), utc_day("ts")) > after_days)
+    late = valid & (days_late() > after_days)
     return (classified.groupBy("file")
             .agg(F.count(F.lit(1)).alias("n_lines"),
                  F.count_if(valid).alias("n_valid"),

@@ -174,6 +174,33 @@ def top_k_unrated(users: DataFrame, movies: DataFrame, k: int = 50, rank: int =
     return ranked.select("user_id", "rank", "movie_id", "prediction")
 
 
+def candidates_above(users: DataFrame, movies: DataFrame, vector: list[float], rank: int) -> DataFrame:
+    """`user_id, n_above`: how many unrated movies score higher with a user than one with ``vector`` would.
+
+    ``users`` and ``movies`` are as in top_k_unrated.  Scores are counted where they arise, so no pair leaves its task.
+    """
+    vector = np.array(vector, dtype=float)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for pair in batch.itertuples(index=False):
+                users = pair.user_vectors.reshape(len(pair.user_ids), -1)
+                movies = pair.movie_vectors.reshape(len(pair.movie_ids), -1)
+                bar = (users @ vector)[:, None]
+                above = np.zeros(len(users), np.int64)
+                for at in range(0, len(movies), STEP):
+                    above += (users @ movies[at:at + STEP].T > bar).sum(axis=1)
+                by_id = np.argsort(pair.movie_ids)
+                at = by_id[np.minimum(np.searchsorted(pair.movie_ids, pair.rated, sorter=by_id), len(by_id) - 1)]
+                hit = pair.movie_ids[at] == pair.rated
+                owner, at = np.repeat(np.arange(len(users)), pair.n_rated)[hit], at[hit]
+                higher = np.einsum("ij,ij->i", users[owner], movies[at]) > bar[owner, 0]
+                yield pd.DataFrame({"user_id": pair.user_ids, "n_above": above - np.bincount(owner[higher], minlength=len(users))})
+
+    pairs = user_blocks(users, rank).join(movie_blocks(movies, rank), how="cross")
+    return pairs.mapInPandas(count, "user_id int, n_above long").groupBy("user_id").agg(F.sum("n_above").alias("n_above"))
+
+
 def rated_sets(ratings: DataFrame) -> DataFrame:
     """`user_id, rated`: the distinct movies each user rated.
 

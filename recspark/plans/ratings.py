@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from recspark.operators import quality, splits, votes
@@ -18,13 +18,21 @@ from recspark.sources import ratings as rating_source
 def parse_rating_lines(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Valid rating rows with the file they came from.
 
-    Bad lines are set aside with their file in ``out/bad_lines`` and the numbers of good
-    and bad lines in ``out/counts``; ``out`` is a fresh shared folder unless given.
+    The log is read once: all lines are written to ``out/lines``, split by whether they parse, and
+    counted on the way.  Bad lines are set aside with their file in ``out/bad_lines`` and the numbers
+    of good and bad lines in ``out/counts``; ``out`` is a fresh shared folder unless given.
     """
     out = out or scratch_path(spark, "parsed_ratings")
-    bad_rating_lines(spark, base).write.parquet(f"{out}/bad_lines")
-    rating_parse_counts(spark, base).write.parquet(f"{out}/counts")
-    return inputs.ratings_with_file(spark, base)
+    counts = Observation("parsed_rating_lines")
+    rows = inputs.classified_ratings(spark, base).observe(counts, *rating_source.counts_of_lines())
+    kept = rows.select(*rating_source.RATING_COLUMNS, "file", F.when(~F.col("valid"), F.col("line")).alias("line"), "valid")
+    kept.write.partitionBy("valid").parquet(f"{out}/lines")
+    stored = spark.read.schema(kept.schema).parquet(f"{out}/lines")
+    stored.where("not valid").select("line", "file").write.parquet(f"{out}/bad_lines")
+    found = counts.get
+    spark.createDataFrame([tuple(found.get(c, 0) for c in ("n_lines", "n_valid", "n_bad"))],
+                          "n_lines bigint, n_valid bigint, n_bad bigint").write.parquet(f"{out}/counts")
+    return stored.where("valid").select(*rating_source.RATING_COLUMNS, "file")
 
 
 def bad_rating_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -150,21 +158,17 @@ def ingest_audit_per_file(spark: SparkSession, base: str) -> DataFrame:
 def mean_baseline_rmse(spark: SparkSession, base: str) -> DataFrame:
     """RMSE of predicting the training mean for every validation rating.
 
-    One scan: the squared error around a constant m expands to
-    E[r^2] - 2 m E[r] + m^2 over validation rows, so no second pass or
-    join with the training mean is needed.
+    One scan: the mean squared error around a constant is the variance of the ratings plus the
+    squared distance of their mean from it, so no second pass or join with the training mean is needed.
     """
-    rows = inputs.labelled(spark, base)
-    is_val = F.col("split") == "validation"
-    r = F.col("rating")
-    sums = rows.agg(
+    is_val, r = F.col("split") == "validation", F.col("rating")
+    sums = inputs.labelled(spark, base).agg(
         F.avg(F.when(F.col("split") == "train", r)).alias("train_mean"),
-        F.avg(F.when(is_val, r * r)).alias("v_sq"),
-        F.avg(F.when(is_val, r)).alias("v_mean"),
+        F.var_pop(F.when(is_val, r)).alias("variance"),
+        F.avg(F.when(is_val, r)).alias("mean"),
         F.count_if(is_val).alias("n_scored"))
-    m = F.col("train_mean")
-    mse = F.col("v_sq") - 2 * m * F.col("v_mean") + m * m
-    return sums.select("train_mean", F.when(mse.isNotNull(), F.sqrt(F.greatest(mse, F.lit(0.0)))).alias("rmse"), "n_scored")
+    distance = F.col("mean") - F.col("train_mean")
+    return sums.select("train_mean", F.sqrt(F.col("variance") + distance * distance).alias("rmse"), "n_scored")
 
 
 # Reference SQL (DuckDB) for the jobs above whose result is exact.
@@ -236,13 +240,13 @@ REDELIVERED_RATING_LINES_SQL = _R + """ SELECT user_id, movie_id, rating, ts, co
     count(*) AS n_rows, min(file) AS first_file, max(file) AS last_file
     FROM ratings GROUP BY user_id, movie_id, rating, ts HAVING count(DISTINCT file) >= 2"""
 LATE_RATING_LINES_SQL = _R + """, d AS (SELECT *, CAST(regexp_extract(file, '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE)
-        - (DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER)) AS days_late FROM ratings)
+        - DATE '1970-01-01' - CAST(floor(ts / 86400) AS BIGINT) AS days_late FROM ratings)
     SELECT user_id, movie_id, rating, ts, file, CAST(days_late AS INTEGER) AS days_late FROM d WHERE days_late > 7"""
 INGEST_AUDIT_PER_FILE_SQL = _R + """, c AS (SELECT *,
         CAST(regexp_extract(file, '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE) AS file_day FROM rating_checked)
     SELECT file, file_day, count(*) AS n_lines, count(*) FILTER (WHERE valid) AS n_valid,
         count(*) FILTER (WHERE NOT valid) AS n_bad,
-        count(*) FILTER (WHERE valid AND file_day - (DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER)) > 7) AS n_late,
+        count(*) FILTER (WHERE valid AND file_day - DATE '1970-01-01' - CAST(floor(ts / 86400) AS BIGINT) > 7) AS n_late,
         min(ts) FILTER (WHERE valid) AS min_ts, max(ts) FILTER (WHERE valid) AS max_ts
     FROM c GROUP BY file, file_day"""
 MEAN_BASELINE_RMSE_SQL = _R + """, m AS (SELECT avg(rating) AS train_mean FROM labelled WHERE split = 'train')

@@ -72,6 +72,19 @@ def recommend_fixed(spark: SparkSession, base: str, k: int = 50) -> DataFrame:
     return attach_titles(recs, catalog).select("user_id", "rank", "movie_id", "title", "prediction")
 
 
+def recommend_folded_in_users(spark: SparkSession, base: str, k: int = 50) -> DataFrame:
+    """Each new user's k best unrated catalogue movies, from a vector fitted to their own answers.
+
+    Users need no saved vector: theirs solves the least squares of their personal ratings against the saved
+    movie vectors (reg 0.5), and so depends on no other user.  Those who rated no movie with a vector get no rows.
+    """
+    catalog, personal = inputs.catalog(spark, base), inputs.personal(spark, base)
+    fitted = factors.als_half_step(personal, read_table(spark, base, "movie_factors"), SAVED_RANK, 0.5)
+    recs = recommend.top_k_unrated(recommend.rated_sets(personal).join(fitted, "user_id"),
+                                   catalog_vectors(catalog, saved_model(spark, base)), k, SAVED_RANK)
+    return attach_titles(recs, catalog).select("user_id", "rank", "movie_id", "title", "prediction")
+
+
 def recommend_all_users_fixed(spark: SparkSession, base: str, k: int = 50) -> DataFrame:
     """Every rating user's k best catalogue movies they have not rated, saved model."""
     model = saved_model(spark, base)

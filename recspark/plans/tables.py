@@ -8,9 +8,13 @@ moment leaves either the old state or the new one:
   the list of loaded files to `_loaded/batch=N`, the commit record.  A
   restart finds batch N unrecorded, recomputes it from the same pending
   files and overwrites its folders; readers only see recorded batches.
-* the catalogue and the latest-rating table are rewritten as
-  `version=N+1`, recorded once complete; readers take the last recorded version.  Both merges are
-  order-free aggregates, so replaying a batch changes nothing.
+* the catalogue is rewritten as `version=N+1`, recorded once complete; readers take the last
+  recorded version.
+* the latest-rating table is a base and the changes since, each recorded once complete.  A batch
+  only adds its own rows as `changes/part=N`; they are merged when the table is read, and now and
+  then written to a new base.
+
+Both merges are order-free aggregates, so replaying a batch changes nothing.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from pyspark.sql import functions as F
 
 from recspark.operators.catalog import unique_titles
 from recspark.operators.quality import latest_ratings
-from recspark.operators.splits import materialize, split_ratings
+from recspark.operators.splits import split_ratings
 from recspark.plans import inputs
 from recspark.plans.reference_sql import VALID_RATINGS_CTE, with_ctes
 from recspark.session import scratch_path
@@ -31,6 +35,9 @@ from recspark.sources.versions import last_recorded, read_if_any, read_version,
 
 # ---------------------------------------------------------------- ingest
 
+RATINGS_TABLE = "user_id int, movie_id int, rating double, ts bigint, file string, split string"
+
+
 def committed_ratings(spark: SparkSession, store: str) -> DataFrame | None:
     """The ratings table restricted to recorded batches (the consistent content)."""
     log = read_if_any(spark, f"{store}/_loaded")
@@ -79,8 +86,10 @@ def ingest_ratings(spark: SparkSession, lines: DataFrame, store: str,
     """Load every pending file, batch after batch, and return the committed table."""
     while ingest_batch(spark, lines, store, max_files_per_batch):
         pass
-    return committed_ratings(spark, store).select(
-        "user_id", "movie_id", "rating", "ts", "file", "split")
+    table = committed_ratings(spark, store)
+    if table is None:
+        return spark.createDataFrame([], RATINGS_TABLE)
+    return table.select("user_id", "movie_id", "rating", "ts", "file", "split")
 
 
 def ingest_ratings_table(spark: SparkSession, base: str) -> DataFrame:
@@ -116,31 +125,36 @@ def upsert_movie_catalog(spark: SparkSession, base: str) -> DataFrame:
 
 # --------------------------------------------------------- latest ratings
 
-def merge_ratings_batch(spark: SparkSession, rows: DataFrame, store: str) -> DataFrame:
-    """Upsert parsed rating rows into the latest-rating table.
+# Batches whose changes are merged on read before a new base is written.
+COMPACT_AFTER = 8
+
+
+def rating_versions(spark: SparkSession, store: str) -> DataFrame:
+    """All recorded rows of the latest-rating table: the base, and the changes that it does not hold yet."""
+    held, last = last_recorded(spark, f"{store}/base"), last_recorded(spark, f"{store}/changes")
+    changes = spark.read.parquet(f"{store}/changes").where((F.col("part") > held) & (F.col("part") <= last)).drop("part")
+    return changes if held < 0 else changes.unionByName(spark.read.parquet(f"{store}/base/upto={held}"))
+
+
+def compact_ratings(spark: SparkSession, store: str) -> None:
+    """Write a new base that holds every change recorded so far, each distinct row once."""
+    last = last_recorded(spark, f"{store}/changes")
+    rating_versions(spark, store).distinct().write.mode("overwrite").parquet(f"{store}/base/upto={last}")
+    record(spark, f"{store}/base", last)
+
+
+def merge_ratings_batch(spark: SparkSession, rows: DataFrame, store: str, compact_after: int = COMPACT_AFTER) -> DataFrame:
+    """Upsert parsed rating rows and return the latest-rating table.
 
-    Distinct (user, movie, rating, ts) versions not seen before are appended
-    to `versions`; the keys touched by the batch are recomputed from all
-    their versions and replace their old rows in `latest`.  Replaying a
-    batch appends nothing and rewrites the same rows, and a stop between
-    the two writes is repaired by the replay.
+    The batch writes only its own distinct rows; every ``compact_after`` batches the changes are merged into a
+    new base.  Replaying a batch adds rows that the table holds already, so the result stays the same.
     """
-    batch = rows.select("user_id", "movie_id", "rating", "ts").distinct()
-    batch = materialize(batch)
-    part = last_recorded(spark, f"{store}/versions") + 1
-    versions = spark.read.parquet(f"{store}/versions").where(F.col("part") < part) if part else None
-    new = batch if versions is None else batch.join(
-        versions.drop("part"), ["user_id", "movie_id", "rating", "ts"], "left_anti")
-    new.write.mode("overwrite").parquet(f"{store}/versions/part={part}")
-    record(spark, f"{store}/versions", part)
-    versions = spark.read.parquet(f"{store}/versions").where(F.col("part") <= part).drop("part")
-    touched = batch.select("user_id", "movie_id").distinct()
-    fresh = latest_ratings(versions.join(touched, ["user_id", "movie_id"], "left_semi"))
-    current = read_version(spark, f"{store}/latest")
-    merged = fresh if current is None else (
-        current.join(touched, ["user_id", "movie_id"], "left_anti").unionByName(fresh))
-    write_version(merged, f"{store}/latest")
-    return read_version(spark, f"{store}/latest")
+    part = last_recorded(spark, f"{store}/changes") + 1
+    rows.select("user_id", "movie_id", "rating", "ts").distinct().write.mode("overwrite").parquet(f"{store}/changes/part={part}")
+    record(spark, f"{store}/changes", part)
+    if part - last_recorded(spark, f"{store}/base") >= compact_after:
+        compact_ratings(spark, store)
+    return latest_ratings(rating_versions(spark, store))
 
 
 def merge_latest_ratings(spark: SparkSession, base: str, n_batches: int = 3) -> DataFrame:

@@ -13,10 +13,10 @@ same classified frame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recspark.functions.parsing import field, split_fields, strict_decimal, strict_int, strict_long, strip
+from recspark.functions.parsing import FIELD_SEPARATOR, field, split_fields, strict_decimal, strict_int, strict_long, strip
 from recspark.functions.rows import rows_where
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts"]
@@ -52,6 +52,14 @@ def parse_rating_lines(lines: DataFrame, keep: tuple[str, ...] = ("file",),
     return rows_where(classify_rating_lines(lines, sep), F.col("valid"), [*RATING_COLUMNS, *extra], message)
 
 
+def clean_rating_lines(lines: DataFrame) -> DataFrame:
+    """`line` for every valid rating row: its first four fields as typed, without the blanks around them."""
+    parts = split_fields("line")
+    fields = [strip(field(parts, i)) for i in range(len(RATING_COLUMNS))]
+    checked = classify_rating_lines(lines).select("valid", F.concat_ws(FIELD_SEPARATOR, *fields).alias("line"))
+    return rows_where(checked, F.col("valid"), ["line"])
+
+
 def read_ratings(spark, path: str, sep: str = "::", on_error: str = "fail",
                  encoding: str = "UTF-8") -> DataFrame:
     """Rating files under ``path`` as typed rows `user_id, movie_id, rating, ts, file`.
@@ -69,10 +77,11 @@ def bad_rating_lines(lines: DataFrame) -> DataFrame:
     return rows_where(classify_rating_lines(lines), ~F.col("valid"), ["line", *extra])
 
 
+def counts_of_lines() -> list[Column]:
+    """`n_lines, n_valid, n_bad` as aggregates over a classified frame."""
+    return [F.count(F.lit(1)).alias("n_lines"), F.count_if(F.col("valid")).alias("n_valid"), F.count_if(~F.col("valid")).alias("n_bad")]
+
+
 def parse_counts(classified: DataFrame) -> DataFrame:
     """One row: `n_lines, n_valid, n_bad` over a classified frame, in one pass."""
-    return classified.agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(F.col("valid")).alias("n_valid"),
-        F.count_if(~F.col("valid")).alias("n_bad"),
-    )
+    return classified.agg(*counts_of_lines())

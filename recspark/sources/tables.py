@@ -12,6 +12,7 @@ from recspark.sources.lines import read_lines
 INPUT_SCHEMAS = {
     "rating_lines": "line string, file string",
     "movie_lines": "line string",
+    "new_movie_lines": "line string",
     "answers": "answer_id bigint, user_id bigint, movie_id bigint, entry string, entered_at timestamp",
     "user_factors": "user_id bigint, features array<float>",
     "movie_factors": "movie_id bigint, features array<float>",

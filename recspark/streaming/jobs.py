@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recspark.functions.times import SECONDS_PER_DAY, utc_day
+from recspark.functions.vectors import dot
 from recspark.operators.catalog import attach_titles
+from recspark.operators.factors import FactorModel
 from recspark.operators.recommend import top_k_unrated
 from recspark.operators.votes import rank_top
 from recspark.sources.answers import classify_answers
@@ -199,6 +201,34 @@ def read_daily_counts(spark: SparkSession, out: str) -> DataFrame:
                  F.sum("n_dropped").cast("bigint").alias("n_dropped")))
 
 
+# ------------------------------------------------------------ model drift
+
+def start_model_drift(lines: DataFrame, model: FactorModel, out: str, checkpoint: str,
+                      available_now: bool = True) -> StreamingQuery:
+    """Per month of rating time, the error of a saved model on the ratings that arrive.
+
+    Each batch leaves one row of counts and error sums per month in `months/batch_id=N`, which a
+    replayed batch overwrites.  The sums are added up when read, so neither the order of arrival nor a
+    restart matters and no rating is too late.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = _valid(batch).join(model.user_vectors(), "user_id", "left").join(model.movie_vectors(), "movie_id", "left")
+        scored = F.col("user_features").isNotNull() & F.col("movie_features").isNotNull()
+        error = F.when(scored, dot("user_features", "movie_features", model.rank) - F.col("rating"))
+        (rows.groupBy(F.trunc(utc_day("ts"), "month").alias("month"))
+         .agg(F.count_if(scored).alias("n_scored"), F.count_if(~scored).alias("n_dropped"),
+              F.sum(error).alias("error"), F.sum(error * error).alias("squared"))
+         .write.mode("overwrite").parquet(f"{out}/months/batch_id={batch_id}"))
+    return _start(lines.writeStream.foreachBatch(write), checkpoint, available_now)
+
+
+def read_model_drift(spark: SparkSession, out: str) -> DataFrame:
+    """`month, n_scored, n_dropped, rmse, mean_error` of all batches so far; NULL errors where nothing is scored."""
+    sums = spark.read.parquet(f"{out}/months").groupBy("month").agg(*[F.sum(c).alias(c) for c in ("n_scored", "n_dropped", "error", "squared")])
+    return sums.select("month", "n_scored", "n_dropped", F.sqrt(F.try_divide("squared", "n_scored")).alias("rmse"),
+                       F.try_divide("error", "n_scored").alias("mean_error"))
+
+
 # ------------------------------------------------------------ line counts
 
 def start_line_counts(text_lines: DataFrame, out: str, checkpoint: str, needles=("a", "b"),

@@ -29,3 +29,21 @@ def test_extreme_times_and_empty_validation(spark):
     assert len(days) == 2 and days[None] == 1
     result = ratings.mean_baseline_rmse(spark, base).first()
     assert result.rmse is None and result.n_scored == 0
+
+
+def test_every_valid_time_can_be_late(spark):
+    base = _base(spark, ["1::1::4::-99999999999", "2::1::4::-9223372036854775808", "3::1::4::9223372036854775807", "4::1::4::946684800"])
+    late = {r.user_id: r.days_late for r in ratings.late_rating_lines(spark, base).collect()}
+    assert late == {1: 10957 + 1157408, 2: 2**31 - 1}
+    assert ratings.ingest_audit_per_file(spark, base).first().n_late == 2
+
+
+def test_error_of_the_mean_is_exact_for_large_ratings(spark):
+    base = _base(spark, ["1::1::1000000000000::100", "1::1::1000000000000::106", "1::2::1000000000003::107", "1::2::1000000000000::110"])
+    assert ratings.mean_baseline_rmse(spark, base).first().rmse == (9 / 2) ** 0.5
+
+
+def test_an_empty_log_gives_no_rows_and_counts_of_zero(spark):
+    base = _base(spark, [])
+    assert ratings.parse_rating_lines(spark, base, f"{base}/out").collect() == []
+    assert tuple(spark.read.parquet(f"{base}/out/counts").first()) == (0, 0, 0)

@@ -104,3 +104,26 @@ def test_a_half_written_version_of_a_live_table_is_not_read(spark):
         os.makedirs(f"{root}/out/votes/version={n + 1}")
         votes = {r.movie_id: r.n_votes for r in jobs.read_vote_counts(spark, f"{root}/out").collect()}
         assert votes == {10: n + 1} | {m: 1 for m in range(n + 1)}
+
+
+def test_model_drift_is_the_same_in_any_order_of_arrival(spark):
+    from recspark.operators.factors import FactorModel
+
+    model = FactorModel.from_saved(spark.createDataFrame([(1, [1.0, 2.0]), (2, [0.5, 0.0])], "user_id int, features array<double>"),
+                                   spark.createDataFrame([(10, [1.0, 1.0])], "movie_id int, features array<double>"), 2)
+    files = {"f1": ["1::10::4::5", "2::10::1::40", "bad"], "f2": [f"1::10::2::{35 * DAY}", f"9::10::2::{33 * DAY}", "1::10::5::-1"],
+             "f3": ["1::11::3::7", "1::10::3::99999999999999", "1::10::4::5"]}
+    results = []
+    for order in (["f1", "f2", "f3"], ["f3", "f1", "f2"]):
+        root = tempfile.mkdtemp(prefix="recspark-drift-")
+        for name in order:
+            _land(spark, f"{root}/landing", name, files[name], name)
+            # Each arrival restarts the stream, once with nothing new.
+            for _ in range(2):
+                jobs.start_model_drift(rating_line_stream(spark, f"{root}/landing/*"), model, f"{root}/out", f"{root}/ckpt").awaitTermination()
+        results.append({r.month: tuple(r)[1:] for r in jobs.read_model_drift(spark, f"{root}/out").collect()})
+    january = dt.date(1970, 1, 1)
+    # Errors of January: 3 - 4 twice and 0.5 - 1; the movie of one more rating has no vector.
+    assert results[0] == results[1] == {
+        january: (3, 1, pytest.approx((2.25 / 3) ** 0.5), pytest.approx(-2.5 / 3)), dt.date(1970, 2, 1): (1, 1, 1.0, 1.0),
+        dt.date(1969, 12, 1): (1, 0, 2.0, -2.0), None: (1, 0, 0.0, 0.0)}

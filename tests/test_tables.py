@@ -60,6 +60,29 @@ def test_latest_ratings_merge_is_replayable(spark):
     assert _bag(got) == _bag(latest_ratings(rows))
 
 
+def test_a_batch_of_ratings_writes_only_its_own_rows(spark):
+    store = tempfile.mkdtemp(prefix="recspark-latest-")
+    schema = "user_id int, movie_id int, rating double, ts bigint"
+    # Ratings made up for the test.
+    large = spark.range(5000).selectExpr("int(id) user_id", "1 movie_id", "3D rating", "id ts")
+    small = spark.createDataFrame([(7, 1, 4.0, 9000), (7, 1, 4.0, 9000), (8, 1, 5.0, 1)], schema)
+    tables.merge_ratings_batch(spark, large, store, compact_after=3)
+    for part in (1, 2, 3):
+        got = tables.merge_ratings_batch(spark, small, store, compact_after=3)
+        assert spark.read.parquet(f"{store}/changes/part={part}").count() == 2
+        assert _bag(got) == _bag(latest_ratings(large.unionByName(small)))
+    # The third batch wrote a base; one that was not recorded is not read.
+    assert spark.read.parquet(f"{store}/base/upto=2").count() == 5002
+    large.limit(1).write.parquet(f"{store}/base/upto=3")
+    assert tables.rating_versions(spark, store).count() == 5004
+
+
+def test_ingest_of_nothing_or_of_bad_lines_gives_an_empty_table(spark):
+    for lines in ([], [("bad", "ratings/a.dat")]):
+        got = tables.ingest_ratings(spark, spark.createDataFrame(lines, "line string, file string"), tempfile.mkdtemp(prefix="recspark-ingest-"))
+        assert got.collect() == [] and got.columns == ["user_id", "movie_id", "rating", "ts", "file", "split"]
+
+
 def test_a_half_written_version_is_not_read(spark):
     store = tempfile.mkdtemp(prefix="recspark-catalog-")
     # Catalogue lines made up for the test.
