@@ -14,6 +14,7 @@ from dataclasses import dataclass, fields
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +67,8 @@ class Examples:
     ids: np.ndarray
     usual: float
 
-    def __post_init__(self):
+    def prepare(self) -> Examples:
+        """Lay out the common features for matrix products, where texts are scored."""
         self.held = np.diff(self.starts)
         common = np.flatnonzero(self.held > COMMON * len(self.ids))
         self.row = np.full(len(self.features), -1)
@@ -75,6 +77,7 @@ class Examples:
         for row, i in enumerate(common):
             own = slice(self.starts[i], self.starts[i + 1])
             self.common[row, self.owners[own]] = self.weights[own]
+        return self
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
         """Numbers of each word's features, -1 for those that no example holds."""
@@ -148,8 +151,8 @@ def fit_examples(labelled: DataFrame, examples: int = EXAMPLES) -> Examples:
 
     counts = (kept.select("text", "toxic").mapInPandas(_count_features, "feature long, toxic int, n long").groupBy("feature")
               .agg(*[F.coalesce(F.sum(F.when(F.col("toxic") == k, F.col("n"))), F.lit(0)).cast("int").alias(f"n{k}") for k in (0, 1)])
-              .toPandas().sort_values("feature"))
-    features, part = counts["feature"].to_numpy(), [counts[f"n{k}"].to_numpy(float) for k in (0, 1)]
+              .toArrow().sort_by("feature"))
+    features, part = counts["feature"].to_numpy(), [counts[f"n{k}"].to_numpy().astype(float) for k in (0, 1)]
     everything, both = max(n[0] + n[1], 1), part[0] + part[1]
     ratio = sum(2 * part[k] * np.log(np.maximum(part[k], 1) * everything / (both * max(n[k], 1))) for k in (0, 1))
     ratio = np.maximum(ratio, 0)
@@ -163,21 +166,21 @@ def fit_examples(labelled: DataFrame, examples: int = EXAMPLES) -> Examples:
             out = [vector(words.rows[numbers].ravel(), idf) for numbers in words.numbers(batch["text"])]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "terms": [v[0] for v in out], "weights": [v[1] for v in out]})
 
-    found = kept.mapInPandas(vectors, "doc_id long, toxic int, terms array<int>, weights array<float>").toPandas()
-    toxic = found["toxic"].to_numpy(float)
-    votes = np.array([1 / share[k] for k in found["toxic"]])
-    usual = (votes @ toxic + 0.5) / (votes.sum() + (1 if sizes[0] + sizes[1] else 0.5))
-    terms = np.concatenate([np.empty(0, np.int32), *found["terms"]])
-    owners = np.repeat(np.arange(len(found), dtype=np.int32), found["terms"].map(len).to_numpy(int))
+    # Fetched through Arrow, a term and its weight take eight bytes, not an object each.
+    found = kept.mapInPandas(vectors, "doc_id long, toxic int, terms array<int>, weights array<float>").toArrow()
+    toxic = found["toxic"].to_numpy().astype(float)
+    votes = np.where(toxic == 1, 1 / share[1], 1 / share[0])
+    usual = (votes @ toxic + 0.5) / (votes.sum() + 1)
+    terms, weights = (pc.list_flatten(found[c]).to_numpy() for c in ("terms", "weights"))
+    owners = np.repeat(np.arange(len(found), dtype=np.int32), pc.list_value_length(found["terms"]).to_numpy())
     order = np.argsort(terms, kind="stable")
-    weights = np.concatenate([np.empty(0, np.float32), *found["weights"]])[order]
     starts = np.append(0, np.cumsum(np.bincount(terms, minlength=len(features))))
-    return Examples(features, idf, starts, owners[order], weights, votes, toxic, found["doc_id"].to_numpy(), min(float(usual), 1.0))
+    return Examples(features, idf, starts, owners[order], weights[order], votes, toxic, found["doc_id"].to_numpy(), float(usual))
 
 
 def _scorer(shared):
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        examples = Examples(**shared.value)
+        examples = Examples(**shared.value).prepare()
         words = WordRows(examples.numbers, 1 + len(STEMS), np.int32)
         for batch in texts:
             out = []
