@@ -1,10 +1,11 @@
 """Score toxicity by the nearest labelled examples, with the examples as evidence.
 
 Texts become TF-IDF vectors over all their words and word beginnings; features that
-tell the labels apart weigh more.  A text is compared with every example: features
-that many examples hold go through one matrix product for a batch of texts, the others
-through lists of the examples that hold them.  The nearer a neighbour, the more its
-vote counts, so that a copy of an example gets the example's label.
+tell the labels apart weigh more.  The examples are an inverted index cut into blocks of
+similar examples, with the greatest weight of each common feature in each block.  These tell how
+near any example of a block can be, so a block is compared with a text only if it may hold
+one of its nearest examples; those found are exactly the nearest ones.  The nearer a neighbour,
+the more its vote counts, so that a copy of an example gets the example's label.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ HALF_RATIO = 16.0
 #: Share of the examples from which on a feature counts as common.
 COMMON = 1 / 16
 NEIGHBOURS = 15
+#: Examples in a block of the index.
+BLOCK = 128
+#: Room for rounding where a block's bound is compared with a cosine.
+ROUNDING = 1e-4
 #: Beginnings of words that count as features beside the whole word, in characters.
 STEMS = (4, 5)
 #: From this score on a document counts as toxic.
@@ -73,34 +78,52 @@ class Examples:
         common = np.flatnonzero(self.held > COMMON * len(self.ids))
         self.row = np.full(len(self.features), -1)
         self.row[common] = np.arange(len(common))
-        self.common = np.zeros((len(common), len(self.ids)), np.float32)
+        blocks = -(-len(self.ids) // BLOCK)
+        self.common = np.zeros((len(common), blocks * BLOCK), np.float32)
         for row, i in enumerate(common):
             own = slice(self.starts[i], self.starts[i + 1])
             self.common[row, self.owners[own]] = self.weights[own]
+        self.greatest = self.common.reshape(len(common), blocks, BLOCK).max(axis=2)
         return self
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
         """Numbers of each word's features, -1 for those that no example holds."""
         return numbered(feature_hashes(words), self.features)
 
-    def scores(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[float, list[int]]]:
-        """Score and nearest examples of each text, given as feature numbers and weights."""
+    def cosines(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, int]:
+        """Cosine of each text with each example, 0 where it is surely not among the nearest, and the blocks compared."""
         asked = np.zeros((len(texts), len(self.common)), np.float32)
-        for own, (terms, weights) in zip(asked, texts):
+        # What the rare features add is known at once from the lists of the examples that hold them.
+        near = np.zeros((len(texts), self.common.shape[1]), np.float32)
+        for i, (terms, weights) in enumerate(texts):
             common = self.row[terms] >= 0
-            own[self.row[terms[common]]] = weights[common]
-        return [self.score(terms, weights, near) for (terms, weights), near in zip(texts, asked @ self.common)]
-
-    def score(self, terms: np.ndarray, weights: np.ndarray, near: np.ndarray) -> tuple[float, list[int]]:
-        """``near`` has each example's share of the cosine that comes from common features."""
-        if not len(terms):
-            return self.usual, []
-        rare = self.row[terms] < 0
-        terms, weights = terms[rare], weights[rare]
-        held = self.held[terms]
-        at = np.repeat(self.starts[terms] - np.cumsum(held) + held, held) + np.arange(held.sum())
+            asked[i, self.row[terms[common]]] = weights[common]
+            terms, weights = terms[~common], weights[~common]
+            held = self.held[terms]
+            at = np.repeat(self.starts[terms] - np.cumsum(held) + held, held) + np.arange(held.sum())
+            near[i] = np.bincount(self.owners[at], self.weights[at] * np.repeat(weights, held), near.shape[1])
+        parts = near.reshape(len(texts), -1, BLOCK)
+        bounds = asked @ self.greatest + parts.max(axis=2, initial=0)
+        best, compared = np.zeros((len(texts), NEIGHBOURS), np.float32), 0
+        for block in np.argsort(-bounds.sum(axis=0), kind="stable"):
+            open_texts = bounds[:, block] >= best.min(axis=1) - ROUNDING
+            parts[~open_texts, block] = 0
+            if open_texts.any():
+                found = parts[open_texts, block] + asked[open_texts] @ self.common[:, block * BLOCK:(block + 1) * BLOCK]
+                parts[open_texts, block] = found
+                best[open_texts] = np.partition(np.concatenate([best[open_texts], found], axis=1), BLOCK, axis=1)[:, BLOCK:]
+                compared += int(open_texts.sum())
+        return near[:, :len(self.ids)], compared
+
+    def scores(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[float, list[int]]]:
+        """Score and nearest examples of each text, given as feature numbers and weights."""
+        if not len(self.ids):
+            return [(self.usual, [])] * len(texts)
+        return [self.score(near) if len(terms) else (self.usual, []) for (terms, _), near in zip(texts, self.cosines(texts)[0])]
+
+    def score(self, near: np.ndarray) -> tuple[float, list[int]]:
         # Rounded, so that equal examples tie whatever the order of the sums.
-        near = np.round(near + np.bincount(self.owners[at], self.weights[at] * np.repeat(weights, held), len(near)), 5)
+        near = np.round(near.astype(float), 5)
         least = np.partition(near, -NEIGHBOURS)[-NEIGHBOURS] if len(near) > NEIGHBOURS else 0
         at = np.flatnonzero((near >= least) & (near > 0))
         at = at[np.lexsort((self.ids[at], -near[at]))][:NEIGHBOURS]
@@ -125,6 +148,21 @@ def vector(found: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return terms, weights / max(np.sqrt(weights @ weights), 1e-12)
 
 
+def similar_order(terms: np.ndarray, owners: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
+    """An order of ``n`` examples in which those with like features lie together.
+
+    Examples are grouped by the signs of their main directions, found by power iteration; texts of
+    different languages, for one, part at the first of them.
+    """
+    directions = np.random.default_rng(0).normal(size=(n, 4))
+    for _ in range(6):
+        for i, one in enumerate(directions.T):
+            there = np.bincount(terms, weights * one[owners])
+            directions[:, i] = np.bincount(owners, weights * there[terms], n)
+        directions = np.linalg.qr(directions)[0] if n >= 4 else directions
+    return np.lexsort((directions[:, 1], *(directions[:, 1:] > 0).T))
+
+
 def _count_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     words = WordRows(feature_hashes, 1 + len(STEMS), np.int64)
     for batch in batches:
@@ -173,9 +211,14 @@ def fit_examples(labelled: DataFrame, examples: int = EXAMPLES) -> Examples:
     usual = (votes @ toxic + 0.5) / (votes.sum() + 1)
     terms, weights = (pc.list_flatten(found[c]).to_numpy() for c in ("terms", "weights"))
     owners = np.repeat(np.arange(len(found), dtype=np.int32), pc.list_value_length(found["terms"]).to_numpy())
+    held = np.bincount(terms, minlength=len(features))
+    common = held[terms] > COMMON * len(found)
+    like = similar_order(terms[common], owners[common], weights[common], len(found))
+    place = np.empty(len(found), np.int32)
+    place[like] = np.arange(len(found))
     order = np.argsort(terms, kind="stable")
-    starts = np.append(0, np.cumsum(np.bincount(terms, minlength=len(features))))
-    return Examples(features, idf, starts, owners[order], weights[order], votes, toxic, found["doc_id"].to_numpy(), float(usual))
+    return Examples(features, idf, np.append(0, np.cumsum(held)), place[owners][order], weights[order], votes[like], toxic[like],
+                    found["doc_id"].to_numpy()[like], float(usual))
 
 
 def _scorer(shared):

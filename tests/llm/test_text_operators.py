@@ -178,3 +178,29 @@ def test_empty_tables(spark):
     assert jaccard.near_duplicates(none).count() == mixing.mix_to_targets(none).count() == 0
     assert sharding.shard_by_size(none).count() == packing.pack_words(none).count() == 0
     assert language.label_languages(none, language.fit_languages(none)).count() == 0
+
+
+def test_nearest_examples_are_exact_and_blocks_are_skipped(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "BLOCK", 16)
+    draw = random.Random(4)
+    # Texts made up for the test, in four vocabularies that share a few words.
+    known = [(i, " ".join(draw.choices([f"{'abcd'[i % 4]}word{j}" for j in range(60)], k=40) + draw.choices(["all", "of", "them"], k=6)), int(i % 7 == 0))
+             for i in range(600)]
+    examples = toxicity.fit_examples(spark.createDataFrame(known, "doc_id long, text string, toxic int")).prepare()
+    words = toxicity.WordRows(examples.numbers, 1 + len(toxicity.STEMS), np.int32)
+    texts = [toxicity.vector(words.rows[own].ravel(), examples.idf) for own in words.numbers([text for _, text, _ in known[:80]])]
+    whole = np.zeros((len(examples.features), len(known)))
+    for i in range(len(examples.features)):
+        own = slice(examples.starts[i], examples.starts[i + 1])
+        whole[i, examples.owners[own]] = examples.weights[own]
+    near, compared = examples.cosines(texts)
+    for (terms, weights), found in zip(texts, near):
+        cosines = weights @ whole[terms]
+        assert np.sort(found)[-toxicity.NEIGHBOURS:] == pytest.approx(np.sort(cosines)[-toxicity.NEIGHBOURS:], abs=1e-5)
+    assert compared < 0.5 * len(texts) * len(known) / toxicity.BLOCK
+
+
+def test_without_labels_no_text_counts_as_toxic(spark):
+    empty = toxicity.fit_examples(spark.createDataFrame([(1, "a b", None)], "doc_id long, text string, toxic int"))
+    asked = spark.createDataFrame([(1, "a b"), (2, None), (3, "")], "doc_id long, text string")
+    assert [(r.score, r.evidence) for r in toxicity.score_toxicity(asked, empty).collect()] == [(0.5, [])] * 3
