@@ -36,13 +36,12 @@ CHUNK = 1 << 20
 #: Longest phrases counted in buckets, their occurrences in each bucket, about, and the binary
 #: logarithms of the fewest and most buckets.  The latter bounds what is sent to the tasks: 128 MB.
 BUCKETED, BUCKET_LOAD, BUCKETS = 3, 8, (16, 30)
-#: Parts that a stripe is dealt into by its next words, so that no prefix fills a task.
-SEGMENTS = 16
+#: Parts for each shuffle partition that the stripes are dealt into by a hash of the phrase, so that no
+#: prefix fills a task.  Stripes of one part travel together: ``prefix``, ``next`` and ``n`` lie side by side.
+PARTS = 4
 
-STRIPES = "lang string, prefix string, words int, segment int, next array<string>, n array<long>"
-SCHEMA = pa.schema([("lang", pa.string()), ("prefix", pa.string()), ("words", pa.int32()), ("segment", pa.int32()),
-                    ("next", pa.list_(pa.string())), ("n", pa.list_(pa.int64()))])
-KEY = ["lang", "prefix", "words", "segment"]
+STRIPES = "lang string, part int, prefix array<string>, next array<string>, n array<long>"
+ENTRIES = "lang string, prefix string, next string, n long"
 
 
 def salt(lang: str) -> np.uint64:
@@ -89,39 +88,39 @@ def phrase_keys(words: Words, at: np.ndarray) -> Iterator[tuple[np.ndarray, np.n
         yield here, keys
 
 
-def stripes_of(lang: str, words: Words, at: np.ndarray, longest: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Stripes of the phrases of up to ``longest`` words in the word numbers ``at``, which are parted by 0."""
+def stripes_of(lang: str, words: Words, at: np.ndarray, longest: int, frequent: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Stripes of the phrases of up to ``longest`` words in the word numbers ``at``, which are parted by 0, in ``parts`` rows."""
     spelt, hashes = pa.array(words.spelt, pa.binary()), np.array(words.hashes, np.uint64)
-    parts = []
+    known = []
     for here, keys in phrase_keys(words, at):
         here[here] = is_set(frequent, keys[here])
-        parts.append(here)
-    number, here = np.zeros(len(at), np.int64), parts[0]
+        known.append(here)
+    number, here, keys = np.zeros(len(at), np.int64), known[0], mix(words.salt + hashes[at])
+    # The number of all words counts as the stripe of no phrase.
+    found = [(np.zeros(1, np.int64), pa.array([b""]), pa.array([b""]), np.array([words.seen]))]
     for length in range(1, longest + 1):
         if length > 1:
-            part = min(length, BUCKETED)
-            here = here[:-1] & parts[part - 1][length - part:]
+            size = min(length, BUCKETED)
+            here = here[:-1] & known[size - 1][length - size:]
+            keys = mix(keys[:-1] + hashes[at[length - 1:]])
         begin = np.flatnonzero(here)
         if not len(begin):
-            return
+            break
         # A phrase is known by the number of its prefix and its last word.
-        phrases, first, same, n = np.unique(number[begin] * len(spelt) + at[begin + length - 1],
-                                            return_index=True, return_inverse=True, return_counts=True)
-        prefix, last = np.divmod(phrases, len(spelt))
-        segment = (hashes[last] % np.uint64(SEGMENTS)).astype(np.int32)
-        order = np.lexsort((segment, prefix))
-        prefix, segment, last, n = prefix[order], segment[order], last[order], n[order]
-        heads = np.flatnonzero(np.append(True, (np.diff(prefix) != 0) | (np.diff(segment) != 0)))
-        places = begin[first[order[heads]]]
-        spelling = [spelt.take(pa.array(at[places + i])) for i in range(length - 1)]
-        text = pc.binary_join_element_wise(*spelling, b" ") if spelling else pa.array([b""] * len(heads), pa.binary())
-        ends = pa.array(np.append(heads, len(n)).astype(np.int32))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(heads)), text.cast(pa.string()), pa.array(np.full(len(heads), length, np.int32)),
-             pa.array(segment[heads]), pa.ListArray.from_arrays(ends, spelt.take(pa.array(last)).cast(pa.string())),
-             pa.ListArray.from_arrays(ends, pa.array(n))], schema=SCHEMA)
+        _, first, same, n = np.unique(number[begin] * len(spelt) + at[begin + length - 1], return_index=True, return_inverse=True, return_counts=True)
+        places = begin[first]
+        prefix = [spelt.take(pa.array(at[places + i])) for i in range(length - 1)]
+        found.append(((keys[places] % np.uint64(parts)).astype(np.int64), pc.binary_join_element_wise(*prefix, b" ") if prefix else pa.array([b""] * len(n)),
+                      spelt.take(pa.array(at[places + length - 1])), n))
         number = np.zeros(len(here), np.int64)
         number[begin] = same
+    part, prefix, last, n = (pa.concat_arrays(x) if isinstance(x[0], pa.Array) else np.concatenate(x) for x in zip(*found))
+    order = np.argsort(part, kind="stable")
+    rows, heads = np.unique(part[order], return_index=True)
+    ends = pa.array(np.append(heads, len(n)).astype(np.int32))
+    lists = [pa.ListArray.from_arrays(ends, x.take(pa.array(order)).cast(kind)) for x, kind in
+             ((prefix, pa.string()), (last, pa.string()), (pa.array(n), pa.int64()))]
+    return pa.RecordBatch.from_arrays([pa.array([lang] * len(rows)), pa.array(rows.astype(np.int32)), *lists], ["lang", "part", "prefix", "next", "n"])
 
 
 def chunks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words, np.ndarray]]:
@@ -192,59 +191,53 @@ def frequent_buckets(docs: DataFrame, least: int) -> np.ndarray:
     return table.ravel()
 
 
-def merge_stripes(stripes: pa.Table) -> pa.Table:
-    """Add up the stripes that lie side by side with the same key."""
-    new = np.ones(len(stripes), bool)
-    if len(stripes) > 1:
-        new[1:] = np.any([pc.not_equal(stripes[k][1:], stripes[k][:-1]).to_numpy() for k in KEY], axis=0)
-    group, heads = np.cumsum(new) - 1, np.flatnonzero(new)
-    sizes = pc.list_value_length(stripes["n"]).to_numpy()
-    entries = pa.table({"group": np.repeat(group, sizes), "next": pc.list_flatten(stripes["next"]), "n": pc.list_flatten(stripes["n"])})
-    added = entries.group_by(["group", "next"], use_threads=False).aggregate([("n", "sum")]).sort_by("group")
-    ends = np.searchsorted(added["group"].to_numpy(), np.arange(len(heads) + 1)).astype(np.int32)
-    lists = [pa.ListArray.from_arrays(pa.array(ends), added[c].combine_chunks()) for c in ("next", "n_sum")]
-    return pa.table([*(stripes[k].take(pa.array(heads)) for k in KEY), *lists], schema=SCHEMA)
+def merge_stripes(entries: list[pa.Table]) -> pa.Table:
+    """Add up stripes element by element; each row of ``entries`` is one element."""
+    merged = pa.concat_tables(entries).group_by(["lang", "part", "prefix", "next"], use_threads=False).aggregate([("n", "sum")])
+    return merged.rename_columns(["lang", "part", "prefix", "next", "n"])
 
 
 def _merger(least: int):
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def frequent(stripes: pa.Table) -> Iterator[pa.RecordBatch]:
-            sizes = pc.list_value_length(stripes["n"]).to_numpy()
-            n = pc.list_flatten(stripes["n"]).to_numpy()
-            kept = n >= least
-            ends = np.append(0, np.cumsum(np.bincount(np.repeat(np.arange(len(sizes)), sizes), kept, len(sizes)))).astype(np.int32)
-            words = pc.list_flatten(stripes["next"]).combine_chunks().filter(pa.array(kept))
-            lists = [pa.ListArray.from_arrays(pa.array(ends), x) for x in (words, pa.array(n[kept]))]
-            yield from pa.table([*(stripes[k] for k in KEY), *lists], schema=SCHEMA).to_batches()
-
-        last = SCHEMA.empty_table()
+        def frequent(entries: pa.Table) -> Iterator[pa.RecordBatch]:
+            yield from entries.filter(pc.greater_equal(entries["n"], least)).drop_columns("part").to_batches()
+
+        held = []
         for batch in batches:
-            # The last stripe may go on in the next batch.
-            merged = merge_stripes(pa.concat_tables([last, pa.Table.from_batches([batch]).cast(SCHEMA)]))
-            yield from frequent(merged[:-1])
-            last = merged[-1:]
-        if len(last):
-            yield from frequent(last)
+            for at in range(0, len(batch), 64):
+                rows = batch.slice(at, 64)
+                of = pc.list_parent_indices(rows["n"])
+                held.append(pa.table({"lang": rows["lang"].take(of), "part": rows["part"].take(of),
+                                      **{c: pc.list_flatten(rows[c]) for c in ("prefix", "next", "n")}}))
+                # Only the last part may go on in the rows that follow.
+                merged = merge_stripes(held)
+                last = pc.and_(pc.equal(merged["lang"], rows["lang"][-1]), pc.equal(merged["part"], rows["part"][-1]))
+                yield from frequent(merged.filter(pc.invert(last)))
+                held = [merged.filter(last)]
+        if held:
+            yield from frequent(held[0])
 
     return merge
 
 
 def count_stripes(docs: DataFrame, longest: int, least: int) -> DataFrame:
-    """Merged stripes of all phrases of up to ``longest`` words, with the extensions found ``least`` times or more.
+    """The extensions of all phrases shorter than ``longest`` words that occur ``least`` times or more.
 
-    ``docs`` holds ``lang, text``, none of them null.  A stripe of 0 words has the number of all words.
+    ``docs`` holds ``lang, text``, none of them null.  Returns ``lang, prefix, next, n``, an element of a merged
+    stripe in each row; the one with an empty ``next`` has the number of all words.
     """
+    spark = docs.sparkSession
     docs = docs.select("lang", F.col("text").cast("binary").alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(frequent_buckets(docs, least))
+    shared = spark.sparkContext.broadcast(frequent_buckets(docs, least))
+    parts = PARTS * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words, at in chunks_of(batches):
-            yield from stripes_of(lang, words, at, longest, shared.value)
-            yield pa.RecordBatch.from_pylist([{"lang": lang, "prefix": "", "words": 0, "segment": 0, "next": [""], "n": [words.seen]}], SCHEMA)
+            yield stripes_of(lang, words, at, longest, shared.value, parts)
             words.seen = 0
 
-    merged = docs.mapInArrow(build, STRIPES).repartition(*KEY).sortWithinPartitions(*KEY).mapInArrow(_merger(least), STRIPES)
-    return merged.where(F.size("next") > 0).checkpoint()
+    return (docs.mapInArrow(build, STRIPES).repartition("lang", "part").sortWithinPartitions("lang", "part")
+            .mapInArrow(_merger(least), ENTRIES).checkpoint())
 
 
 def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int = 2000) -> DataFrame:
@@ -261,11 +254,11 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text").where("text is not null")
-    stripes = count_stripes(docs, longest, least)
-    entries = stripes.select("lang", "prefix", "words", F.inline(F.arrays_zip("next", "n")))
-    counts = entries.select("lang", "words", "prefix", F.when(F.col("words") < 2, F.col("next"))
-                            .otherwise(F.concat_ws(" ", "prefix", "next")).alias("phrase"), F.col("n").alias("a"))
-    parts, candidates = counts.where("words > 0"), counts.where("words > 1")
+    entries = count_stripes(docs, longest, least)
+    total = entries.where("next = ''").select("lang", F.col("n").alias("n"))
+    phrase = F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next"))
+    parts = entries.where("next != ''").select("lang", F.size(F.split(phrase, " ")).alias("words"), "prefix", phrase.alias("phrase"), F.col("n").alias("a"))
+    candidates = parts.where("words > 1")
 
     # The greatest extension of a phrase, to either side.
     after_first = F.expr("substring(phrase, instr(phrase, ' ') + 1)")
@@ -277,7 +270,6 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     cuts = (kept.select("lang", "phrase", "a", "words", F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("k"))
             .select("lang", "phrase", "a", "k", F.array_join(F.slice(word, F.lit(1), F.col("k")), " ").alias("first"),
                     F.array_join(F.slice(word, F.col("k") + 1, F.col("words")), " ").alias("rest")))
-    total = counts.where("words = 0").select("lang", F.col("a").alias("n"))
     score = F.expr("cast(1000 * cast(a as decimal(18, 0)) * cast(n as decimal(16, 0)) as decimal(38, 0))"
                    " div (cast(l as decimal(18, 0)) * cast(r as decimal(18, 0)))")
     scored = (cuts.join(parts.select("lang", F.col("phrase").alias("first"), F.col("a").alias("l")), ["lang", "first"])

@@ -60,9 +60,9 @@ def test_phrases_match_plain_counts(spark, rows, monkeypatch, least, longest, to
 
 def test_products_past_64_bits_stay_exact(spark):
     a, n, l, r = 10**12 + 7, 10**15 + 3, 10**13 + 9, 10**13 + 1
-    stripes = [("en", "", 0, 0, [""], [n]), ("en", "", 1, 0, ["u", "v"], [l, r]), ("en", "u", 2, 0, ["v"], [a])]
+    stripes = [("en", "", "", n), ("en", "", "u", l), ("en", "", "v", r), ("en", "u", "v", a)]
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(phrases, "count_stripes", lambda *_: spark.createDataFrame(stripes, phrases.STRIPES))
+        patch.setattr(phrases, "count_stripes", lambda *_: spark.createDataFrame(stripes, phrases.ENTRIES))
         row = phrases.collocations(spark.createDataFrame([("en", "u v")], "lang string, text string"), 100, 2).first()
     assert (row.a, row.l, row.r, row.n, row.score) == (a, l, r, n, 1000 * a * n // (l * r))
 
