@@ -104,15 +104,19 @@ class Examples:
             near[i] = np.bincount(self.owners[at], self.weights[at] * np.repeat(weights, held), near.shape[1])
         parts = near.reshape(len(texts), -1, BLOCK)
         bounds = asked @ self.greatest + parts.max(axis=2, initial=0)
-        best, compared = np.zeros((len(texts), NEIGHBOURS), np.float32), 0
+        best, least, compared = np.zeros((len(texts), NEIGHBOURS), np.float32), np.zeros(len(texts), np.float32), 0
         for block in np.argsort(-bounds.sum(axis=0), kind="stable"):
-            open_texts = bounds[:, block] >= best.min(axis=1) - ROUNDING
-            parts[~open_texts, block] = 0
-            if open_texts.any():
+            open_texts = np.flatnonzero(bounds[:, block] >= least - ROUNDING)
+            left_out = np.flatnonzero(bounds[:, block] < least - ROUNDING)
+            parts[left_out, block] = 0
+            if len(open_texts):
                 found = parts[open_texts, block] + asked[open_texts] @ self.common[:, block * BLOCK:(block + 1) * BLOCK]
                 parts[open_texts, block] = found
-                best[open_texts] = np.partition(np.concatenate([best[open_texts], found], axis=1), BLOCK, axis=1)[:, BLOCK:]
-                compared += int(open_texts.sum())
+                nearer = found.max(axis=1) > least[open_texts]
+                rows = open_texts[nearer]
+                best[rows] = np.partition(np.concatenate([best[rows], found[nearer]], axis=1), BLOCK, axis=1)[:, BLOCK:]
+                least[rows] = best[rows].min(axis=1)
+                compared += len(open_texts)
         return near[:, :len(self.ids)], compared
 
     def scores(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[float, list[int]]]:
@@ -122,12 +126,13 @@ class Examples:
         return [self.score(near) if len(terms) else (self.usual, []) for (terms, _), near in zip(texts, self.cosines(texts)[0])]
 
     def score(self, near: np.ndarray) -> tuple[float, list[int]]:
-        # Rounded, so that equal examples tie whatever the order of the sums.
-        near = np.round(near.astype(float), 5)
-        least = np.partition(near, -NEIGHBOURS)[-NEIGHBOURS] if len(near) > NEIGHBOURS else 0
+        least = np.partition(near, -NEIGHBOURS)[-NEIGHBOURS] - ROUNDING if len(near) > NEIGHBOURS else 0
         at = np.flatnonzero((near >= least) & (near > 0))
-        at = at[np.lexsort((self.ids[at], -near[at]))][:NEIGHBOURS]
-        votes = (near[at] / (1.01 - np.minimum(near[at], 1))) ** 2 * self.votes[at]
+        # Rounded, so that equal examples tie whatever the order of the sums.
+        near = np.round(near[at].astype(float), 5)
+        order = np.lexsort((self.ids[at], -near))[:NEIGHBOURS]
+        at, near = at[order], near[order]
+        votes = (near / (1.01 - np.minimum(near, 1))) ** 2 * self.votes[at]
         # One weak vote for the usual rate steadies the score of texts that are near to nothing.
         score = (float(votes @ self.toxic[at]) + 1e-4 * self.usual) / (float(votes.sum()) + 1e-4)
         return min(score, 1.0), self.ids[at[:3]].tolist()
@@ -172,19 +177,29 @@ def _count_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"feature": found, "toxic": toxic, "n": n})[found != 0]
 
 
+def sampled(rows: DataFrame, examples: int) -> tuple[DataFrame, list[float]]:
+    """About ``examples`` rows of each class of ``rows`` (``doc_id, toxic``), by a hash, and the share kept of each."""
+    sizes = {0: 0, 1: 0} | {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    share = [min(1.0, examples / max(sizes[k], 1)) for k in (0, 1)]
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("toxicity")), F.lit(1 << 30)) / float(1 << 30)
+    return rows.where(draw < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0])), share
+
+
 def fit_examples(labelled: DataFrame, examples: int = EXAMPLES) -> Examples:
     """Keep about ``examples`` rows of each class of ``labelled`` (``doc_id, text, toxic``) for the search.
 
     Rows without a text or a label of 0 or 1 are left out.  The vote of an example makes
     up for the share of its class that was kept.
     """
-    spark = labelled.sparkSession
-    ensure_checkpoint_dir(spark)
     rows = labelled.where("text is not null and toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    sizes = {0: 0, 1: 0} | {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    share = [min(1.0, examples / max(sizes[k], 1)) for k in (0, 1)]
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("toxicity")), F.lit(1 << 30)) / float(1 << 30)
-    kept = rows.where(draw < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0])).checkpoint()
+    return index_examples(*sampled(rows, examples))
+
+
+def index_examples(kept: DataFrame, share: list[float]) -> Examples:
+    """The index of the rows of ``kept`` (``doc_id, text, toxic``), of which ``share`` of each class was kept."""
+    spark = kept.sparkSession
+    ensure_checkpoint_dir(spark)
+    kept = kept.checkpoint()
     n = {0: 0, 1: 0} | {r["toxic"]: r["count"] for r in kept.groupBy("toxic").count().collect()}
 
     counts = (kept.select("text", "toxic").mapInPandas(_count_features, "feature long, toxic int, n long").groupBy("feature")
@@ -254,9 +269,12 @@ def held_out_of_toxicity() -> Column:
 
 def learned_examples(spark: SparkSession, base: str) -> Examples:
     """Examples from the labelled documents that are not held out."""
-    labels = spark.read.parquet(f"{base}/labels.parquet").where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    docs = spark.read.parquet(f"{base}/documents.parquet").where(~held_out_of_toxicity()).select("doc_id", "text")
-    return fit_examples(docs.join(labels, "doc_id"))
+    labels = (spark.read.parquet(f"{base}/labels.parquet").where("toxic in (0, 1)").where(~held_out_of_toxicity())
+              .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
+    chosen, share = sampled(labels, EXAMPLES)
+    # At most about two classes of EXAMPLES ids, so only the texts of examples travel.
+    docs = spark.read.parquet(f"{base}/documents.parquet").where("text is not null").select("doc_id", "text")
+    return index_examples(docs.join(F.broadcast(chosen), "doc_id"), share)
 
 
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
