@@ -4,6 +4,7 @@ For each host a few pages are aligned node by node with simple tree matching (Ya
 1991), to find the element that holds most of the varying text.  Blocks that stand with
 the same text at the same place on most pages of the host, counted over all of them, are
 the site's template, if the place holds little else.  The wrapper then cuts the text out of every page of the host.
+Inside the article only whole elements of such blocks go: a heading that all recipes share stands among text that varies.
 Menus, adverts, comments and the like, which vary as well, are told by what their
 elements say of themselves, unless they hold the article.
 """
@@ -60,28 +61,31 @@ ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt"
 WHITE = re.compile(r"\s+")
 
 
+def signed_hash(text: str) -> int:
+    """Signed 64-bit hash."""
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)
+
+
 class Node:
-    __slots__ = ("tag", "sign", "beside", "doubtful", "size", "parts", "parent")
+    __slots__ = ("tag", "sign", "beside", "doubtful", "size", "parts", "parent", "place", "within")
 
     def __init__(self, tag: str, attributes: dict, parent: Node | None):
         self.tag, self.parent, self.parts, self.size = tag, parent, [], 0
         self.sign = f"{tag}.{'.'.join(sorted(set((attributes.get('class') or '').split())))}"
+        # Hash of the signs of all blocks from the top down to this node.
+        above = parent.place if parent else 0
+        self.place = signed_hash(f"{above}/{self.sign}") if tag in BLOCKS else above
+        self.within = parent is not None and (parent.within or parent.tag in ("article", "main"))
         names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower()
         if tag in TEXTUAL:
-            names = "" if self.inside({"article", "main"}) else (attributes.get("class") or "").lower()
+            names = "" if self.within else (attributes.get("class") or "").lower()
         words = BESIDE.intersection(re.split(r"[^a-z]+", names)) if tag not in ("html", "body", "article", "main") else set()
         surely = (tag in SILENT and tag != "form" or (attributes.get("role") or "").lower() in BESIDE_ROLES or "hidden" in attributes
-                  or tag == "header" and not self.inside({"article", "main"}) or not REPLIES.isdisjoint(words))
+                  or tag == "header" and not self.within or not REPLIES.isdisjoint(words))
         self.beside = surely or tag == "form" or bool(words)
         # Only a form or a name speaks against it, so it may still hold the article.
         self.doubtful = self.beside and not surely
 
-    def inside(self, tags: set[str]) -> bool:
-        node = self.parent
-        while node and node.tag not in tags:
-            node = node.parent
-        return node is not None
-
 
 class Tree(HTMLParser):
     """Builds a light tree and mends missing end tags the way browsers do for common cases."""
@@ -89,7 +93,7 @@ class Tree(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("", {}, None)
-        self.nodes = [self.root]
+        self.nodes, self.open = [self.root], Counter()
         self.feed(html)
         self.close()
         if any(node.doubtful for node in self.nodes):
@@ -100,31 +104,36 @@ class Tree(HTMLParser):
         for node in reversed(self.nodes[1:]):
             if node.doubtful or not node.beside:
                 node.parent.size += node.size
-        found = []
+        # What lies above a node is known before the node, as parents come first.
+        surely, beside, found = {}, {}, []
         for node in self.nodes:
-            if node.tag in ("article", "main") and node.size:
-                above = list(self.line(node))
-                if not any(x.beside and not x.doubtful for x in above):
-                    found.append((not any(x.beside for x in above), node.size, node))
+            above = id(node.parent)
+            surely[id(node)] = node.beside and not node.doubtful or surely.get(above, False)
+            beside[id(node)] = node.beside or beside.get(above, False)
+            if node.tag in ("article", "main") and node.size and not surely[id(node)]:
+                found.append((not beside[id(node)], node.size, node))
         top = max(found, key=lambda x: x[:2])[2] if found else self.root
-        for node in self.line(top):
-            node.beside = node.beside and not node.doubtful
-        for node in self.nodes:
-            if node.doubtful and 2 * node.size > top.size and any(x is top for x in self.line(node)):
-                node.beside = False
-
-    @staticmethod
-    def line(node: Node | None) -> Iterator[Node]:
-        """The node and all above it."""
+        node = top
         while node:
-            yield node
+            node.beside = node.beside and not node.doubtful
             node = node.parent
+        below = {id(top)}
+        for node in self.nodes:
+            if node is top or id(node.parent) in below:
+                below.add(id(node))
+                if node.doubtful and 2 * node.size > top.size:
+                    node.beside = False
 
     def end(self, tags: set[str], stops: set[str]) -> None:
+        """Close the innermost open element of ``tags``, unless one of ``stops`` lies between."""
+        if not any(self.open[tag] for tag in tags):
+            return
         node = self.at
         while node.parent and node.tag not in stops:
             if node.tag in tags:
-                self.at = node.parent
+                while self.at is not node.parent:
+                    self.open[self.at.tag] -= 1
+                    self.at = self.at.parent
                 return
             node = node.parent
 
@@ -140,6 +149,7 @@ class Tree(HTMLParser):
         self.nodes.append(node)
         if tag not in VOID:
             self.at = node
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -155,34 +165,32 @@ class Tree(HTMLParser):
         """Marked sections are markup, not text."""
 
 
-def blocks_of(top: Node, template: set[str] = frozenset(), path: str = "") -> list[tuple[str, str]]:
-    """Path and text of each block below ``top``, in page order, without what lies beside the article."""
-    out, held, where = [], [], path
-    todo = [(top, path, False)]
+def blocks_of(top: Node) -> list[tuple[Node, str]]:
+    """Element and text of each block below ``top``, in page order, without what lies beside the article."""
+    out, held, where = [], [], top
+    todo = [(top, None)]
 
     def flush() -> None:
         text = WHITE.sub(" ", "".join(held)).strip()
-        if text and where not in template:
+        if text:
             out.append((where, text))
         held.clear()
 
     while todo:
-        part, path, ends = todo.pop()
+        part, outer = todo.pop()
         if isinstance(part, str):
             held.append(part)
-        elif ends:
+        elif outer:
             flush()
-            where = path
+            where = outer
         elif part.tag in ("br", "hr") or not part.beside:
-            block = part.tag in BLOCKS
             if part.tag in ("br", "img"):
                 held.append(" ")
-            if block:
+            if part.tag in BLOCKS:
                 flush()
-                todo.append((part, where, True))
-                where = path
-            todo += [(x, f"{path}/{x.sign}" if x.tag in BLOCKS else path, False) if isinstance(x, Node) else (x, path, False)
-                     for x in reversed(part.parts)]
+                todo.append((part, where))
+                where = part
+            todo += [(x, None) for x in reversed(part.parts)]
     flush()
     return out
 
@@ -214,92 +222,94 @@ def own_text(node: Node) -> str:
     return WHITE.sub(" ", " ".join(x for x in node.parts if isinstance(x, str))).strip()
 
 
-def place(node: Node) -> str:
-    """Path of the blocks above and at a node."""
-    signs = []
-    while node.parent:
-        if node.tag in BLOCKS:
-            signs.append(node.sign)
-        node = node.parent
-    return "/".join(["", *reversed(signs)])
-
-
-def induce(pages: list[str]) -> str | None:
-    """The path of the element that holds the varying text.
+def induce(pages: list[str]) -> int | None:
+    """The place of the element that holds the varying text.
 
     Pages with the same longest block count once, as copies of an article say nothing
-    about the template.  The path is None if fewer than two pages are left.
+    about the template.  It is None if fewer than two pages are left.
     """
-    trees = {}
+    different = {}
     for html in pages:
-        root = Tree(html).root
-        text = max((t for _, t in blocks_of(root)), key=len, default="")
-        trees.setdefault(text, root)
-    roots = sorted(trees.values(), key=lambda r: -len(blocks_of(r)))
-    if len(roots) < 2:
+        tree = Tree(html)
+        blocks = blocks_of(tree.root)
+        different.setdefault(max((t for _, t in blocks), key=len, default=""), (len(blocks), tree))
+    trees = [tree for _, tree in sorted(different.values(), key=lambda x: -x[0])]
+    if len(trees) < 2:
         return None
     texts = defaultdict(list)
-    for other in roots[1:]:
-        for x, y in align(roots[0], other)[1]:
+    for other in trees[1:]:
+        for x, y in align(trees[0].root, other.root)[1]:
             if own_text(x) or own_text(y):
-                texts[id(x)].append((place(x), own_text(x), own_text(y)))
-    same, varies = Counter(), set()
+                texts[id(x)].append((x.place, own_text(x), own_text(y)))
+    same, varies = set(), set()
     for aligned in texts.values():
-        path = aligned[0][0]
+        place = aligned[0][0]
         if len(aligned) + 1 >= TEMPLATE_PAGES and all(a == b for _, a, b in aligned):
-            same[path] += 1
+            same.add(place)
         else:
-            varies.add(path)
-    template = sorted(set(same) - varies)
+            varies.add(place)
+    template = same - varies
 
     # Walk down from the top while one element, found once on a page, holds most of the varying text.
-    weight, often = Counter(), Counter()
-    for root in roots:
-        for path, text in blocks_of(root, set(template)):
-            steps = path.split("/")
-            for n in range(2, len(steps) + 1):
-                weight["/".join(steps[:n])] += len(text)
-        todo = [root]
-        seen = Counter()
-        while todo:
-            node = todo.pop()
+    weight, often, below = Counter(), Counter(), defaultdict(set)
+    for page in trees:
+        held, seen = Counter(), Counter()
+        for node, text in blocks_of(page.root):
+            if node.place not in template:
+                held[id(node)] += len(text)
+        for node in reversed(page.nodes[1:]):
+            held[id(node.parent)] += held[id(node)]
+            if node.tag in BLOCKS:
+                weight[node.place] += held[id(node)]
+                below[node.parent.place].add(node.place)
             if node.tag in HOLDERS:
-                seen[place(node)] += 1
-            todo += [x for x in node.parts if isinstance(x, Node)]
-        for path, n in seen.items():
-            often[path] = max(often[path], n)
-    main = ""
+                seen[node.place] += 1
+        weight[0] += held[id(page.root)]
+        for place, n in seen.items():
+            often[place] = max(often[place], n)
+    main = 0
     while True:
-        below = [p for p in weight if p.rpartition("/")[0] == main and often[p] == 1 and weight[p] >= MAIN_SHARE * max(weight[main], 1) * bool(main or weight[p])]
-        if not below:
+        inner = [p for p in below[main] if often[p] == 1 and weight[p] >= MAIN_SHARE * max(weight[main], 1)]
+        if not inner:
             return main or None
-        main = max(below, key=lambda p: (weight[p], p))
+        main = max(inner, key=lambda p: (weight[p], p))
 
 
-def mark_of(path: str, text: str) -> int:
-    """Signed 64-bit hash of a block's place and text."""
-    return xxhash.xxh3_64_intdigest(f"{path}\n{text}".encode("utf-8", "replace")) - (1 << 63)
+def mark_of(place: int, text: str) -> int:
+    """Hash of a block's place and text."""
+    return signed_hash(f"{place}\n{text}")
 
 
 def extract(html: str | None, main: str | None = None, template: list[int] | None = None) -> str:
     """The article of a page: its blocks joined by line feeds, white space in a block made one space.
 
-    Blocks whose marks are in ``template`` are left out.
+    ``main`` is the place of the element that holds the article.  Blocks whose marks are in ``template``
+    are left out, but for those in an element of the article that holds other text too.
     """
     if not html:
         return ""
     root = Tree(html).root
-    articles, todo, found = [], [root], None
+    articles, todo, found, wanted = [], [root], None, int(main) if main else None
     while todo:
         node = todo.pop()
-        if main and node.tag in HOLDERS and found is None and place(node) == main:
+        if found is None and node.tag in HOLDERS and node.place == wanted:
             found = node
         if node.tag in ("article", "main") and not node.beside:
             articles.append(node)
         todo += [x for x in reversed(node.parts) if isinstance(x, Node) and not x.beside]
     top = found or (max(articles, key=lambda n: sum(len(t) for _, t in blocks_of(n))) if articles else root)
+    blocks = blocks_of(top)
     known = set(template if template is not None else ())
-    return "\n".join(text for path, text in blocks_of(top, path=place(top)) if not known or mark_of(path, text) not in known)
+    if known:
+        repeated = [mark_of(node.place, text) in known for node, text in blocks]
+        varied = {id(top)} if top.tag not in ("", "html", "body") else set()
+        for (node, _), again in zip(blocks, repeated):
+            while varied and not again and id(node) not in varied:
+                varied.add(id(node))
+                node = node.parent
+        blocks = [(node, text) for (node, text), again in zip(blocks, repeated)
+                  if not again or id(node) in varied or id(node.parent) in varied]
+    return "\n".join(text for _, text in blocks)
 
 
 def _block_marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -307,8 +317,8 @@ def _block_marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
         for host, page, html in zip(batch["host"], batch["page"], batch["html"]):
             blocks = blocks_of(Tree(html).root)
-            article = mark_of("", max((text for _, text in blocks), key=len, default=""))
-            out += [(host, page, article, mark_of(path, ""), mark_of(path, text)) for path, text in set(blocks)]
+            article = signed_hash(max((text for _, text in blocks), key=len, default=""))
+            out += [(host, page, article, place, mark_of(place, text)) for place, text in {(node.place, text) for node, text in blocks}]
         yield pd.DataFrame(out, columns=["host", "page", "article", "place", "mark"])
 
 
@@ -323,10 +333,12 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
     articles = marks.groupBy("host", "article").agg(F.min("page").alias("page"))
     order = Window.partitionBy("host").orderBy("page")
     chosen = articles.withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_PAGES).select("host", "page", "n")
-    sample = rows.join(chosen, ["host", "page"]).dropDuplicates(["host", "page"])
+    # Only the chosen pages travel: their keys go to the pages, not all pages to the keys.
+    sample = rows.join(shared_if_small(chosen.checkpoint()), ["host", "page"]).dropDuplicates(["host", "page"])
 
     def wrapper(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"of": [group["host"].iloc[0]], "main": [induce(group.sort_values("n")["html"].tolist())]})
+        main = induce(group.sort_values("n")["html"].tolist())
+        return pd.DataFrame({"of": [group["host"].iloc[0]], "main": [None if main is None else str(main)]})
 
     mains = sample.select("host", "html", "n").groupBy("host").applyInPandas(wrapper, "of string, main string")
     sizes = articles.groupBy("host").agg(F.count("*").alias("pages"))
@@ -353,7 +365,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
     def text_of(html: pd.Series, main: pd.Series, template: pd.Series) -> pd.Series:
         return pd.Series([extract(*x) for x in zip(html, main, template)], dtype=object)
 
-    return (rows.join(shared_if_small(wrappers), F.col("host") == F.col("of"), "left")
+    return (rows.join(shared_if_small(wrappers, F.coalesce(F.size("template"), F.lit(0)) + 1), F.col("host") == F.col("of"), "left")
             .select("page_id", "url", text_of("html", "main", "template").alias("text"))
             .withColumn("n_chars", F.char_length("text").cast("long")))
 

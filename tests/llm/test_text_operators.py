@@ -1,6 +1,7 @@
 """Text operators against brute force and exact round trips, on texts made up for the tests."""
 
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -154,13 +155,22 @@ def test_page_text_leaves_out_what_lies_beside_the_article(spark):
     assert all(got[i] == f"Head {i}\nOne & two {i}\nThree" for i in range(6)) and got[7] == got[8] == ""
 
 
-def test_only_constant_text_is_template(spark):
-    page = "<html><body><article><h1>Head {0}</h1><p class=byline>{1}</p><p>Text of article {0}, which is the longest</p></article></body></html>"
-    # Most pages are copies of one article; one page has a byline of its own.
-    table = [(i, "http://a.example/x", page.format(max(i - 60, 0), "By Ann" if i == 75 else "By the staff")) for i in range(80)]
+def test_only_elements_of_constant_text_are_template(spark):
+    page = ("<html><body><article><h1>Head {0}</h1><p class=byline>By the staff</p><div class=x7><p>Read our other texts</p></div>"
+            "<h2>Ingredients</h2><ul><li>Salt</li><li>Herb {0}</li></ul><h2>Method</h2><p>Text of article {0}, which is the longest</p></article></body></html>")
+    # Most pages are copies of one article; one page has text of its own where the others have the site's.
+    table = [(i, "http://a.example/x", page.format(max(i - 60, 0)).replace("other texts", "own texts" if i == 75 else "other texts")) for i in range(80)]
     got = {r.page_id: r.text for r in pages.main_texts(spark.createDataFrame(table, "page_id long, url string, html string")).collect()}
-    assert got[75] == "Head 15\nBy Ann\nText of article 15, which is the longest"
-    assert got[70] == "Head 10\nText of article 10, which is the longest"
+    recipe = "Ingredients\nSalt\nHerb {0}\nMethod\nText of article {0}, which is the longest"
+    assert got[70] == "Head 10\nBy the staff\n" + recipe.format(10)
+    assert got[75] == "Head 15\nBy the staff\nRead our own texts\n" + recipe.format(15)
+
+
+@pytest.mark.parametrize("tag", ["<div>", "<div class=ad>", "<p><span>", "<li><ul>"])
+def test_deeply_nested_pages_take_seconds(tag):
+    start = time.monotonic()
+    assert pages.extract(tag * 50_000 + "<article>Text</article>") == "Text"
+    assert time.monotonic() - start < 20
 
 
 @pytest.mark.parametrize("page", [
