@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from recspark.llm import jaccard, language, mixing, packing, pages, sharding, token_files, toxicity
@@ -60,7 +61,7 @@ def test_near_duplicates_match_brute_force(docs, rows, width, percent):
 
 
 def test_mix_comes_near_its_targets(docs):
-    # Without the text of 30,000 words: whole copies of it cannot come near its source's target.
+    # The text of 30,000 words is all of its source.
     docs = docs.where("doc_id != 905")
     got = mixing.mix_to_targets(docs).collect()
     taken, targets = Counter(), {}
@@ -73,6 +74,39 @@ def test_mix_comes_near_its_targets(docs):
     assert sorted(map(tuple, got), key=str) == sorted(map(tuple, mixing.mix_to_targets(docs).collect()), key=str)
 
 
+def test_short_texts_make_up_for_a_long_one(spark):
+    sizes = [("a", 30_000), *[("a", 100)] * 120, *[("b", 100 + i) for i in range(500)]]
+    rows = [(i, "w " * n, source, None) for i, (source, n) in enumerate(sizes)]
+    taken, target = Counter(), {}
+    for r in mixing.mix_to_targets(spark.createDataFrame(rows, SCHEMA)).collect():
+        taken[r.source] += r.taken
+        target[r.source] = r.target
+    assert all(abs(taken[s] - target[s]) <= 60 for s in "ab")
+
+
+def test_correlated_groupings_reach_their_goals(spark):
+    # Most tokens of source 1 are in language x, most of source 2 are not.
+    cells = [(1, 900, 1500.0, 1.0), (1, 100, 1500.0, 0.0), (2, 200, 1500.0, 1.0), (2, 1800, 1500.0, 0.0)]
+    table = spark.createDataFrame(cells, "of long, tokens long, target double, x double")
+    got = mixing.balanced_rates(table, {"x": 0.4}, slack=0.0).collect()
+    for source in (1, 2):
+        assert sum(r.tokens * r.rate for r in got if r.of == source) == pytest.approx(1500)
+    assert sum(r.tokens * r.rate * r.x for r in got) == pytest.approx(0.4 * 3000, rel=1e-5)
+    # Rates are tilted exponentially: the odds between the languages change alike in both sources.
+    rate = {(r.of, r.x): r.rate for r in got}
+    if max(rate.values()) < 3:
+        assert rate[1, 1.0] / rate[1, 0.0] == pytest.approx(rate[2, 1.0] / rate[2, 0.0])
+
+
+def test_mixed_corpus_keeps_columns_of_any_name(spark, docs):
+    odd = docs.withColumns({c: F.lit(7) for c in ("id", "of", "row", "band", "copies", "text_hash", "draw", "target")})
+    copies = Counter({r.doc_id: 0 for r in docs.collect()})
+    for r in mixing.mix_to_targets(docs).collect():
+        copies[r.doc_id] += r.copies
+    mixed = mixing.repeat_documents(odd)
+    assert mixed.columns == odd.columns and +Counter(r.doc_id for r in mixed.collect()) == +copies
+
+
 def test_shards_are_gapless_and_keep_equal_texts(docs, rows):
     got = sharding.shard_by_size(docs, 4).collect()
     slots, of = defaultdict(list), defaultdict(set)
