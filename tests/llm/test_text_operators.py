@@ -132,6 +132,36 @@ def test_packing_holds_every_token_once(docs, rows):
         assert all(a[1] == b[0] for a, b in zip(parts, parts[1:])) and parts[-1][1] <= parts[-1][2]
 
 
+def partitions(pieces):
+    """All ways to part a list into groups."""
+    if not pieces:
+        yield []
+        return
+    for rest in partitions(pieces[1:]):
+        yield [[pieces[0]], *rest]
+        for i in range(len(rest)):
+            yield [*rest[:i], [pieces[0], *rest[i]], *rest[i + 1:]]
+
+
+def test_packing_costs_little_more_than_the_best():
+    draw, lengths, ratios, used = random.Random(6), (16, 32, 64), [], Counter()
+    for _ in range(20):
+        sizes = [min(64, int(draw.paretovariate(0.9) * 5)) for _ in range(8)]
+        _, bins = packing.best_fit(sizes, lengths, attention=64, overhead=2)
+        price = {n: packing.cost(n, 64, 2) for n in lengths}
+        best = min(sum(price[min(n for n in lengths if n >= sum(group))] for group in parts)
+                   for parts in partitions(sizes) if all(sum(group) <= 64 for group in parts))
+        ratios.append(sum(price[n] for n in bins) / best)
+        used.update(bins)
+    assert 1 - 1e-9 <= min(ratios) and max(ratios) < 1.35 and sum(ratios) / len(ratios) < 1.05
+    assert set(used) == set(lengths)
+
+
+def test_packing_depends_on_the_rows_alone(docs):
+    first, second = (sorted(map(tuple, packing.pack_words(d).collect()), key=str) for d in (docs.repartition(7), docs.coalesce(1)))
+    assert first == second
+
+
 @pytest.mark.parametrize("unit", ["byte", "bit"])
 def test_planes_round_trip(unit):
     ids = np.random.default_rng(1).integers(0, 2**32, 1003, np.uint32)
