@@ -25,7 +25,7 @@ CLOSE = 1e-6
 #: Lengths up to this are told apart exactly, longer ones in steps of less than 1/256.
 EXACT_LENGTHS = 512
 #: Documents of one length that are ranked together.
-RANKED_ROWS = 10_000
+RANKED_ROWS = 1_000
 
 
 def word_count(text: Column) -> Column:
