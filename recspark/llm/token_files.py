@@ -193,7 +193,8 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0,
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in batch.to_pylist():
+        # One chunk at a time, as a batch may hold a whole file of them.
+        for row in (batch.slice(at, 1).to_pylist()[0] for at in range(len(batch))):
             per_block = 4 if row["unit"] == "byte" else 32
             blocks = [from_planes(row["planes"][i:i + per_block], min(BLOCK_IDS, row["n_ids"] - i // per_block * BLOCK_IDS), row["unit"])
                       for i in range(0, len(row["planes"]), per_block)]
