@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, fields
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,8 @@ COMMON = 1 / 16
 NEIGHBOURS = 15
 #: Examples in a block of the index.
 BLOCK = 128
+#: An example that holds a feature, and the feature's weight there, in eight bytes.
+POSTING = np.dtype([("owner", np.int32), ("weight", np.float32)])
 #: Room for rounding where a block's bound is compared with a cosine.
 ROUNDING = 1e-4
 #: Beginnings of words that count as features beside the whole word, in characters.
@@ -40,8 +43,12 @@ STEMS = (4, 5)
 TOXIC = 0.7
 
 
-def features_of(raw: bytes) -> list[str]:
-    """The word without marks around it, and its beginnings."""
+def features_of(raw: bytes) -> list[str | bytes]:
+    """The word, A-Z lower-cased already, without marks around it, and its beginnings."""
+    plain = raw.strip(b".,;:!?")
+    if plain.isalnum():
+        # Only letters and digits of ASCII, so a character is a byte.
+        return [plain, *[plain[:n] + b"*" for n in STEMS if len(plain) >= n]]
     word = raw.decode("utf-8", "replace").lower().strip(".,;:!?")
     if not word.isalnum():
         word = "".join(c for c in word if c.isalnum())
@@ -50,28 +57,40 @@ def features_of(raw: bytes) -> list[str]:
 
 def feature_hashes(words: list[bytes]) -> np.ndarray:
     """64-bit hashes of each word's features, 0 where it has fewer."""
-    none = [0] * (1 + len(STEMS))
-    found = [([xxhash.xxh3_64_intdigest(f) for f in features_of(word)] + none)[:len(none)] for word in words]
-    return np.array(found, np.uint64).view(np.int64)
+    found = list(map(features_of, words))
+    held = np.fromiter(map(len, found), np.int64, len(found))
+    hashes = np.zeros((len(found), 1 + len(STEMS)), np.uint64)
+    # Row by row, the cells that a word fills come in the order of its features.
+    hashes[np.arange(hashes.shape[1]) < held[:, None]] = np.fromiter(
+        map(xxhash.xxh3_64_intdigest, chain.from_iterable(found)), np.uint64, held.sum())
+    return hashes.view(np.int64)
 
 
 @dataclass
 class Examples:
     """Unit vectors of labelled texts, as lists of the examples that hold each feature.
 
-    The examples of feature ``i`` are ``owners[starts[i]:starts[i + 1]]``, with their weights beside.
+    The examples of feature ``i`` are ``owners[starts[i]:starts[i + 1]]``, with their ``weights``.  Both lie
+    side by side in ``postings``, so that a list is fetched from memory once.
     """
 
     features: np.ndarray
     idf: np.ndarray
     starts: np.ndarray
-    owners: np.ndarray
-    weights: np.ndarray
+    postings: np.ndarray
     votes: np.ndarray
     toxic: np.ndarray
     ids: np.ndarray
     usual: float
 
+    @property
+    def owners(self) -> np.ndarray:
+        return self.postings.view(POSTING)["owner"]
+
+    @property
+    def weights(self) -> np.ndarray:
+        return self.postings.view(POSTING)["weight"]
+
     def prepare(self) -> Examples:
         """Lay out the common features for matrix products, where texts are scored."""
         self.held = np.diff(self.starts)
@@ -79,11 +98,12 @@ class Examples:
         self.row = np.full(len(self.features), -1)
         self.row[common] = np.arange(len(common))
         blocks = -(-len(self.ids) // BLOCK)
-        self.common = np.zeros((len(common), blocks * BLOCK), np.float32)
+        # One matrix for each block, so that a product reads memory from end to end.
+        self.common = np.zeros((blocks, len(common), BLOCK), np.float32)
         for row, i in enumerate(common):
-            own = slice(self.starts[i], self.starts[i + 1])
-            self.common[row, self.owners[own]] = self.weights[own]
-        self.greatest = self.common.reshape(len(common), blocks, BLOCK).max(axis=2)
+            own = self.postings[self.starts[i]:self.starts[i + 1]].view(POSTING)
+            self.common[own["owner"] // BLOCK, row, own["owner"] % BLOCK] = own["weight"]
+        self.greatest = np.ascontiguousarray(self.common.max(axis=2).T)
         return self
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
@@ -92,16 +112,17 @@ class Examples:
 
     def cosines(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, int]:
         """Cosine of each text with each example, 0 where it is surely not among the nearest, and the blocks compared."""
-        asked = np.zeros((len(texts), len(self.common)), np.float32)
+        asked = np.zeros((len(texts), len(self.greatest)), np.float32)
         # What the rare features add is known at once from the lists of the examples that hold them.
-        near = np.zeros((len(texts), self.common.shape[1]), np.float32)
+        near = np.zeros((len(texts), len(self.common) * BLOCK), np.float32)
         for i, (terms, weights) in enumerate(texts):
             common = self.row[terms] >= 0
             asked[i, self.row[terms[common]]] = weights[common]
             terms, weights = terms[~common], weights[~common]
-            held = self.held[terms]
-            at = np.repeat(self.starts[terms] - np.cumsum(held) + held, held) + np.arange(held.sum())
-            near[i] = np.bincount(self.owners[at], self.weights[at] * np.repeat(weights, held), near.shape[1])
+            if len(terms):
+                ends = zip(self.starts[terms].tolist(), self.starts[terms + 1].tolist())
+                own = np.concatenate([self.postings[a:b] for a, b in ends]).view(POSTING)
+                near[i] = np.bincount(own["owner"], own["weight"] * np.repeat(weights.astype(np.float32), self.held[terms]), near.shape[1])
         parts = near.reshape(len(texts), -1, BLOCK)
         bounds = asked @ self.greatest + parts.max(axis=2, initial=0)
         best, least, compared = np.zeros((len(texts), NEIGHBOURS), np.float32), np.zeros(len(texts), np.float32), 0
@@ -110,7 +131,7 @@ class Examples:
             left_out = np.flatnonzero(bounds[:, block] < least - ROUNDING)
             parts[left_out, block] = 0
             if len(open_texts):
-                found = parts[open_texts, block] + asked[open_texts] @ self.common[:, block * BLOCK:(block + 1) * BLOCK]
+                found = parts[open_texts, block] + asked[open_texts] @ self.common[block]
                 parts[open_texts, block] = found
                 nearer = found.max(axis=1) > least[open_texts]
                 rows = open_texts[nearer]
@@ -231,8 +252,9 @@ def index_examples(kept: DataFrame, share: list[float]) -> Examples:
     like = similar_order(terms[common], owners[common], weights[common], len(found))
     place = np.empty(len(found), np.int32)
     place[like] = np.arange(len(found))
-    order = np.argsort(terms, kind="stable")
-    return Examples(features, idf, np.append(0, np.cumsum(held)), place[owners][order], weights[order], votes[like], toxic[like],
+    order, postings = np.argsort(terms, kind="stable"), np.empty(len(terms), POSTING)
+    postings["owner"], postings["weight"] = place[owners][order], weights[order]
+    return Examples(features, idf, np.append(0, np.cumsum(held)), postings.view(np.int64), votes[like], toxic[like],
                     found["doc_id"].to_numpy()[like], float(usual))
 
 
