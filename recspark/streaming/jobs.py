@@ -66,37 +66,44 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
 # ------------------------------------------------------------ dedup ingest
 
 DEDUP_KEY = ["user_id", "movie_id", "rating", "ts"]
-# Length of the periods that deduplicated ratings are stored by.
-PERIOD_SECONDS = 30 * SECONDS_PER_DAY
+# Length of the periods that deduplicated ratings are stored by, and the files of one period in a batch.
+PERIOD_SECONDS, FILES_PER_PERIOD = 30 * SECONDS_PER_DAY, 4
 
 
 def start_dedup(lines: DataFrame, out: str, checkpoint: str,
                 available_now: bool = True) -> StreamingQuery:
     """Append each distinct parsed rating once, however late its repeat arrives.
 
-    A streaming aggregation keeps, per rating, the least file it was seen in so far
-    (state store, no time limit) and reports the ratings touched by each batch.  Those
-    that no earlier batch has written are new and go to `ratings/batch_id=N`, whatever
-    the order in which files arrive.  Repeats share their ``ts``, so the output is
-    partitioned by month-long periods of it and only those touched are read.  A replayed
-    batch looks at earlier batches alone and rewrites its own folder.
+    The stored ratings are the memory of what has arrived: ratings that no earlier batch has
+    written are new and go to `ratings/batch_id=N` with the least file of the batch that holds
+    them.  Repeats share their ``ts``, so ratings are stored by month-long periods of it and
+    only those between a batch's first and last are compared.  New and stored rows are shuffled once, by
+    the folder and file they belong to, so a batch leaves few files.  A replayed batch looks
+    at earlier batches alone and rewrites its own folder.
     """
-    firsts = _valid(lines).groupBy(*DEDUP_KEY).agg(F.min("file").alias("first_file"))
+    place = ["period", "part"]
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("part", F.pmod(F.hash("user_id", "movie_id"), F.lit(FILES_PER_PERIOD)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.withColumn("period", F.floor(F.col("ts") / PERIOD_SECONDS)).persist()
+        rows = placed(_valid(batch).withColumn("period", F.floor(F.col("ts") / PERIOD_SECONDS)))
         written = read_if_any(batch.sparkSession, f"{out}/ratings") if batch_id else None
         if written is not None:
-            low, high = touched.agg(F.min("period"), F.max("period")).first()
-            seen = written.where((F.col("batch_id") < batch_id) & F.col("period").between(low, high))
-            new = touched.join(seen.select(*DEDUP_KEY), DEDUP_KEY, "left_anti")
+            rows = rows.persist()
+            low, high = rows.agg(F.min("period"), F.max("period")).first()
+            seen = (written.where((F.col("batch_id") < batch_id) & F.col("period").between(low, high))
+                    .withColumn("period", F.col("period").cast("bigint")))
+            # A stored rating has no file here, which tells it from those of the batch.
+            both = rows.unionByName(placed(seen.select(*DEDUP_KEY, "period", F.lit(None).cast("string").alias("file"))))
         else:
-            new = touched
-        new.write.mode("overwrite").partitionBy("period").parquet(f"{out}/ratings/batch_id={batch_id}")
-        touched.unpersist()
-
-    writer = firsts.writeStream.outputMode("update").foreachBatch(write)
-    return _start(writer, checkpoint, available_now)
+            both = rows
+        firsts = (both.repartition(*place).groupBy(*place, *DEDUP_KEY)
+                  .agg(F.min("file").alias("first_file"), F.bool_or(F.col("file").isNull()).alias("seen")))
+        (firsts.where("not seen").select(*DEDUP_KEY, "first_file", "period")
+         .write.mode("overwrite").partitionBy("period").parquet(f"{out}/ratings/batch_id={batch_id}"))
+        rows.unpersist()
+    return _start(lines.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def read_deduplicated(spark: SparkSession, out: str) -> DataFrame:
