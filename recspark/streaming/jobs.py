@@ -24,7 +24,7 @@ from recspark.operators.factors import FactorModel
 from recspark.operators.recommend import top_k_unrated
 from recspark.operators.votes import rank_top
 from recspark.sources.answers import classify_answers
-from recspark.sources.ratings import RATING_COLUMNS, classify_rating_lines
+from recspark.sources.ratings import RATING_COLUMNS, classify_rating_lines, parse_rating_lines
 from recspark.sources.versions import read_if_any, read_version, write_version
 
 WEEK_SECONDS = 7 * SECONDS_PER_DAY
@@ -37,7 +37,7 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 
 def _valid(lines: DataFrame) -> DataFrame:
-    return classify_rating_lines(lines).where("valid").select(*RATING_COLUMNS, "file")
+    return parse_rating_lines(lines)
 
 
 # ----------------------------------------------------------- rating ingest

@@ -2,7 +2,7 @@
 
 import pytest
 
-from recspark.plans import ratings, saved_model, text
+from recspark.plans import inputs, ratings, saved_model, text
 from tests.helpers import data_dir
 
 
@@ -56,3 +56,10 @@ def test_vectors_are_attached_before_users_and_movies_are_paired(spark):
     plan = saved_model.new_user_predictions_fixed(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join " in line]
     assert "array_contains" in joins[0] and not any("array_contains" in line for line in joins[1:])
+
+
+def test_arriving_rating_lines_are_parsed_once(spark):
+    from recspark.streaming import jobs
+
+    # One pattern for each of the four fields; a filter on parsed columns would check them all again.
+    assert _plan(jobs._valid(inputs.rating_lines(spark, data_dir("sf0.001")))).count("RLIKE") == 4
