@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 
 from recspark.functions.times import SECONDS_PER_DAY
+from recspark.operators.factors import train_als
 from recspark.operators.ranking import ranking_measures
 from recspark.plans import evaluation, inputs, saved_model
+from recspark.plans.evaluation import side_by_side
 from recspark.plans.trained import Prepared
 from recspark.sources.tables import read_table
 from tests.helpers import data_dir
@@ -106,3 +108,17 @@ def test_folded_in_users_match_least_squares(spark):
         scores = {m: float(x @ vectors[m]) for m in catalog & set(vectors) - {m for m, _ in answers[user]}}
         assert [r.prediction for r in got[user]] == pytest.approx(sorted(scores.values(), reverse=True)[:20], abs=1e-9)
         assert all(r.prediction == pytest.approx(scores[r.movie_id], abs=1e-9) for r in got[user])
+
+
+def test_large_models_of_a_backtest_are_trained_alone():
+    assert side_by_side([1, 2, 3, 4, 5, 90, 200, 3], most=4, total=100) == [[0, 1, 2, 3], [4, 5], [6], [7]]
+
+
+def test_long_trainings_keep_no_more_exchanges_than_short_ones(spark):
+    rows = spark.range(2000).selectExpr("cast(id % 97 as int) user_id", "cast(id % 31 as int) movie_id", "double(id % 5) rating")
+
+    def exchanges(iterations):
+        users = train_als(rows, rank=2, max_iter=iterations, blocks=2).fitted.userFactors
+        return users._jdf.queryExecution().toRdd().toDebugString().count("ShuffledRDD")
+
+    assert exchanges(8) == exchanges(2)
