@@ -76,6 +76,15 @@ def movie_blocks(movies: DataFrame, rank: int, max_block: int = MOVIES_PER_BLOCK
             .mapInPandas(pack, MOVIE_BLOCKS))
 
 
+def spread_users(users: DataFrame) -> DataFrame:
+    """The users dealt over all shuffle partitions, since a few bytes of users are much work.
+
+    A stated number keeps Spark from joining partitions.  Users already grouped by ``user_id`` would
+    not be dealt again by that column, so its hash is used.
+    """
+    return users.repartition(int(users.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("user_id"))
+
+
 def user_blocks(users: DataFrame, rank: int) -> DataFrame:
     """Rows of users with their vectors and the movies each has rated, laid end to end."""
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -88,10 +97,7 @@ def user_blocks(users: DataFrame, rank: int) -> DataFrame:
                     "n_rated": [n_rated[own.index].to_numpy()], "rated": [np.concatenate(own["rated"].to_list())]})
 
     rated = F.coalesce("rated", F.array().cast("array<int>")).alias("rated")
-    # A few bytes of users are much work, so a stated number keeps Spark from joining their partitions.
-    spread = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (users.select(F.col("user_id").cast("int"), "features", rated).repartition(spread, "user_id")
-            .mapInPandas(pack, USER_BLOCKS))
+    return spread_users(users.select(F.col("user_id").cast("int"), "features", rated)).mapInPandas(pack, USER_BLOCKS)
 
 
 def best_unrated(users: np.ndarray, n_rated: np.ndarray, rated: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
@@ -218,7 +224,7 @@ def unrated(users: DataFrame, movies: DataFrame) -> DataFrame:
     both sides are carried along, so nothing needs to be joined to the pairs
     afterwards; Spark broadcasts a side only if its estimated size allows it.
     """
-    return users.join(movies, ~F.array_contains("rated", F.col("movie_id"))).drop("rated")
+    return spread_users(users).join(movies, ~F.array_contains("rated", F.col("movie_id"))).drop("rated")
 
 
 def candidate_pairs(users: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Physical plans look as intended: no Python in SQL jobs, top-k and pruning in place."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from recspark.plans import inputs, ratings, saved_model, text
 from tests.helpers import data_dir
@@ -52,6 +53,15 @@ def test_candidate_pairs_are_built_next_to_the_users(spark):
     assert "BroadcastNestedLoopJoin" in plan and "CartesianProduct" not in plan
 
 
+def test_pairs_of_few_users_are_built_by_many_tasks(spark):
+    from recspark.operators.recommend import candidate_pairs
+
+    users = spark.range(40).selectExpr("int(id) user_id", "array(1) rated").groupBy("user_id").agg(F.first("rated").alias("rated"))
+    pairs = candidate_pairs(users, spark.range(5).selectExpr("id movie_id"))
+    pairs = pairs.withColumn("task", F.spark_partition_id())
+    assert pairs.count() == 160 and pairs.select("task").distinct().count() > 4
+
+
 def test_vectors_are_attached_before_users_and_movies_are_paired(spark):
     plan = saved_model.new_user_predictions_fixed(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join " in line]
