@@ -88,7 +88,8 @@ def run_recommender(rating_lines: DataFrame, movie_lines: DataFrame, answers: Da
 
     p = factors.PRESETS[preset]
     train = splits.where(F.col("split") == "train").select("user_id", "movie_id", "rating")
-    model = factors.train_als(train, p["rank"], p["max_iter"], p["reg"], seed=42, blocks=blocks or p["blocks"])
+    model = factors.train_als(train, p["rank"], p["max_iter"], p["reg"], seed=42,
+                              blocks=blocks or factors.blocks_for(preset, sizes["train"]))
     validation = factors.evaluate(model, splits.where(F.col("split") == "validation")).first().asDict()
     log.info("validation %s", validation)
     spark.createDataFrame([(stats["n_ratings"], stats["n_users"], stats["n_movies"],

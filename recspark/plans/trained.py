@@ -6,6 +6,8 @@ personal rating of new users.  Repeated rows are separate observations.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,10 @@ class Prepared:
                                  .where(F.col("split") == "train")
                                  .select("user_id", "movie_id", "rating"))
 
+    @cached_property
+    def n_train(self) -> int:
+        return self.train.count()
+
     def heldout(self, split: str) -> DataFrame:
         return self.labelled.where(F.col("split") == split)
 
@@ -45,7 +51,8 @@ def training_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def fit(prep: Prepared, preset: str = "default", blocks: int | None = None) -> factors.FactorModel:
     p = factors.PRESETS[preset]
-    return factors.train_als(prep.train, p["rank"], p["max_iter"], p["reg"], seed=42, blocks=blocks or p["blocks"])
+    return factors.train_als(prep.train, p["rank"], p["max_iter"], p["reg"], seed=42,
+                             blocks=blocks or factors.blocks_for(preset, prep.n_train))
 
 
 def train_preset(spark: SparkSession, base: str, preset: str = "default",

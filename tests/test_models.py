@@ -155,3 +155,8 @@ def test_training_learns_planted_ratings(spark):
             assert r.rmse < 0.9
         else:
             assert r.rmse < 0.5 * r.baseline_rmse
+
+
+def test_blocks_grow_with_the_ratings():
+    assert [factors.blocks_for("default", n) for n in (0, 8_000_000, 8_000_001, 200_000_000)] == [4, 4, 5, 100]
+    assert factors.blocks_for("alternate", 8_000_001) == 20
