@@ -18,15 +18,15 @@ from recspark.sources import ratings as rating_source
 def parse_rating_lines(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Valid rating rows with the file they came from.
 
-    The log is read once: all lines are written to ``out/lines``, split by whether they parse, and
-    counted on the way.  Bad lines are set aside with their file in ``out/bad_lines`` and the numbers
+    The log is read once: all lines are written to ``out/lines``, marked by whether they parse, and
+    counted on the way.  Nothing has to be sorted for that, so a task holds few lines at a time.  Bad lines are set aside with their file in ``out/bad_lines`` and the numbers
     of good and bad lines in ``out/counts``; ``out`` is a fresh shared folder unless given.
     """
     out = out or scratch_path(spark, "parsed_ratings")
     counts = Observation("parsed_rating_lines")
     rows = inputs.classified_ratings(spark, base).observe(counts, *rating_source.counts_of_lines())
     kept = rows.select(*rating_source.RATING_COLUMNS, "file", F.when(~F.col("valid"), F.col("line")).alias("line"), "valid")
-    kept.write.partitionBy("valid").parquet(f"{out}/lines")
+    kept.write.parquet(f"{out}/lines")
     stored = spark.read.schema(kept.schema).parquet(f"{out}/lines")
     stored.where("not valid").select("line", "file").write.parquet(f"{out}/bad_lines")
     found = counts.get

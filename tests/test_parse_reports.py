@@ -23,6 +23,14 @@ def test_bad_lines_and_counts_are_written(spark):
     assert [r.line for r in spark.read.parquet(f"{base}/movies/bad_lines").collect()] == ["7"]
 
 
+def test_good_and_bad_lines_are_stored_without_sorting_them(spark):
+    # Lines made up for the test.  Folders by validity would need each task's lines sorted.
+    base = _base(spark, ["1::1::4::100", "1::x::4::100"])
+    ratings.parse_rating_lines(spark, base, f"{base}/out")
+    stored = spark.read.parquet(f"{base}/out/lines")
+    assert stored.count() == 2 and not any("valid=" in file for file in stored.inputFiles())
+
+
 def test_extreme_times_and_empty_validation(spark):
     base = _base(spark, ["1::1::4::9223372036854775800", "2::1::3::100"])
     days = {r[0]: r[1] for r in ratings.daily_rating_counts(spark, base).select("day", "n_ratings").collect()}
