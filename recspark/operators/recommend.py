@@ -5,17 +5,18 @@ block.  Every block of users meets every block of movies.  Inside a block the
 movies are ordered by the length of their vectors, and since a score is at most
 the product of two lengths, a task stops as soon as no movie that follows can
 reach the k best found so far.  A per-user window then merges the winners of all
-blocks, ties broken by movie_id.  Blocks stay inside Spark, which broadcasts the
-movies' only if they are small enough, and the same plan serves any number
-of users and movies.  The result is exact.
+blocks, ties broken by movie_id.  Blocks stay inside Spark, and the same plan
+serves any number of users and movies.  The result is exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,7 +87,11 @@ def spread_users(users: DataFrame) -> DataFrame:
 
 
 def user_blocks(users: DataFrame, rank: int) -> DataFrame:
-    """Rows of users with their vectors and the movies each has rated, laid end to end."""
+    """Rows of users with their vectors and the movies each has rated, laid end to end.
+
+    Blocks are shuffled as they lie, so that they are packed once however many movies they meet, and
+    no task needs Python for packing and for scoring at the same time.
+    """
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             n_rated = batch["rated"].map(len)
@@ -97,7 +102,30 @@ def user_blocks(users: DataFrame, rank: int) -> DataFrame:
                     "n_rated": [n_rated[own.index].to_numpy()], "rated": [np.concatenate(own["rated"].to_list())]})
 
     rated = F.coalesce("rated", F.array().cast("array<int>")).alias("rated")
-    return spread_users(users.select(F.col("user_id").cast("int"), "features", rated)).mapInPandas(pack, USER_BLOCKS)
+    spread = spread_users(users.select(F.col("user_id").cast("int"), "features", rated))
+    tasks = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (spread.mapInPandas(pack, USER_BLOCKS).withColumn("task", F.spark_partition_id())
+            .repartitionById(tasks, "task").drop("task"))
+
+
+def pair_blocks(users: DataFrame, movies: DataFrame, rank: int, max_block: int = MOVIES_PER_BLOCK, step: int = STEP) -> DataFrame:
+    """Every block of users beside every block of movies.
+
+    The hint keeps the users' partitions, over which the work is dealt: Spark would broadcast few users to
+    the one task that has the movies.  Movies are packed before the shuffle, not again in every task.
+    """
+    packed = movie_blocks(movies, rank, max_block, step).hint("rebalance")
+    return user_blocks(users, rank).hint("shuffle_replicate_nl").crossJoin(packed)
+
+
+def block_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[SimpleNamespace]:
+    """The pairs of blocks in ``batches``, their arrays read where they lie, with vectors as matrices."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            pair = SimpleNamespace(**{name: batch.column(name)[row].values.to_numpy() for name in batch.schema.names})
+            pair.users = pair.user_vectors.reshape(len(pair.user_ids), -1)
+            pair.movies = pair.movie_vectors.reshape(len(pair.movie_ids), -1)
+            yield pair
 
 
 def best_unrated(users: np.ndarray, n_rated: np.ndarray, rated: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
@@ -151,17 +179,15 @@ def best_of_each(owner: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int)
 
 
 def _score_blocks(k: int, step: int):
-    """mapInPandas function: each user's ``k`` best unrated movies of a pair of blocks."""
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for pair in batch.itertuples(index=False):
-                users = pair.user_vectors.reshape(len(pair.user_ids), -1)
-                movies = pair.movie_vectors.reshape(len(pair.movie_ids), -1)
-                rows, cols, _ = best_unrated(users, pair.n_rated, pair.rated, pair.movie_ids, movies, k, step)
-                # Summed pair by pair, equal vectors score the same in whatever block they are.
-                scores = np.einsum("ij,ij->i", users[rows], movies[cols])
-                kept = best_of_each(rows, pair.movie_ids[cols], scores, k)
-                yield pd.DataFrame({"user_id": pair.user_ids[rows[kept]], "movie_id": pair.movie_ids[cols[kept]], "prediction": scores[kept]})
+    """mapInArrow function: each user's ``k`` best unrated movies of a pair of blocks."""
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pair in block_pairs(batches):
+            rows, cols, _ = best_unrated(pair.users, pair.n_rated, pair.rated, pair.movie_ids, pair.movies, k, step)
+            # Summed pair by pair, equal vectors score the same in whatever block they are.
+            scores = np.einsum("ij,ij->i", pair.users[rows], pair.movies[cols])
+            kept = best_of_each(rows, pair.movie_ids[cols], scores, k)
+            yield pa.RecordBatch.from_pydict({
+                "user_id": pair.user_ids[rows[kept]], "movie_id": pair.movie_ids[cols[kept]], "prediction": scores[kept]})
 
     return score
 
@@ -174,8 +200,7 @@ def top_k_unrated(users: DataFrame, movies: DataFrame, k: int = 50, rank: int =
     movie ids to exclude (bounded by the number of distinct movies).
     ``movies``: `movie_id, features`, one row per candidate movie.
     """
-    pairs = user_blocks(users, rank).crossJoin(movie_blocks(movies, rank, max_block, step))
-    best = pairs.mapInPandas(_score_blocks(k, step), "user_id int, movie_id int, prediction double")
+    best = pair_blocks(users, movies, rank, max_block, step).mapInArrow(_score_blocks(k, step), "user_id int, movie_id int, prediction double")
     ranked = rank_top(best, k, [F.desc("prediction"), F.asc("movie_id")], by=["user_id"])
     return ranked.select("user_id", "rank", "movie_id", "prediction")
 
@@ -187,24 +212,22 @@ def candidates_above(users: DataFrame, movies: DataFrame, vector: list[float], r
     """
     vector = np.array(vector, dtype=float)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for pair in batch.itertuples(index=False):
-                users = pair.user_vectors.reshape(len(pair.user_ids), -1)
-                movies = pair.movie_vectors.reshape(len(pair.movie_ids), -1)
-                bar = (users @ vector)[:, None]
-                above = np.zeros(len(users), np.int64)
-                for at in range(0, len(movies), STEP):
-                    above += (users @ movies[at:at + STEP].T > bar).sum(axis=1)
-                by_id = np.argsort(pair.movie_ids)
-                at = by_id[np.minimum(np.searchsorted(pair.movie_ids, pair.rated, sorter=by_id), len(by_id) - 1)]
-                hit = pair.movie_ids[at] == pair.rated
-                owner, at = np.repeat(np.arange(len(users)), pair.n_rated)[hit], at[hit]
-                higher = np.einsum("ij,ij->i", users[owner], movies[at]) > bar[owner, 0]
-                yield pd.DataFrame({"user_id": pair.user_ids, "n_above": above - np.bincount(owner[higher], minlength=len(users))})
-
-    pairs = user_blocks(users, rank).join(movie_blocks(movies, rank), how="cross")
-    return pairs.mapInPandas(count, "user_id int, n_above long").groupBy("user_id").agg(F.sum("n_above").alias("n_above"))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pair in block_pairs(batches):
+            users, movies = pair.users, pair.movies
+            bar = (users @ vector)[:, None]
+            above = np.zeros(len(users), np.int64)
+            for at in range(0, len(movies), STEP):
+                above += (users @ movies[at:at + STEP].T > bar).sum(axis=1)
+            by_id = np.argsort(pair.movie_ids)
+            at = by_id[np.minimum(np.searchsorted(pair.movie_ids, pair.rated, sorter=by_id), len(by_id) - 1)]
+            hit = pair.movie_ids[at] == pair.rated
+            owner, at = np.repeat(np.arange(len(users)), pair.n_rated)[hit], at[hit]
+            higher = np.einsum("ij,ij->i", users[owner], movies[at]) > bar[owner, 0]
+            yield pa.RecordBatch.from_pydict({"user_id": pair.user_ids, "n_above": above - np.bincount(owner[higher], minlength=len(users))})
+
+    counted = pair_blocks(users, movies, rank).mapInArrow(count, "user_id int, n_above long")
+    return counted.groupBy("user_id").agg(F.sum("n_above").alias("n_above"))
 
 
 def rated_sets(ratings: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Physical plans look as intended: no Python in SQL jobs, top-k and pruning in place."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +64,13 @@ def test_pairs_of_few_users_are_built_by_many_tasks(spark):
     assert pairs.count() == 160 and pairs.select("task").distinct().count() > 4
 
 
+def test_no_task_packs_blocks_and_scores_them_at_once(spark):
+    # Each Python step in a task has a worker of its own, so steps in a row multiply an executor's memory.
+    plan = _plan(saved_model.recommend_all_users_fixed(spark, data_dir("sf0.001")))
+    steps = re.findall(r"Exchange|MapIn", plan)
+    assert steps.count("MapIn") == 3 and ("MapIn", "MapIn") not in zip(steps, steps[1:])
+
+
 def test_vectors_are_attached_before_users_and_movies_are_paired(spark):
     plan = saved_model.new_user_predictions_fixed(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join " in line]
