@@ -71,6 +71,14 @@ def test_no_task_packs_blocks_and_scores_them_at_once(spark):
     assert steps.count("MapIn") == 3 and ("MapIn", "MapIn") not in zip(steps, steps[1:])
 
 
+def test_blocks_of_few_users_are_scored_by_many_tasks(spark):
+    from recspark.operators.recommend import pair_blocks
+
+    users = spark.range(40).selectExpr("int(id) user_id", "array(1D) features", "array(1) rated")
+    pairs = pair_blocks(users, spark.range(5).selectExpr("id movie_id", "array(1D) features"), 1)
+    assert pairs.select(F.spark_partition_id().alias("task")).distinct().count() > 4
+
+
 def test_vectors_are_attached_before_users_and_movies_are_paired(spark):
     plan = saved_model.new_user_predictions_fixed(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join " in line]
