@@ -25,13 +25,22 @@ PRESETS = {
     "default": {"rank": 8, "max_iter": 20, "reg": 0.5, "blocks": 4},
     "alternate": {"rank": 12, "max_iter": 10, "reg": 0.1, "blocks": 20},
 }
-# Training ratings that a block holds on average at most.
-RATINGS_PER_BLOCK = 2_000_000
+# Training ratings per block from which the preset's blocks are too few, and those that a block holds on average at most.
+USUAL_PER_BLOCK, MOST_PER_BLOCK = 2_000_000, 9_000_000
+# Blocks come in such groups, which many numbers of cores share out evenly.
+BLOCKS_AT_ONCE = 12
 
 
 def blocks_for(preset: str, n_ratings: int) -> int:
-    """The preset's blocks, or more for so many ratings: a block stays bounded and all cores find work."""
-    return max(PRESETS[preset]["blocks"], -(-n_ratings // RATINGS_PER_BLOCK))
+    """The preset's blocks, or more for so many ratings: a block stays bounded and all cores find work.
+
+    Not more than that, since every block of users exchanges vectors with every block of movies in each
+    iteration, and a vector travels once to each block that needs it.
+    """
+    least = PRESETS[preset]["blocks"]
+    if n_ratings <= least * USUAL_PER_BLOCK:
+        return least
+    return max(least, BLOCKS_AT_ONCE * -(-n_ratings // (BLOCKS_AT_ONCE * MOST_PER_BLOCK)))
 
 
 @dataclass

@@ -158,5 +158,12 @@ def test_training_learns_planted_ratings(spark):
 
 
 def test_blocks_grow_with_the_ratings():
-    assert [factors.blocks_for("default", n) for n in (0, 8_000_000, 8_000_001, 200_000_000)] == [4, 4, 5, 100]
+    assert [factors.blocks_for("default", n) for n in (0, 8_000_000, 8_000_001, 200_000_000)] == [4, 4, 12, 24]
     assert factors.blocks_for("alternate", 8_000_001) == 20
+
+
+def test_many_ratings_need_few_blocks_of_bounded_size():
+    for n in (8_000_001, 36_000_000, 216_000_000, 2_000_000_000):
+        blocks = factors.blocks_for("default", n)
+        # Vectors travel between every two blocks, so blocks are no more than what fits in a task asks for.
+        assert n / blocks <= 9_000_000 and blocks % 12 == 0 and (blocks - 12) * 9_000_000 < n
