@@ -16,6 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -174,21 +175,49 @@ def vector(found: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return terms, weights / max(np.sqrt(weights @ weights), 1e-12)
 
 
-def similar_order(terms: np.ndarray, owners: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
-    """An order of ``n`` examples in which those with like features lie together.
+def lists_in(found: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Terms of the examples in ``found``, whose they are and their weights, a batch at a time: all at once are large."""
+    first = 0
+    for batch in found.to_batches():
+        terms, weights = (batch.column(c).flatten().to_numpy() for c in ("terms", "weights"))
+        held = pc.list_value_length(batch.column("terms")).to_numpy()
+        yield terms, np.repeat(np.arange(first, first + len(held), dtype=np.int32), held), weights
+        first += len(held)
+
+
+def similar_order(found: pa.Table, common: np.ndarray) -> np.ndarray:
+    """An order of the examples in ``found`` in which those with like ``common`` features lie together.
 
     Examples are grouped by the signs of their main directions, found by power iteration; texts of
     different languages, for one, part at the first of them.
     """
+    n, row = len(found), np.cumsum(common, dtype=np.int32) - 1
+    lists = [(row[terms[kept]], owners[kept], weights[kept]) for terms, owners, weights in lists_in(found) for kept in [common[terms]]]
     directions = np.random.default_rng(0).normal(size=(n, 4))
     for _ in range(6):
         for i, one in enumerate(directions.T):
-            there = np.bincount(terms, weights * one[owners])
-            directions[:, i] = np.bincount(owners, weights * there[terms], n)
+            there, back = np.zeros(common.sum()), np.zeros(n)
+            for terms, owners, weights in lists:
+                there += np.bincount(terms, weights * one[owners], len(there))
+            for terms, owners, weights in lists:
+                back += np.bincount(owners, weights * there[terms], n)
+            directions[:, i] = back
         directions = np.linalg.qr(directions)[0] if n >= 4 else directions
     return np.lexsort((directions[:, 1], *(directions[:, 1:] > 0).T))
 
 
+def posting_lists(found: pa.Table, starts: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """The postings of all features, from ``starts`` on each, of examples that move to ``place``."""
+    postings, free = np.empty(starts[-1], POSTING), starts[:-1].copy()
+    for terms, owners, weights in lists_in(found):
+        order = np.argsort(terms, kind="stable")
+        terms = terms[order]
+        at = free[terms] + np.arange(len(terms)) - np.searchsorted(terms, terms)
+        postings["owner"][at], postings["weight"][at] = place[owners[order]], weights[order]
+        free += np.bincount(terms, minlength=len(free))
+    return postings.view(np.int64)
+
+
 def _count_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     words = WordRows(feature_hashes, 1 + len(STEMS), np.int64)
     for batch in batches:
@@ -216,13 +245,8 @@ def fit_examples(labelled: DataFrame, examples: int = EXAMPLES) -> Examples:
     return index_examples(*sampled(rows, examples))
 
 
-def index_examples(kept: DataFrame, share: list[float]) -> Examples:
-    """The index of the rows of ``kept`` (``doc_id, text, toxic``), of which ``share`` of each class was kept."""
-    spark = kept.sparkSession
-    ensure_checkpoint_dir(spark)
-    kept = kept.checkpoint()
-    n = {0: 0, 1: 0} | {r["toxic"]: r["count"] for r in kept.groupBy("toxic").count().collect()}
-
+def weigh_features(kept: DataFrame, n: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The features of the texts of ``kept``, sorted, and their weights; ``n`` counts the texts of each class."""
     counts = (kept.select("text", "toxic").mapInPandas(_count_features, "feature long, toxic int, n long").groupBy("feature")
               .agg(*[F.coalesce(F.sum(F.when(F.col("toxic") == k, F.col("n"))), F.lit(0)).cast("int").alias(f"n{k}") for k in (0, 1)])
               .toArrow().sort_by("feature"))
@@ -231,6 +255,17 @@ def index_examples(kept: DataFrame, share: list[float]) -> Examples:
     ratio = sum(2 * part[k] * np.log(np.maximum(part[k], 1) * everything / (both * max(n[k], 1))) for k in (0, 1))
     ratio = np.maximum(ratio, 0)
     idf = np.log(1 + everything / (1 + both)) * (1 + ratio) / (HALF_RATIO + ratio)
+    return features, idf
+
+
+def index_examples(kept: DataFrame, share: list[float]) -> Examples:
+    """The index of the rows of ``kept`` (``doc_id, text, toxic``), of which ``share`` of each class was kept."""
+    spark = kept.sparkSession
+    ensure_checkpoint_dir(spark)
+    kept = kept.checkpoint()
+    n = {0: 0, 1: 0} | {r["toxic"]: r["count"] for r in kept.groupBy("toxic").count().collect()}
+
+    features, idf = weigh_features(kept, n)
     shared = spark.sparkContext.broadcast((features, idf))
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -245,16 +280,12 @@ def index_examples(kept: DataFrame, share: list[float]) -> Examples:
     toxic = found["toxic"].to_numpy().astype(float)
     votes = np.where(toxic == 1, 1 / share[1], 1 / share[0])
     usual = (votes @ toxic + 0.5) / (votes.sum() + 1)
-    terms, weights = (pc.list_flatten(found[c]).to_numpy() for c in ("terms", "weights"))
-    owners = np.repeat(np.arange(len(found), dtype=np.int32), pc.list_value_length(found["terms"]).to_numpy())
-    held = np.bincount(terms, minlength=len(features))
-    common = held[terms] > COMMON * len(found)
-    like = similar_order(terms[common], owners[common], weights[common], len(found))
+    held = sum((np.bincount(terms, minlength=len(features)) for terms, _, _ in lists_in(found)), np.zeros(len(features), np.int64))
+    like = similar_order(found, held > COMMON * len(found))
     place = np.empty(len(found), np.int32)
     place[like] = np.arange(len(found))
-    order, postings = np.argsort(terms, kind="stable"), np.empty(len(terms), POSTING)
-    postings["owner"], postings["weight"] = place[owners][order], weights[order]
-    return Examples(features, idf, np.append(0, np.cumsum(held)), postings.view(np.int64), votes[like], toxic[like],
+    starts = np.append(0, np.cumsum(held))
+    return Examples(features, idf, starts, posting_lists(found, starts, place), votes[like], toxic[like],
                     found["doc_id"].to_numpy()[like], float(usual))
 
 

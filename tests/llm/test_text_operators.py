@@ -2,10 +2,12 @@
 
 import random
 import time
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -274,6 +276,26 @@ def test_nearest_examples_are_exact_and_blocks_are_skipped(spark, monkeypatch):
     assert compared < 0.5 * len(texts) * len(known) / toxicity.BLOCK
 
 
+def test_posting_lists_are_laid_out_without_copies_of_all_of_them():
+    draw, n, n_terms = np.random.default_rng(4), 4000, 500
+    rows = [np.sort(draw.choice(n_terms, 200, replace=False)).astype(np.int32) for _ in range(n)]
+    found = pa.concat_tables(pa.table({"terms": rows[at:at + 100], "weights": [row.astype(np.float32) + at for row in rows[at:at + 100]]})
+                             for at in range(0, n, 100))
+    starts = np.append(0, np.cumsum(np.bincount(np.concatenate(rows), minlength=n_terms)))
+    place = draw.permutation(n).astype(np.int32)
+    tracemalloc.start()
+    postings = toxicity.posting_lists(found, starts, place)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.5 * postings.nbytes
+    postings = postings.view(toxicity.POSTING)
+    for term in (0, 7, n_terms - 1):
+        holders = [i for i, row in enumerate(rows) if term in row]
+        own = postings[starts[term]:starts[term + 1]]
+        assert own["owner"].tolist() == place[holders].tolist()
+        assert own["weight"].tolist() == [term + i // 100 * 100 for i in holders]
+
+
 def test_without_labels_no_text_counts_as_toxic(spark):
     empty = toxicity.fit_examples(spark.createDataFrame([(1, "a b", None)], "doc_id long, text string, toxic int"))
     asked = spark.createDataFrame([(1, "a b"), (2, None), (3, "")], "doc_id long, text string")
