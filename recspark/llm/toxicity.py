@@ -32,6 +32,8 @@ HALF_RATIO = 16.0
 #: Share of the examples from which on a feature counts as common.
 COMMON = 1 / 16
 NEIGHBOURS = 15
+#: Words remembered beside the examples while texts are scored: most others occur once and would only take memory.
+SCORED_WORDS = 100_000
 #: Examples in a block of the index.
 BLOCK = 128
 #: An example that holds a feature, and the feature's weight there, in eight bytes.
@@ -290,17 +292,19 @@ def index_examples(kept: DataFrame, share: list[float]) -> Examples:
 
 
 def _scorer(shared):
-    def score(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         examples = Examples(**shared.value).prepare()
-        words = WordRows(examples.numbers, 1 + len(STEMS), np.int32)
+        words = WordRows(examples.numbers, 1 + len(STEMS), np.int32, SCORED_WORDS)
         for batch in texts:
             out = []
             for at in range(0, len(batch), 200):
-                numbers = words.numbers(batch.iloc[at:at + 200])
+                # Only these texts become Python strings; the whole batch may be large.
+                numbers = words.numbers(batch.slice(at, 200).to_pylist())
                 out += examples.scores([vector(words.rows[own].ravel(), examples.idf) for own in numbers])
-            yield pd.DataFrame(out, columns=["score", "evidence"])
+            scores, evidence = zip(*out) if out else ((), ())
+            yield pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))], ["score", "evidence"])
 
-    return F.pandas_udf(score, "score double, evidence array<long>")
+    return F.arrow_udf(score, "score double, evidence array<long>")
 
 
 def score_toxicity(docs: DataFrame, examples: Examples) -> DataFrame:

@@ -296,6 +296,16 @@ def test_posting_lists_are_laid_out_without_copies_of_all_of_them():
         assert own["weight"].tolist() == [term + i // 100 * 100 for i in holders]
 
 
+def test_forgotten_words_get_the_same_rows_again():
+    words = toxicity.WordRows(toxicity.feature_hashes, 1 + len(toxicity.STEMS), np.int64, 50)
+    # Made-up words: 20 new ones in each text, and one that all texts share.
+    for i in range(40):
+        text = " ".join(["shared", *(f"word{i}x{j}" for j in range(20))])
+        rows = words.rows[words.numbers([text])[0]]
+        assert (rows == toxicity.feature_hashes(text.encode().split())).all()
+        assert len(words.at) <= 50 + 21
+
+
 def test_without_labels_no_text_counts_as_toxic(spark):
     empty = toxicity.fit_examples(spark.createDataFrame([(1, "a b", None)], "doc_id long, text string, toxic int"))
     asked = spark.createDataFrame([(1, "a b"), (2, None), (3, "")], "doc_id long, text string")
